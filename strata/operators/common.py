@@ -13,8 +13,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A small file with heavy rows (whole texts, say) is read as one partition,
     which would put all the per-row work on one core. Large inputs already
-    have enough partitions and are left untouched, so no shuffle is added.
+    have enough partitions and are left untouched, so no shuffle is added;
+    streams are left as they are.
     """
+    if df.isStreaming:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)

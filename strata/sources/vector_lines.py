@@ -10,7 +10,7 @@ from strata.sources.lines import read_numbered_lines
 
 def _values(fields):
     """Fields to doubles equal to the float32 values they were written from."""
-    return F.transform(fields, lambda x: F.try_cast(x, "float").cast("double"))
+    return F.transform(fields, lambda x: x.try_cast("float").cast("double"))
 
 
 def parse_vector_lines(spark: SparkSession, path: str, first_id: int = 0,
