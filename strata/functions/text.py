@@ -43,16 +43,20 @@ def strip_whitespace(c: Column | str) -> Column:
 def token_array(c: Column | str) -> Column:
     """The tokens of a string as an array, empty for a blank or empty string.
 
-    The string is stripped first, so splitting at whitespace runs leaves no
-    empty token; a null string gives null.
+    One regular-expression split at whitespace runs; the empty strings a
+    leading or trailing run leaves are removed. A null string gives null.
     """
-    s = strip_whitespace(c)
-    return F.when(s == "", F.array().cast("array<string>")).otherwise(F.split(s, WHITESPACE_RUN))
+    return F.array_remove(F.split(_col(c), WHITESPACE_RUN), "")
 
 
 def explode_tokens(c: Column | str) -> Column:
-    """One row per token (a generator; use in ``select``)."""
-    return F.explode(token_array(c))
+    """One row per token (a generator; use in ``select``).
+
+    ``explode_outer`` keeps the optimizer from adding a ``size(...) > 0``
+    filter that would split every string a second time; the single null row
+    it yields for a string without tokens is dropped by the caller.
+    """
+    return F.explode_outer(token_array(c))
 
 
 def is_txt_path(path: Column | str) -> Column:

@@ -114,6 +114,15 @@ def top_k_block(q_ids: np.ndarray, q: np.ndarray, d_ids: np.ndarray, d: np.ndarr
     if not cosine_metric and metric != "euclidean":
         raise ValueError(f"unknown metric {metric!r}")
     dn = row_norms(d)
+    if q_exclude is not None:
+        # Column index of each query's excluded id (-1 when absent), by binary search.
+        by_id = np.argsort(d_ids, kind="stable")
+        at = np.searchsorted(d_ids[by_id], q_exclude)
+        at_ok = at < nd
+        excl_col = np.full(len(q_exclude), -1, dtype=np.int64)
+        hit = at_ok.copy()
+        hit[at_ok] = d_ids[by_id[at[at_ok]]] == q_exclude[at_ok]
+        excl_col[hit] = by_id[at[hit]]
     if cosine_metric:
         d_unit = np.divide(d, dn[:, None], out=np.zeros_like(d), where=dn[:, None] != 0)
     else:
@@ -134,9 +143,13 @@ def top_k_block(q_ids: np.ndarray, q: np.ndarray, d_ids: np.ndarray, d: np.ndarr
             approx = -np.maximum(sq, 0.0)       # larger is better
             tol = 1e-9 * (float((qn * qn).max()) + d_sq_max) + 1e-12
         if q_exclude is not None:
-            approx[np.equal.outer(q_exclude[lo:hi], d_ids)] = -np.inf
+            rows_x = np.flatnonzero(excl_col[lo:hi] >= 0)
+            approx[rows_x, excl_col[lo:hi][rows_x]] = -np.inf
         kk = min(k, nd)
-        kth = np.partition(approx, nd - kk, axis=1)[:, nd - kk]
+        if kk == 1:
+            kth = approx.max(axis=1)
+        else:
+            kth = np.partition(approx, nd - kk, axis=1)[:, nd - kk]
         cand = (approx >= (kth - tol)[:, None]) & (approx > -np.inf)
         rows, cols = np.nonzero(cand)
         if len(rows) == 0:

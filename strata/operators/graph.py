@@ -4,10 +4,10 @@ Input: ``(line_id, user_id, follows array<string>)`` from
 ``strata.sources.follow.parse_follow_lines``. Ids are compared as strings.
 Every line, repeated line, repeated target and self-follow counts.
 
-In-degrees are one ``groupBy`` over ``(id, 1)`` rows for target occurrences
-unioned with ``(id, 0)`` rows for listed users; Spark sums inside each task
-before the shuffle, so an account followed by a large share of all edges
-costs one row per task, not one per edge.
+In-degrees are one ``groupBy`` over one row per listed user and per target
+occurrence, taken in a single pass; Spark counts inside each task before the
+shuffle, so an account followed by a large share of all edges costs one row
+per task, not one per edge.
 """
 
 from __future__ import annotations
@@ -25,22 +25,35 @@ def out_degrees(parsed: DataFrame) -> DataFrame:
 
 def follow_edges(parsed: DataFrame) -> DataFrame:
     """``(line_id, pos, src, dst)``: one directed edge per listed target, position from 0."""
-    return parsed.select("line_id", F.col("user_id").alias("src"),
-                         F.posexplode("follows").alias("pos", "dst")).select(
-        "line_id", F.col("pos").cast("int"), "src", "dst")
+    return (parsed.select("line_id", F.col("user_id").alias("src"),
+                          F.posexplode_outer("follows").alias("pos", "dst"))
+            .where(F.col("dst").isNotNull())
+            .select("line_id", F.col("pos").cast("int"), "src", "dst"))
+
+
+def id_occurrences(parsed: DataFrame) -> DataFrame:
+    """``(user_id, is_edge)``: every line's user (false) and each target it lists (true).
+
+    One pass over the lines: the user id is put in front of the targets and
+    the array exploded with positions, so position 0 is the listed user.
+    ``posexplode_outer`` avoids an inferred filter that would re-evaluate the
+    parse; the array is never empty, so it adds no null rows.
+    """
+    ids = F.concat(F.array(F.col("user_id")), F.col("follows"))
+    return parsed.select(F.posexplode_outer(ids).alias("pos", "user_id")).select(
+        "user_id", (F.col("pos") > 0).alias("is_edge"))
 
 
 def in_degrees(parsed: DataFrame) -> DataFrame:
     """``(user_id, degree)`` for every id seen as a user or a target, 0 if never followed."""
-    followed = parsed.select(F.explode("follows").alias("user_id"), F.lit(1).alias("one"))
-    listed = parsed.select("user_id", F.lit(0).alias("one"))
-    return followed.unionByName(listed).groupBy("user_id").agg(
-        F.sum("one").cast("long").alias("degree"))
+    return id_occurrences(parsed).groupBy("user_id").agg(
+        F.count_if("is_edge").alias("degree"))
 
 
 def top_followed(parsed: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, user_id, degree)``: the k most-followed ids, ties to the smaller id."""
-    followed = (parsed.select(F.explode("follows").alias("user_id"))
+    followed = (parsed.select(F.explode_outer("follows").alias("user_id"))
+                .where(F.col("user_id").isNotNull())
                 .groupBy("user_id").agg(F.count(F.lit(1)).alias("degree")))
     return top_k(followed, [F.col("degree").desc(), F.col("user_id").asc()], k).select(
         F.col("rank").cast("int"), "user_id", "degree")
@@ -92,11 +105,8 @@ def in_degree_report_listed(parsed: DataFrame) -> DataFrame:
     true number of distinct listed users nobody follows. One shuffle by id
     gives each id its follower count and its number of lines.
     """
-    followed = parsed.select(F.explode("follows").alias("user_id"), F.lit(1).alias("edge"),
-                             F.lit(0).alias("line"))
-    listed = parsed.select("user_id", F.lit(0).alias("edge"), F.lit(1).alias("line"))
-    per_id = followed.unionByName(listed).groupBy("user_id").agg(
-        F.sum("edge").cast("long").alias("degree"), F.sum("line").cast("long").alias("lines"))
+    per_id = id_occurrences(parsed).groupBy("user_id").agg(
+        F.count_if("is_edge").alias("degree"), F.count_if(~F.col("is_edge")).alias("lines"))
     r = per_id.agg(
         F.min(F.when(F.col("degree") > 0, F.struct((-F.col("degree")).alias("neg"),
                                                    F.col("user_id").alias("id")))).alias("best"),

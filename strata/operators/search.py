@@ -6,8 +6,9 @@ aside (``invalid_vectors``) and never scored. Scores are computed in double:
 cosine is dot(a, b) / (|a| |b|), 0 when either vector is zero; distance is
 the Euclidean length of the difference. Ranking ties go to the smaller id.
 
-The pairwise work runs in ``strata.operators.neighbors``: a broadcast of the
-size-checked side and a map over the other side, never a cross join.
+The pairwise work runs in ``strata.operators.neighbors`` (a broadcast of the
+size-checked side and a map over the other side, never a cross join) and,
+for map points, in ``strata.operators.spatial`` (grid cells).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.vectors import (all_finite, as_double_vector, is_valid_vector,
                                       normalize)
 from strata.operators.neighbors import nearest_neighbors
+from strata.operators.spatial import nearest_points
 
 WORD_DIM = 50
 
@@ -157,7 +159,7 @@ def nearest_place_report(point_queries: DataFrame, places: DataFrame) -> DataFra
     pts = distinct_places(places)
     queries = point_queries.select("query_id", F.array(F.col("easting").cast("double"),
                                                        F.col("northing").cast("double")).alias("vector"))
-    nn = nearest_neighbors(queries, pts, k=1, dim=2, metric="euclidean")
+    nn = nearest_points(queries, pts, k=1)
     return nn.join(pts.select("id", "name"), "id").select(
         "query_id", F.col("id").alias("place_id"), "name", F.col("score").alias("distance"))
 
@@ -166,7 +168,7 @@ def verify_place_labels(places: DataFrame) -> DataFrame:
     """``(place_id, name, nearest_id, nearest_name, is_error)`` against each place's nearest other place."""
     pts = distinct_places(places)
     queries = pts.select(F.col("id").alias("query_id"), "vector", F.col("id").alias("own_id"))
-    nn = nearest_neighbors(queries, pts, k=1, dim=2, metric="euclidean", exclude_id="own_id")
+    nn = nearest_points(queries, pts, k=1, exclude_id="own_id")
     names = pts.select("id", "name")
     return (nn.join(names.withColumnRenamed("id", "query_id"), "query_id")
             .join(names.select("id", F.col("name").alias("nearest_name")), "id")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import folder_of, is_txt_path, token_array
+from strata.functions.text import explode_tokens, folder_of, is_txt_path
 from strata.operators.common import ranked, spread, top_k
 
 
@@ -27,10 +27,16 @@ def counted_files(corpus: DataFrame, path: str = "path", text: str = "text") ->
 
 
 def tokens(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per token occurrence: ``keep... , word``."""
+    """One row per token occurrence: ``keep... , word``.
+
+    The outer explodes stop the optimizer from re-evaluating each split in an
+    inferred ``size > 0`` filter; the null rows they give for empty input are
+    dropped at the end.
+    """
     keep = list(keep or [])
-    lines = spread(files).select(*keep, F.explode(F.split(F.col("text"), "\n")).alias("_line"))
-    return lines.select(*keep, F.explode(token_array(F.col("_line"))).alias("word"))
+    lines = spread(files).select(*keep, F.explode_outer(F.split(F.col("text"), "\n")).alias("_line"))
+    return (lines.select(*keep, explode_tokens(F.col("_line")).alias("word"))
+            .where(F.col("word").isNotNull()))
 
 
 def document_word_counts(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.murmur import hash_hex, murmur3
 from strata.functions.sketch import estimate_from_registers_agg
 from strata.operators import hashing as ops
-from strata.session import scratch_dir
+from strata.session import materialize, scratch_dir
 from strata.sources.sinks import write_delimited, write_report
 from strata.sources.tables import read_table
 
@@ -53,7 +53,10 @@ def bucket_quality_report(spark: SparkSession, tables_dir: str,
     ``histogram/`` gets 128 lines ``bucket frequency`` in bucket order and
     ``report/`` gets ``name: value`` lines of the statistics.
     """
-    hist = ops.hash_histogram(_keys(spark, tables_dir), "key", QUALITY_BUCKETS, ops.QUALITY_SEED)
+    # The histogram has 128 rows; keep it so the two text outputs and the
+    # returned statistics do not hash the whole log three times.
+    hist = materialize(ops.hash_histogram(_keys(spark, tables_dir), "key", QUALITY_BUCKETS,
+                                          ops.QUALITY_SEED))
     stats = ops.bucket_stats(hist)
     out = output_dir or scratch_dir(spark, "bucket-quality")
     write_delimited(hist, f"{out}/histogram", ["bucket", "frequency"], order_by=["bucket"],

@@ -84,3 +84,19 @@ def ship_to_executors(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Compute a DataFrame once for several consumers.
+
+    With a checkpoint folder configured this is a reliable checkpoint: the
+    rows are written below the shared folder and the lineage is cut, so the
+    loss of an executor does not recompute them. Without one, the rows are
+    persisted in memory and on local disk and recomputed if lost.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

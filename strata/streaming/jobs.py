@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.sketch import estimate_from_registers_agg
+from strata.operators.graph import in_degrees
 from strata.operators.hashing import sketch_coordinates
 from strata.operators.words import counted_files, tokens
 from strata.sources.follow import parse_follow_lines
@@ -114,10 +115,7 @@ def run_in_degrees(spark: SparkSession, source: str, state: str,
         malformed.writeStream.outputMode("append").format("parquet")
         .option("path", f"{state.rstrip('/')}/quarantine"),
         f"{checkpoint}-quarantine")
-    followed = parsed.select(F.explode("follows").alias("user_id"), F.lit(1).alias("one"))
-    listed = parsed.select("user_id", F.lit(0).alias("one"))
-    degrees = followed.unionByName(listed).groupBy("user_id").agg(
-        F.sum("one").cast("long").alias("degree"))
+    degrees = in_degrees(parsed)
     run_until_caught_up(degrees.writeStream.outputMode("update").foreachBatch(BatchLog(updates)),
                         checkpoint)
 

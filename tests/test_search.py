@@ -114,3 +114,29 @@ def test_places_nearest_and_label_check(spark):
     checked = {r.place_id: (r.nearest_id, r.is_error) for r in search.verify_place_labels(places).collect()}
     assert checked == {1: (2, True), 2: (3, True), 3: (2, True), 5: (2, True)}
     assert search.error_count(search.verify_place_labels(places)).first().errors == 4
+
+
+@pytest.mark.parametrize("k", [1, 3])
+def test_grid_search_matches_brute_force(spark, k):
+    from strata.operators.spatial import nearest_points
+    rng = np.random.default_rng(11)
+    # Clustered points with repeated coordinates, plus a few isolated ones.
+    centres = rng.integers(0, 100000, size=(6, 2))
+    pts = [(i, [float(x) for x in centres[i % 6] + rng.integers(-300, 300, size=2)]) for i in range(1500)]
+    pts += [(5000 + i, [float(rng.integers(0, 10 ** 6)), float(rng.integers(0, 10 ** 6))]) for i in range(5)]
+    pts.append((9000, list(pts[3][1])))
+    queries = [(100000 + i, [float(x) for x in rng.integers(0, 100000, size=2)], None) for i in range(60)]
+    queries += [(200000 + i, pts[i][1], pts[i][0]) for i in range(0, 1500, 50)]
+    pdf = spark.createDataFrame(pts, "id long, vector array<double>")
+    qdf = spark.createDataFrame(queries, "query_id long, vector array<double>, own long")
+    got = nearest_points(qdf, pdf, k=k, exclude_id="own", per_cell=8, block_rows=64,
+                         brute_force_pairs=0).collect()
+    expected = _brute([(q, v) for q, v, _ in queries], pts, k, "euclidean",
+                      exclude={q: o for q, _, o in queries if o is not None})
+    by_query = {}
+    for r in sorted(got, key=lambda r: (r.query_id, r["rank"])):
+        by_query.setdefault(r.query_id, []).append((r.id, r.score))
+    assert set(by_query) == set(expected)
+    for q, rows in expected.items():
+        assert [d for d, _ in by_query[q]] == [d for d, _ in rows]
+        assert [s for _, s in by_query[q]] == pytest.approx([s for _, s in rows], rel=1e-12)
