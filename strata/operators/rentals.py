@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.common import ranked
+from strata.session import materialize
 
 RENTAL_SCHEMA = T.StructType([
     T.StructField("rec_id", T.LongType()), T.StructField("system", T.StringType()),
@@ -87,10 +88,12 @@ def rental_report(df: DataFrame, k: int = 5, year_code: int = 1, month: int = 1)
     ``avg_daily`` averages, over the days present in the chosen year code and
     month, the per-day sums of non-null counts over all systems.
 
-    All four come from one scan and one small pre-aggregation by
-    ``(dteday, hr, yr, mnth)``; Spark reuses its shuffle for every branch.
+    All four come from one scan and one pre-aggregation by
+    ``(dteday, hr, yr, mnth)``, whose size is bounded by the calendar (days x
+    24 hours) however many systems and rows there are; it is checkpointed
+    once and the four answers are read from it.
     """
-    base = hour_partials(df, ["dteday", "hr", "yr", "mnth"])
+    base = materialize(hour_partials(df, ["dteday", "hr", "yr", "mnth"]))
     overall = base.agg(F.sum("rows").cast("double").alias("row_count"),
                        _mean(F.sum("total"), F.sum("n")).alias("avg_hourly"))
     overall_rows = overall.select(F.explode(F.array(

@@ -51,11 +51,12 @@ def normalize_vectors(vectors: DataFrame) -> DataFrame:
 def lookup_vectors(query_words: DataFrame, vectors: DataFrame) -> DataFrame:
     """``(query_id, word, vec_id, vector)``: each query word's vector, the largest vec_id winning.
 
-    Words match exactly (case and spaces count). The latest line per word is
-    chosen with one aggregation, then joined to the query words; the query
-    list is small and bounded, so it is the broadcast side when it fits.
+    Words match exactly (case and spaces count). Vectors are first reduced to
+    the words asked for (a semi-join, with the query list broadcast when its
+    size allows), so only their lines are shuffled to pick the latest one.
     """
-    latest = (vectors.groupBy("word")
+    asked = query_words.select("word").distinct()
+    latest = (vectors.join(asked, "word", "left_semi").groupBy("word")
               .agg(F.max_by(F.struct("vec_id", as_double_vector("vector").alias("vector")),
                             F.col("vec_id")).alias("v"))
               .select("word", F.col("v.vec_id").alias("vec_id"), F.col("v.vector").alias("vector")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.calendar import decade, julian_day
 from strata.operators.common import five_number_summary, positive_fraction, top_k
+from strata.session import materialize
 
 
 def with_julian_day(df: DataFrame, date: str = "date", out: str = "jdn") -> DataFrame:
@@ -89,14 +90,14 @@ def _report(per_station: DataFrame, value: str, top_section: str, k: int) -> Dat
 def climate_slope_report(readings: DataFrame, value: str = "tavg", k: int = 5) -> DataFrame:
     """Rows ``(section, rank, station, name, value)``: top k slopes, share positive, five numbers.
 
-    The per-station slopes are computed once; the three sections reuse that
-    shuffle.
+    The per-station slopes (one row per station) are checkpointed once and
+    the three sections are read from them.
     """
-    slopes = trend_slopes(readings, value, with_name=True)
+    slopes = materialize(trend_slopes(readings, value, with_name=True))
     return _report(slopes, "beta", "top_slope", k)
 
 
 def climate_decade_report(readings: DataFrame, value: str = "tavg", k: int = 5) -> DataFrame:
     """Rows ``(section, rank, station, name, value)`` for the 1910s-to-2010s differences."""
-    diffs = decade_differences(readings, value, with_name=True)
+    diffs = materialize(decade_differences(readings, value, with_name=True))
     return _report(diffs, "diff", "top_difference", k)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import explode_tokens, folder_of, is_txt_path
 from strata.operators.common import ranked, spread, top_k
+from strata.session import materialize
 
 
 def counted_files(corpus: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
@@ -26,17 +27,19 @@ def counted_files(corpus: DataFrame, path: str = "path", text: str = "text") ->
                                                          F.col(text).alias("text"))
 
 
-def tokens(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def tokens(files: DataFrame, keep: list[str] | None = None,
+           keep_empty: bool = False) -> DataFrame:
     """One row per token occurrence: ``keep... , word``.
 
     The outer explodes stop the optimizer from re-evaluating each split in an
-    inferred ``size > 0`` filter; the null rows they give for empty input are
-    dropped at the end.
+    inferred ``size > 0`` filter. They give a null word for a line without
+    tokens; those rows are dropped unless ``keep_empty`` (then every file has
+    at least one row, which lets per-file results include empty files).
     """
     keep = list(keep or [])
     lines = spread(files).select(*keep, F.explode_outer(F.split(F.col("text"), "\n")).alias("_line"))
-    return (lines.select(*keep, explode_tokens(F.col("_line")).alias("word"))
-            .where(F.col("word").isNotNull()))
+    out = lines.select(*keep, explode_tokens(F.col("_line")).alias("word"))
+    return out if keep_empty else out.where(F.col("word").isNotNull())
 
 
 def document_word_counts(files: DataFrame) -> DataFrame:
@@ -87,10 +90,11 @@ def corpus_word_report(files: DataFrame, k: int = 10) -> DataFrame:
     """Top k words with the corpus checksum on every row: ``(rank, word, count, checksum)``.
 
     With no token at all there is one row with null rank, word and count and
-    checksum 0. The word counts are computed once and both branches reuse the
-    same shuffle; the final window spans at most k + 1 rows.
+    checksum 0. The corpus is tokenised once: the word counts (the
+    vocabulary, far smaller than the text) are checkpointed and both the
+    ranking and the checksum read them; the final window spans k + 1 rows.
     """
-    counts = word_counts(files)
+    counts = materialize(word_counts(files))
     top = top_words(counts, k).select("rank", "word", "count",
                                       F.lit(None).cast("long").alias("checksum"))
     check = word_checksum(counts).select(F.lit(None).cast("int").alias("rank"),
@@ -105,17 +109,19 @@ def corpus_word_report(files: DataFrame, k: int = 10) -> DataFrame:
 
 
 def document_checksums(files: DataFrame) -> DataFrame:
-    """``(path, tokens, words, checksum)`` per counted file, empty files included."""
-    per_word = document_word_counts(files)
-    stats = per_word.groupBy("path").agg(
-        F.sum("count").cast("long").alias("tokens"),
-        F.count(F.lit(1)).alias("words"),
-        F.sum(F.length("word").cast("long") * F.col("count")).alias("checksum"))
-    paths = files.select("path")
-    return (paths.join(stats, "path", "left")
-            .select("path", F.coalesce("tokens", F.lit(0).cast("long")).alias("tokens"),
-                    F.coalesce("words", F.lit(0).cast("long")).alias("words"),
-                    F.coalesce("checksum", F.lit(0).cast("long")).alias("checksum")))
+    """``(path, tokens, words, checksum)`` per counted file, empty files included.
+
+    One pass: files without tokens keep a null-word row through the per-word
+    count, so they reach the per-file aggregate without a join.
+    """
+    per_word = (tokens(files, ["path"], keep_empty=True)
+                .groupBy("path", "word").agg(F.count(F.lit(1)).alias("count")))
+    real = F.col("word").isNotNull()
+    zero = F.lit(0).cast("long")
+    return per_word.groupBy("path").agg(
+        F.coalesce(F.sum(F.when(real, F.col("count"))), zero).cast("long").alias("tokens"),
+        F.count("word").alias("words"),
+        F.coalesce(F.sum(F.length("word").cast("long") * F.col("count")), zero).alias("checksum"))
 
 
 def top_words_by_folder(files: DataFrame, k: int = 3) -> DataFrame:
