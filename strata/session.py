@@ -12,7 +12,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """Build (or return) a local session configured the way the jobs expect.
 
     Adaptive execution re-plans shuffles at run time (partition coalescing and
-    skew-join splitting), timestamps are read in UTC, and the web UI is off.
+    skew-join splitting), timestamps are read in UTC, the web UI is off, and
+    streaming state lives in RocksDB (off-heap, so large running totals such
+    as a whole vocabulary do not pressure the JVM heap).
     On a cluster, create the session with the cluster's own settings instead.
     """
     parts = shuffle_partitions or cores
@@ -26,6 +28,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
@@ -34,17 +38,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Jobs
-    that must cut lineage or keep streaming state write below it, so that the
-    data survives the loss of any executor. Raises when nothing is configured:
-    a machine-local default would not survive on a cluster.
+    that must cut lineage or keep side outputs write below it, so the data
+    survives the loss of any executor. A local session without one gets a
+    fresh temporary folder; on a cluster a machine-local folder would not be
+    shared, so the setting is required there.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-run-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -97,6 +106,6 @@ def materialize(df):
     from pyspark import StorageLevel
 
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
