@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# MurmurHash3 x86_32 constants (Appleby's published reference).
+# MurmurHash3 x86_32 constants, as published with the algorithm by Austin Appleby.
 _C1 = np.uint32(0xCC9E2D51)
 _C2 = np.uint32(0x1B873593)
 _M = np.uint32(5)

@@ -14,7 +14,7 @@ from strata.functions.sketch import python_estimate, register_index, register_ra
 from strata.functions.text import WHITESPACE_CHARS
 from strata.operators import hashing
 from strata.plans import keys as key_plans
-from tests.reference_hash import murmur3_32
+from tests.scalar_hash import murmur3_32
 
 STANDARD_VECTORS = [
     ("", 0, 0x00000000),
@@ -195,3 +195,56 @@ def test_key_registers_report(spark, sf001):
     for r in got:
         h = murmur3_32(r.key.encode(), 0)
         assert (r.hash, r.j, r.r) == (h, h % 1024, 0 if h == 0 else 33 - h.bit_length())
+
+
+def _corpus_vocabulary(spark, tables):
+    rows = spark.read.parquet(f"{tables}/corpus_files.parquet").select("path", "text").collect()
+    vocab = set()
+    for r in rows:
+        if r.path.endswith(".txt"):
+            vocab.update(r.text.split())
+    return vocab
+
+
+def test_corpus_distinct_words_match_brute_force(spark, sf001):
+    from strata.plans import corpus as corpus_plans
+    vocab = _corpus_vocabulary(spark, sf001)
+    got = corpus_plans.corpus_distinct_words(spark, sf001).first()
+    assert got.distinct_words == len(vocab)
+    assert got.estimate == pytest.approx(python_estimate(_python_registers(vocab)), rel=1e-12)
+
+
+def test_vocabulary_bucket_quality_matches_brute_force(spark, sf001):
+    from strata.plans import corpus as corpus_plans
+    buckets = [murmur3_32(w.encode(), hashing.QUALITY_SEED) % 128 for w in _corpus_vocabulary(spark, sf001)]
+    n = len(buckets)
+    mean = sum(buckets) / n
+    counts = [buckets.count(b) for b in range(128)]
+    coll = sum(c * (c - 1) // 2 for c in counts)
+    got = corpus_plans.vocabulary_bucket_quality(spark, sf001).first()
+    assert (got.n_keys, got.collisions) == (n, coll)
+    assert got.mean == pytest.approx(mean, rel=1e-12)
+    assert got.stddev == pytest.approx(math.sqrt(sum((b - mean) ** 2 for b in buckets) / (n - 1)), rel=1e-12)
+    assert got.probability == pytest.approx(coll / (n * (n - 1) / 2), rel=1e-12)
+
+
+def test_bucket_quality_report_writes_histogram_and_report(spark, sf001, tmp_folder):
+    import os
+    keys = [r.key for r in spark.read.parquet(f"{sf001}/key_log.parquet").select("key").collect()]
+    buckets = [murmur3_32(_stripped(k).encode(), hashing.QUALITY_SEED) % 128 for k in keys]
+    counts = [buckets.count(b) for b in range(128)]
+    out = f"{tmp_folder}/quality"
+    stats = key_plans.bucket_quality_report(spark, sf001, output_dir=out).first()
+    assert stats.n_keys == len(keys) and stats.collisions == sum(c * (c - 1) // 2 for c in counts)
+    assert stats.key_pairs == len(keys) * (len(keys) - 1) // 2
+
+    def lines(folder):
+        part = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+        text = "".join(open(os.path.join(folder, p)).read() for p in part)
+        return text.splitlines()
+
+    assert lines(f"{out}/histogram") == [f"{b} {c}" for b, c in enumerate(counts)]
+    report = lines(f"{out}/report")
+    assert [line.split(": ")[0] for line in report] == [
+        "n_keys", "mean", "stddev", "collisions", "key_pairs", "probability"]
+    assert report[0] == f"n_keys: {len(keys)}"

@@ -47,3 +47,30 @@ def test_candidates_share_a_bucket_and_scores_are_exact(spark):
     for r in approx:
         assert abs(r.similarity - exact_scores[(r.query_id, r.vec_id)]) < 1e-12
     assert all(r.vec_id not in (3, 9) or r.query_id != {3: 100, 9: 101}[r.vec_id] for r in approx)
+
+
+def test_index_keys_pack_sampled_bits(spark):
+    rows, df = _data(spark, n=50)
+    index = lsh.HyperplaneIndex(dim=8, n_planes=12, bits=5, tables=3, seed=4)
+    table = {(r.vec_id, r.table_id): r.bucket for r in lsh.lsh_index(df, index).collect()}
+    for vec_id, vector in rows:
+        sides = [1 if sum(a * b for a, b in zip(vector, plane)) > 0 else 0 for plane in index.planes]
+        for t in range(3):
+            key = sum(sides[int(p)] << b for b, p in enumerate(index.positions[t]))
+            assert table[(vec_id, t)] == key
+
+
+def test_recall_counts_exact_neighbours_found(spark, sf001):
+    from strata.plans import lsh as lsh_plans
+    from strata.plans import search as search_plans
+    exact = search_plans.word_neighbor_report(spark, sf001).collect()
+    approx = lsh_plans.lsh_neighbor_report(spark, sf001).collect()
+    got = {r.query_id: (r.exact, r.found, r.recall) for r in lsh_plans.lsh_recall(spark, sf001).collect()}
+    for q in {r.query_id for r in exact}:
+        e = {r.vec_id for r in exact if r.query_id == q}
+        a = {r.vec_id for r in approx if r.query_id == q}
+        assert got[q] == (len(e), len(e & a), len(e & a) / len(e))
+    for r in approx:
+        match = [x for x in exact if x.query_id == r.query_id and x.vec_id == r.vec_id]
+        if match:
+            assert abs(match[0].similarity - r.similarity) < 1e-12
