@@ -36,8 +36,13 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove whitespace at both ends (``str.strip()``; Spark's ``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), rf"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
+    """Remove whitespace at both ends, like ``str.strip()``.
+
+    Spark's one-argument ``trim`` only removes spaces; given a set of
+    characters it removes any of them from both ends, in generated code and
+    without a regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def token_array(c: Column | str) -> Column:
