@@ -44,17 +44,22 @@ def id_occurrences(parsed: DataFrame) -> DataFrame:
         "user_id", (F.col("pos") > 0).alias("is_edge"))
 
 
-def in_degrees(parsed: DataFrame) -> DataFrame:
-    """``(user_id, degree)`` for every id seen as a user or a target, 0 if never followed."""
+def in_degrees(parsed: DataFrame, include_zero: bool = True) -> DataFrame:
+    """``(user_id, degree)`` for every id seen as a user or a target, 0 if never followed.
+
+    With ``include_zero=False`` only followed ids (degree at least 1) are kept.
+    """
+    if not include_zero:
+        return (parsed.select(F.explode_outer("follows").alias("user_id"))
+                .where(F.col("user_id").isNotNull())
+                .groupBy("user_id").agg(F.count(F.lit(1)).alias("degree")))
     return id_occurrences(parsed).groupBy("user_id").agg(
         F.count_if("is_edge").alias("degree"))
 
 
 def top_followed(parsed: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, user_id, degree)``: the k most-followed ids, ties to the smaller id."""
-    followed = (parsed.select(F.explode_outer("follows").alias("user_id"))
-                .where(F.col("user_id").isNotNull())
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("degree")))
+    followed = in_degrees(parsed, include_zero=False)
     return top_k(followed, [F.col("degree").desc(), F.col("user_id").asc()], k).select(
         F.col("rank").cast("int"), "user_id", "degree")
 

@@ -7,7 +7,7 @@ time; means skip null counts; a day whose counts are all null has no total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,28 @@ def hour_partials(df: DataFrame, keys: list[str], value: str = "cnt") -> DataFra
                                  F.sum(v).alias("total"), F.count(v).alias("n"))
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """``(row_count)``: every record, null counts and repeats included."""
+    return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def hourly_mean(df: DataFrame, value: str = "cnt") -> DataFrame:
+    """``(avg_hourly)``: the mean of the non-null hourly counts."""
+    return df.agg(F.avg(value).alias("avg_hourly"))
+
+
+def daily_mean(df: DataFrame, day: str = "dteday", value: str = "cnt",
+               where: Column | None = None) -> DataFrame:
+    """``(avg_daily)``: per-day sums of non-null counts (rows matching ``where``), averaged over the days present.
+
+    A day whose counts are all null has no sum and is skipped; a missing day
+    is not a zero.
+    """
+    rows = df.where(where) if where is not None else df
+    days = rows.groupBy(day).agg(F.sum(value).alias("total")).where(F.col("total").isNotNull())
+    return days.agg(F.avg(F.col("total").cast("double")).alias("avg_daily"))
+
+
 def busiest_hours(df: DataFrame, k: int = 5, by: list[str] | None = None,
                   hour: str = "hr", value: str = "cnt") -> DataFrame:
     """The k hours of day with the highest mean count per group of ``by``.

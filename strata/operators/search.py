@@ -177,6 +177,21 @@ def verify_place_labels(places: DataFrame) -> DataFrame:
                     "nearest_name", (F.col("name") != F.col("nearest_name")).alias("is_error")))
 
 
+def verify_neighbors(found: DataFrame, expected: DataFrame) -> DataFrame:
+    """``(query_id, got, expected, is_error)``: found labels against expected labels per query.
+
+    ``found`` has ``(query_id, label)``, ``expected`` has ``(query_id,
+    label)``. A full outer join keeps queries missing on either side; a row is
+    correct only when both labels are present and exactly equal, so a missing
+    answer or a missing expectation is an error.
+    """
+    f = found.select("query_id", F.col("label").alias("got"))
+    e = expected.select("query_id", F.col("label").alias("expected"))
+    return (f.join(e, "query_id", "full")
+            .select("query_id", "got", "expected",
+                    F.coalesce(F.col("got") != F.col("expected"), F.lit(True)).alias("is_error")))
+
+
 def error_count(checked: DataFrame) -> DataFrame:
     """``(errors, checked)``: how many rows have ``is_error`` out of all rows."""
     return checked.agg(F.count_if("is_error").alias("errors"), F.count(F.lit(1)).alias("checked"))

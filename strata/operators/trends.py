@@ -74,6 +74,38 @@ def station_decade_means(readings: DataFrame, value: str = "tavg") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_obs"), F.avg(value).alias("mean_tavg")))
 
 
+def top_slopes(slopes: DataFrame, k: int = 5) -> DataFrame:
+    """``(rank, station, beta)``: the k largest slopes, ties to the smaller station code."""
+    return top_k(slopes, [F.col("beta").desc(), F.col("station").asc()], k).select(
+        F.col("rank").cast("int"), "station", "beta")
+
+
+def positive_slope_fraction(slopes: DataFrame) -> DataFrame:
+    """``(fraction)``: the share of slopes above zero."""
+    return slopes.agg(positive_fraction(slopes, "beta").alias("fraction"))
+
+
+def slope_summary(slopes: DataFrame) -> DataFrame:
+    """``(section, value)``: exact min, q1, median, q3 and max of the slopes."""
+    return five_number_summary(slopes, "beta")
+
+
+def top_differences(diffs: DataFrame, k: int = 5) -> DataFrame:
+    """``(rank, station, diff)``: the k largest decade differences, ties to the smaller station code."""
+    return top_k(diffs, [F.col("diff").desc(), F.col("station").asc()], k).select(
+        F.col("rank").cast("int"), "station", "diff")
+
+
+def positive_difference_fraction(diffs: DataFrame) -> DataFrame:
+    """``(fraction)``: the share of decade differences above zero."""
+    return diffs.agg(positive_fraction(diffs, "diff").alias("fraction"))
+
+
+def difference_summary(diffs: DataFrame) -> DataFrame:
+    """``(section, value)``: exact min, q1, median, q3 and max of the differences."""
+    return five_number_summary(diffs, "diff")
+
+
 def _report(per_station: DataFrame, value: str, top_section: str, k: int) -> DataFrame:
     top = top_k(per_station, [F.col(value).desc(), F.col("station").asc()], k).select(
         F.lit(top_section).alias("section"), F.col("rank").cast("int"), "station", "name",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Lines of text files as ``(line_no, value)``, numbered from 0 in file order.
 
     A DataFrame has no row order, and a global row_number window would run in
@@ -15,9 +15,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     minus the split's smallest id is the offset within the split. A small
     table of per-split counts (one row per split, broadcast) gives each split
     its starting line by a running sum in (file, offset) order. Several files
-    are numbered one after another in path order.
+    are numbered one after another in path order. By default a line ends at
+    ``\n``, ``\r\n`` or ``\r``; ``line_sep`` picks one separator.
     """
-    raw = (spark.read.text(path)
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    raw = (reader.text(path)
            .select("value", F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"))
            .withColumn("_mono", F.monotonically_increasing_id()))
@@ -29,3 +31,18 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
                      ["_file", "_block"])
             .select((F.col("_start") + F.col("_mono") - F.col("_first")).alias("line_no"),
                     "value"))
+
+
+def read_key_lines(spark: SparkSession, path: str, first_pos: int = 0,
+                   strip: bool = False) -> DataFrame:
+    """One key per line as ``(pos, key)``, ``pos`` counting lines from ``first_pos``.
+
+    Lines end only at ``\n``, so a carriage return or tab stays part of its
+    key. With ``strip`` the key loses whitespace at both ends, and a blank
+    line is the empty key.
+    """
+    from strata.functions.text import strip_whitespace
+
+    lines = read_numbered_lines(spark, path, line_sep="\n")
+    key = strip_whitespace(F.col("value")) if strip else F.col("value")
+    return lines.select((F.col("line_no") + F.lit(first_pos)).alias("pos"), key.alias("key"))

@@ -83,3 +83,9 @@ def test_distributions_sum_to_populations(spark, sf001):
     ids = graph.in_degrees(parsed).count()
     assert sum(r.accounts for r in graph.in_degree_distribution(parsed).collect()) == ids
     assert sum(r.lines for r in graph.out_degree_distribution(parsed).collect()) == parsed.count()
+
+
+def test_in_degrees_without_zeros(spark):
+    parsed, _ = _parsed(spark)
+    got = {r.user_id: r.degree for r in graph.in_degrees(parsed, include_zero=False).collect()}
+    assert got == {"9": 2, "10": 1, "3": 5, "12": 2, "a:b": 1}

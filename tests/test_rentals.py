@@ -49,3 +49,15 @@ def test_daily_totals_and_monthly_means(spark):
     assert totals == {1: (3, 5), 2: (1, None), 3: (1, 7)}
     month = rentals.daily_means_by_month(_hours(spark, rows)).collect()
     assert [(r.system, r.year, r.mnth, r.days, r.avg_daily) for r in month] == [("a", 2012, 2, 2, 6.0)]
+
+
+def test_single_answer_operators(spark):
+    from pyspark.sql import functions as F
+    d = dt.date(2012, 1, 5)
+    rows = [("s", d, 1, 1, 0, 1, 3), ("s", d, 1, 1, 1, 1, None), ("s", dt.date(2012, 2, 1), 1, 2, 0, 1, 9)]
+    df = _hours(spark, rows)
+    assert rentals.row_count(df).first().row_count == 3
+    assert rentals.hourly_mean(df).first().avg_hourly == 6.0
+    jan = (F.col("yr") == 1) & (F.col("mnth") == 1)
+    assert rentals.daily_mean(df, where=jan).first().avg_daily == 3.0
+    assert rentals.daily_mean(df, where=F.col("mnth") == 7).first().avg_daily is None

@@ -140,3 +140,11 @@ def test_grid_search_matches_brute_force(spark, k):
     for q, rows in expected.items():
         assert [d for d, _ in by_query[q]] == [d for d, _ in rows]
         assert [s for _, s in by_query[q]] == pytest.approx([s for _, s in rows], rel=1e-12)
+
+
+def test_verify_neighbors_counts_missing_and_wrong_labels(spark):
+    found = spark.createDataFrame([(1, "Oak"), (2, "Elm"), (3, None)], "query_id long, label string")
+    expected = spark.createDataFrame([(1, "Oak"), (2, "Ash"), (4, "Yew")], "query_id long, label string")
+    got = {r.query_id: r.is_error for r in search.verify_neighbors(found, expected).collect()}
+    assert got == {1: False, 2: True, 3: True, 4: True}
+    assert search.error_count(search.verify_neighbors(found, expected)).first().errors == 3

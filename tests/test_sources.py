@@ -7,7 +7,7 @@ import os
 
 from strata.sources.corpus import read_text_tree
 from strata.sources.csv import read_headed_csv, read_named_points
-from strata.sources.lines import read_numbered_lines
+from strata.sources.lines import read_key_lines, read_numbered_lines
 from strata.sources.sinks import write_delimited, write_report
 from strata.sources.vector_lines import parse_query_vector_lines, parse_vector_lines
 
@@ -100,3 +100,12 @@ def test_sinks_write_sorted_lines_and_reports(spark, tmp_folder):
     part = [f for f in os.listdir(f"{tmp_folder}/report") if f.startswith("part-")]
     with open(f"{tmp_folder}/report/{part[0]}") as f:
         assert f.read().splitlines() == ["n_keys: 3", "mean: 1.5", "stddev: null"]
+
+
+def test_key_lines_keep_carriage_returns_and_blank_keys(spark, tmp_folder):
+    # Made-up keys with awkward whitespace for the test.
+    _write(os.path.join(tmp_folder, "keys.txt"), b"guest\n a\rb \n\n\tpad\t\nlast")
+    raw = sorted(tuple(r) for r in read_key_lines(spark, tmp_folder, first_pos=10).collect())
+    assert raw == [(10, "guest"), (11, " a\rb "), (12, ""), (13, "\tpad\t"), (14, "last")]
+    stripped = sorted(tuple(r) for r in read_key_lines(spark, tmp_folder, strip=True).collect())
+    assert stripped == [(0, "guest"), (1, "a\rb"), (2, ""), (3, "pad"), (4, "last")]

@@ -71,3 +71,17 @@ def test_station_decade_means_counts_repeats(spark):
     got = trends.station_decade_means(_readings(spark, rows)).collect()
     assert [(r.decade, r.n_obs, r.mean_tavg) for r in got] == [(1950, 2, 10.0)]
     assert trends.julian_days(_readings(spark, rows)).where(F.col("tavg").isNull()).count() == 1
+
+
+def test_named_summaries(spark):
+    slopes = spark.createDataFrame([("a", 0.5), ("b", -1.0), ("c", 0.5), ("d", 2.0)],
+                                   "station string, beta double")
+    assert [(r["rank"], r.station) for r in trends.top_slopes(slopes, k=3).collect()] == [
+        (1, "d"), (2, "a"), (3, "c")]
+    assert trends.positive_slope_fraction(slopes).first().fraction == 0.75
+    summary = {r.section: r.value for r in trends.slope_summary(slopes).collect()}
+    assert summary == {"min": -1.0, "q1": 0.125, "median": 0.5, "q3": 0.875, "max": 2.0}
+    diffs = slopes.withColumnRenamed("beta", "diff")
+    assert trends.top_differences(diffs, k=1).first().station == "d"
+    assert trends.positive_difference_fraction(diffs).first().fraction == 0.75
+    assert {r.section: r.value for r in trends.difference_summary(diffs).collect()} == summary
