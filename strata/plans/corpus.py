@@ -9,6 +9,7 @@ from strata.operators import hashing
 from strata.operators import words as ops
 from strata.functions.sketch import estimate_from_registers_agg
 from strata.functions.text import WHITESPACE_RUN
+from strata.plans.hash_sql import estimate_sql, murmur_sql, rank_sql
 from strata.sources.tables import read_table
 
 
@@ -112,3 +113,29 @@ counts AS (SELECT folder, word, count(*) AS count FROM tokens GROUP BY folder, w
 r AS (SELECT *, row_number() OVER (PARTITION BY folder ORDER BY count DESC, word) AS rk FROM counts)
 SELECT folder, CAST(rk AS INTEGER) AS rank, word, count FROM r WHERE rk <= 3
 """
+
+_VOCAB_SQL = f"""
+{_TOKENS_SQL},
+vocab AS (SELECT DISTINCT word FROM tokens)"""
+
+_WORD_HASH0 = murmur_sql("word", 0)
+
+CORPUS_DISTINCT_WORDS_SQL = f"""
+WITH {_VOCAB_SQL},
+coords AS (SELECT h % 1024 AS j, {rank_sql("h")} AS r FROM (SELECT {_WORD_HASH0} AS h FROM vocab)),
+regs AS (SELECT j, max(r) AS register FROM coords GROUP BY j)
+SELECT (SELECT count(*) FROM vocab) AS distinct_words, {estimate_sql("register", 1024)} AS estimate
+FROM regs
+"""
+
+VOCABULARY_BUCKET_QUALITY_SQL = f"""
+WITH {_VOCAB_SQL},
+buckets AS (SELECT {murmur_sql("word", hashing.QUALITY_SEED)} % 128 AS bucket FROM vocab),
+per AS (SELECT bucket, count(*) AS c FROM buckets GROUP BY bucket),
+stats AS (SELECT count(*) AS n, avg(bucket) AS mean, stddev_samp(bucket) AS stddev FROM buckets)
+SELECT CAST(n AS BIGINT) AS n_keys, mean, stddev,
+       (SELECT CAST(sum(c * (c - 1) / 2) AS BIGINT) FROM per) AS collisions,
+       CASE WHEN n >= 2 THEN (SELECT sum(c * (c - 1) / 2) FROM per) / (n * (n - 1) / 2) END
+         AS probability
+FROM stats
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.murmur import hash_hex, murmur3
 from strata.functions.sketch import estimate_from_registers_agg
 from strata.operators import hashing as ops
+from strata.plans.hash_sql import estimate_sql, murmur_sql, rank_sql, strip_sql
 from strata.session import materialize, scratch_dir
 from strata.sources.sinks import write_delimited, write_report
 from strata.sources.tables import read_table
@@ -111,3 +112,75 @@ def sketch_accuracy_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
 APPROX_DISTINCT_KEYS_SQL = """
 SELECT source, count(DISTINCT key) AS approx_keys FROM key_log GROUP BY source
 """
+
+_HASH0 = murmur_sql("key", 0)
+_QUALITY_HASH = murmur_sql(strip_sql("key"), ops.QUALITY_SEED)
+_M = SKETCH_REGISTERS
+
+MURMUR_HASHES_SQL = f"""
+SELECT pos, h AS hash, printf('0x%08x', h) AS hash_hex FROM (SELECT pos, {_HASH0} AS h FROM key_log)
+"""
+
+KEY_REGISTERS_REPORT_SQL = f"""
+SELECT pos, key, h AS hash, CAST(h % {_M} AS INTEGER) AS j, {rank_sql("h")} AS r
+FROM (SELECT pos, key, {_HASH0} AS h FROM key_log)
+"""
+
+_BUCKETS = f"buckets AS (SELECT source, {_QUALITY_HASH} % {QUALITY_BUCKETS} AS bucket FROM key_log)"
+
+HASH_HISTOGRAM_SQL = f"""
+WITH {_BUCKETS}, counts AS (SELECT bucket, count(*) AS frequency FROM buckets GROUP BY bucket)
+SELECT r.range AS bucket, coalesce(c.frequency, 0) AS frequency
+FROM range({QUALITY_BUCKETS}) r LEFT JOIN counts c ON c.bucket = r.range
+"""
+
+
+def _quality_sql(group: str, with_pairs: bool) -> str:
+    keys = f"{group}, " if group else ""
+    pairs = "CAST(n * (n - 1) / 2 AS BIGINT) AS key_pairs, " if with_pairs else ""
+    return f"""
+WITH {_BUCKETS},
+per AS (SELECT {keys}bucket, count(*) AS c FROM buckets GROUP BY ALL),
+stats AS (SELECT {keys}count(*) AS n, avg(bucket) AS mean, stddev_samp(bucket) AS stddev
+          FROM buckets GROUP BY ALL),
+coll AS (SELECT {keys}CAST(sum(c * (c - 1) / 2) AS BIGINT) AS collisions FROM per GROUP BY ALL)
+SELECT {keys}CAST(n AS BIGINT) AS n_keys, mean, stddev, collisions, {pairs}
+       CASE WHEN n >= 2 THEN collisions / (n * (n - 1) / 2) END AS probability
+FROM stats {"JOIN coll USING (" + group + ")" if group else ", coll"}
+"""
+
+
+BUCKET_QUALITY_BY_SOURCE_SQL = _quality_sql("source", with_pairs=False)
+
+BUCKET_QUALITY_REPORT_SQL = _quality_sql("", with_pairs=True)
+
+_COORDS = f"coords AS (SELECT source, CAST(seen_at AS DATE) AS day, key, h % {_M} AS j, {rank_sql('h')} AS r FROM (SELECT *, {_HASH0} AS h FROM key_log))"
+
+HLL_REGISTERS_SQL = f"""
+WITH {_COORDS}, regs AS (SELECT j, max(r) AS register FROM coords GROUP BY j)
+SELECT CAST(g.range AS INTEGER) AS j, CAST(coalesce(regs.register, 0) AS INTEGER) AS register
+FROM range({_M}) g LEFT JOIN regs ON regs.j = g.range
+"""
+
+HLL_DISTINCT_SQL = f"""
+WITH {_COORDS}, regs AS (SELECT j, max(r) AS register FROM coords GROUP BY j)
+SELECT {estimate_sql("register", _M)} AS estimate FROM regs
+"""
+
+DISTINCT_KEYS_BY_SOURCE_SQL = f"""
+WITH {_COORDS}, regs AS (SELECT source, j, max(r) AS register FROM coords GROUP BY source, j)
+SELECT source, {estimate_sql("register", _M)} AS estimate FROM regs GROUP BY source
+"""
+
+DAILY_DISTINCT_KEYS_SQL = f"""
+WITH {_COORDS}, regs AS (SELECT day, j, max(r) AS register FROM coords GROUP BY day, j)
+SELECT day, {estimate_sql("register", _M)} AS estimate FROM regs GROUP BY day
+"""
+
+SKETCH_ACCURACY_BY_SOURCE_SQL = f"""
+WITH {_COORDS}, regs AS (SELECT source, j, max(r) AS register FROM coords GROUP BY source, j),
+est AS (SELECT source, {estimate_sql("register", _M)} AS estimate FROM regs GROUP BY source),
+exact AS (SELECT source, count(DISTINCT key) AS exact_keys FROM key_log GROUP BY source)
+SELECT source, exact_keys, estimate, (estimate - exact_keys) / exact_keys AS rel_error
+FROM exact JOIN est USING (source)
+"""
