@@ -85,3 +85,18 @@ def test_named_summaries(spark):
     assert trends.top_differences(diffs, k=1).first().station == "d"
     assert trends.positive_difference_fraction(diffs).first().fraction == 0.75
     assert {r.section: r.value for r in trends.difference_summary(diffs).collect()} == summary
+
+
+@pytest.mark.parametrize("limit", [0, 10 ** 9])
+def test_exact_quantiles_both_ways(spark, limit):
+    import numpy as np
+
+    from strata.operators.common import five_number_summary
+    rng = np.random.default_rng(2)
+    values = [float(x) for x in rng.normal(size=2001)] + [1.5] * 40 + [None] * 5
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(7)
+    got = {r.section: r.value for r in five_number_summary(df, "v", aggregate_limit=limit).collect()}
+    clean = np.array([v for v in values if v is not None])
+    expected = dict(zip(["min", "q1", "median", "q3", "max"],
+                        np.quantile(clean, [0, 0.25, 0.5, 0.75, 1.0], method="linear")))
+    assert got == pytest.approx(expected, rel=1e-12)
