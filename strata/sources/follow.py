@@ -32,6 +32,20 @@ def parse_follow_lines(lines: DataFrame, line: str = "line",
     return parsed, malformed
 
 
+def read_adjacency(spark, path: str, first_line_id: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Read adjacency text files and parse them: ``(parsed, malformed)``.
+
+    ``line_id`` is ``first_line_id`` plus the line's number in file order;
+    lines end at ``\n`` only, so a stray carriage return stays in its line
+    (and is whitespace to the parser).
+    """
+    from strata.sources.lines import read_numbered_lines
+
+    lines = read_numbered_lines(spark, path, line_sep="\n").select(
+        (F.col("line_no") + F.lit(first_line_id)).alias("line_id"), F.col("value").alias("line"))
+    return parse_follow_lines(lines)
+
+
 def write_quarantine(malformed: DataFrame, path: str) -> None:
     """Write malformed lines with their line ids as Parquet for inspection."""
     malformed.write.mode("errorifexists").parquet(path)

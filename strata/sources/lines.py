@@ -13,8 +13,9 @@ def read_numbered_lines(spark: SparkSession, path: str, line_sep: str | None = N
     one task. Instead each input split is numbered on its own: rows of one
     split are read in order inside one task, so ``monotonically_increasing_id``
     minus the split's smallest id is the offset within the split. A small
-    table of per-split counts (one row per split, broadcast) gives each split
-    its starting line by a running sum in (file, offset) order. Several files
+    table of per-split counts (one row per split) gives each split
+    its starting line by a running sum in (file, offset) order; adaptive
+    execution broadcasts that table when its measured size allows. Several files
     are numbered one after another in path order. By default a line ends at
     ``\n``, ``\r\n`` or ``\r``; ``line_sep`` picks one separator.
     """
@@ -27,8 +28,7 @@ def read_numbered_lines(spark: SparkSession, path: str, line_sep: str | None = N
                                                 F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (raw.join(F.broadcast(starts.select("_file", "_block", "_first", "_start")),
-                     ["_file", "_block"])
+    return (raw.join(starts.select("_file", "_block", "_first", "_start"), ["_file", "_block"])
             .select((F.col("_start") + F.col("_mono") - F.col("_first")).alias("line_no"),
                     "value"))
 

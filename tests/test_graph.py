@@ -89,3 +89,15 @@ def test_in_degrees_without_zeros(spark):
     parsed, _ = _parsed(spark)
     got = {r.user_id: r.degree for r in graph.in_degrees(parsed, include_zero=False).collect()}
     assert got == {"9": 2, "10": 1, "3": 5, "12": 2, "a:b": 1}
+
+
+def test_read_adjacency_from_text(spark, tmp_folder):
+    import os
+
+    from strata.sources.follow import read_adjacency
+    with open(os.path.join(tmp_folder, "graph.txt"), "wb") as f:
+        f.write(b"7: 3 9\r\n8:\nbroken line\n 9 : 7\t7")
+    parsed, malformed = read_adjacency(spark, tmp_folder, first_line_id=1)
+    assert sorted((r.line_id, r.user_id, r.follows) for r in parsed.collect()) == [
+        (1, "7", ["3", "9"]), (2, "8", []), (4, "9", ["7", "7"])]
+    assert [(r.line_id, r.line) for r in malformed.collect()] == [(3, "broken line")]
