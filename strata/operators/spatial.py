@@ -77,7 +77,7 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
         return nearest_neighbors(queries.select(F.col(query_id).alias("query_id"), "vector",
                                                 *([exclude_id] if exclude_id else [])),
                                  points.select("id", "vector"), k=k, dim=2, metric="euclidean",
-                                 exclude_id=exclude_id)
+                                 exclude_id=exclude_id, n_data=n_points, n_query=n_query)
     width = max(stats[2] - stats[1], 0.0)
     height = max(stats[4] - stats[3], 0.0)
     area = max(width * height, (max(width, height) or 1.0) ** 2 / max(n_points, 1))
@@ -140,6 +140,7 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
     pending = q.join(answered, q["qid"] == answered["query_id"], "left_anti").select(
         F.col("qid").alias("query_id"), F.array("qx", "qy").alias("vector"), F.col("qex"))
     fallback = nearest_neighbors(pending, points.select("id", "vector"), k=k, dim=2,
-                                 metric="euclidean", exclude_id="qex", split_queries=False)
+                                 metric="euclidean", exclude_id="qex", split_queries=False,
+                                 n_data=n_points)
     return resolved.unionByName(fallback.select("query_id", "rank", "id", "score"))
 
