@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from strata.sources.corpus import read_text_tree
+from strata.sources.corpus import list_files, list_files_distributed, read_text_tree
 from strata.sources.csv import read_headed_csv, read_named_points
 from strata.sources.lines import read_key_lines, read_numbered_lines
 from strata.sources.sinks import write_delimited, write_report
@@ -34,6 +34,8 @@ def test_text_tree_reads_every_txt_file_whole(spark, tmp_folder):
     got = {r.path: r.text for r in read_text_tree(spark, tmp_folder).collect()}
     expected = {k: v.decode("utf-8") for k, v in files.items() if k.endswith(".txt")}
     assert got == expected
+    listed = sorted(tuple(r) for r in list_files_distributed(spark, tmp_folder).collect())
+    assert listed == list_files(tmp_folder)
 
 
 def test_numbered_lines_across_splits_and_files(spark, tmp_folder):
