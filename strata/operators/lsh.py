@@ -28,12 +28,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.vectors import cosine, list_matrix
+from strata.functions.vectors import cosine, list_matrix, pair_cosine, row_norms
 from strata.operators.common import ranked
 from strata.session import ship_to_executors
 
 # Query sides up to this many (query, table) rows are broadcast when probing.
 BROADCAST_PROBE_ROWS = 2_000_000
+# Query sides up to this many rows are scored in one pass over the vectors;
+# each data batch then holds a (queries x batch rows) boolean match matrix.
+BROADCAST_QUERY_ROWS = 2_000
 
 
 def _ship() -> None:
@@ -125,15 +128,72 @@ def lsh_candidates(queries: DataFrame, table: DataFrame, index: HyperplaneIndex,
     return table.join(side, ["table_id", "bucket"]).select("query_id", "vec_id").distinct()
 
 
-def lsh_neighbors(queries: DataFrame, vectors: DataFrame, table: DataFrame,
+def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: HyperplaneIndex,
+                           k: int | None = 3, exclude_id: str | None = None) -> DataFrame:
+    """``lsh_neighbors`` in one pass over the vectors, for a query side that fits in memory.
+
+    The queries' vectors and bucket keys are broadcast; each Arrow batch of
+    vectors computes its own keys, keeps the rows sharing a bucket with a
+    query in any table, and scores those pairs by exact cosine. Only
+    candidate pairs leave the task; one shuffle by query ranks them. No
+    index table is built and no vector is shuffled.
+    """
+    spark = vectors.sparkSession
+    _ship()
+    cols = [F.col("query_id").alias("qid"), F.col("vector").alias("qvec")]
+    cols.append((F.col(exclude_id) if exclude_id else F.lit(None).cast("long")).alias("qex"))
+    tbl = queries.select(*cols).toArrow()
+    marker = np.iinfo(np.int64).min
+    q_ids = np.asarray(tbl.column("qid").to_numpy(zero_copy_only=False), np.int64)
+    q_mat = list_matrix(tbl.column("qvec"), index.dim)
+    q_ex = np.asarray(tbl.column("qex").fill_null(marker).to_numpy(zero_copy_only=False), np.int64)
+    q_keys = index.bucket_keys(q_mat) if len(q_ids) else np.zeros((0, index.tables), np.int64)
+    bc = spark.sparkContext.broadcast((q_ids, q_mat, q_ex, q_keys))
+
+    def score(batches):
+        qi, qm, qx, qk = bc.value
+        qn = row_norms(qm)
+        for b in batches:
+            if b.num_rows == 0 or len(qi) == 0:
+                continue
+            d_ids = np.asarray(b.column(0).to_numpy(zero_copy_only=False), np.int64)
+            d_mat = list_matrix(b.column(1), index.dim)
+            d_keys = index.bucket_keys(d_mat)
+            shared = np.zeros((len(qi), len(d_ids)), dtype=bool)
+            for t in range(index.tables):
+                shared |= qk[:, t][:, None] == d_keys[:, t][None, :]
+            shared &= qx[:, None] != d_ids[None, :]
+            rows, cols_ = np.nonzero(shared)
+            sims = pair_cosine(qm[rows], d_mat[cols_], qn[rows], row_norms(d_mat)[cols_])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(qi[rows], pa.int64()), pa.array(d_ids[cols_], pa.int64()),
+                 pa.array(sims, pa.float64())],
+                schema=pa.schema([("query_id", pa.int64(), False), ("vec_id", pa.int64(), False),
+                                  ("similarity", pa.float64(), False)]))
+
+    schema = "query_id long, vec_id long, similarity double"
+    scored = vectors.select("vec_id", "vector").mapInArrow(score, schema)
+    order = [F.col("similarity").desc(), F.col("vec_id").asc()]
+    out = ranked(scored, ["query_id"], order, k if k is not None else 1 << 62)
+    return out.select("query_id", F.col("rank").cast("int"), "vec_id", "similarity")
+
+
+def lsh_neighbors(queries: DataFrame, vectors: DataFrame, table: DataFrame | None,
                   index: HyperplaneIndex, k: int | None = 3,
                   exclude_id: str | None = None) -> DataFrame:
     """``(query_id, rank, vec_id, similarity)``: candidates ranked by exact cosine.
 
     ``queries`` has ``(query_id, vector)`` and optionally ``exclude_id`` (a
     vec_id the query must not return, such as its own line). ``k=None``
-    keeps every candidate. With no candidate a query has no row.
+    keeps every candidate. With no candidate a query has no row. A query
+    side of at most ``BROADCAST_QUERY_ROWS`` rows is answered in one pass
+    (``lsh_neighbors_streamed``); larger ones probe the index ``table`` (built
+    here when None) with a join.
     """
+    if queries.count() <= BROADCAST_QUERY_ROWS:
+        return lsh_neighbors_streamed(queries, vectors, index, k, exclude_id)
+    if table is None:
+        table = lsh_index(vectors, index)
     cand = lsh_candidates(queries, table, index)
     qcols = [F.col("query_id"), F.col("vector").alias("qvec")]
     if exclude_id:
@@ -144,7 +204,7 @@ def lsh_neighbors(queries: DataFrame, vectors: DataFrame, table: DataFrame,
     scored = (cand.join(vectors.select("vec_id", F.col("vector").alias("dvec")), "vec_id")
               .join(q, "query_id"))
     if exclude_id:
-        scored = scored.where(F.col("vec_id") != F.col("_own"))
+        scored = scored.where(F.col("_own").isNull() | (F.col("vec_id") != F.col("_own")))
     scored = scored.select("query_id", "vec_id", cosine("qvec", "dvec").alias("similarity"))
     order = [F.col("similarity").desc(), F.col("vec_id").asc()]
     if k is None:

@@ -59,8 +59,7 @@ def lsh_neighbor_report(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     valid = _valid(spark, tables_dir)
     index = default_index()
     queries = _queries(spark, tables_dir, valid)
-    nn = ops.lsh_neighbors(queries, valid, ops.lsh_index(valid, index), index, k=k,
-                           exclude_id="own_id")
+    nn = ops.lsh_neighbors(queries, valid, None, index, k=k, exclude_id="own_id")
     return (nn.join(queries.select("query_id", "query_word"), "query_id")
             .join(valid.select("vec_id", "word"), "vec_id")
             .select("query_id", "query_word", "rank", "vec_id", "word", "similarity"))

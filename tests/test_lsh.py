@@ -74,3 +74,21 @@ def test_recall_counts_exact_neighbours_found(spark, sf001):
         match = [x for x in exact if x.query_id == r.query_id and x.vec_id == r.vec_id]
         if match:
             assert abs(match[0].similarity - r.similarity) < 1e-12
+
+
+def test_one_pass_and_joined_probes_agree(spark):
+    rows, df = _data(spark, n=300)
+    index = lsh.HyperplaneIndex(dim=8, n_planes=16, bits=3, tables=4, seed=9)
+    queries = spark.createDataFrame([(1, rows[3][1], 3), (2, rows[0][1], 0), (3, rows[50][1], None)],
+                                    "query_id long, vector array<double>, own long")
+    streamed = lsh.lsh_neighbors_streamed(queries, df, index, k=None, exclude_id="own").collect()
+    old = lsh.BROADCAST_QUERY_ROWS
+    lsh.BROADCAST_QUERY_ROWS = 0
+    try:
+        joined = lsh.lsh_neighbors(queries, df, None, index, k=None, exclude_id="own").collect()
+    finally:
+        lsh.BROADCAST_QUERY_ROWS = old
+    assert (sorted((r.query_id, r["rank"], r.vec_id) for r in streamed)
+            == sorted((r.query_id, r["rank"], r.vec_id) for r in joined))
+    sims = {(r.query_id, r.vec_id): r.similarity for r in joined}
+    assert all(abs(sims[(r.query_id, r.vec_id)] - r.similarity) < 1e-12 for r in streamed)
