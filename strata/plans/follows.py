@@ -36,38 +36,47 @@ def malformed_follow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per well-formed line: its user id and number of accounts followed."""
     return ops.out_degrees(_parsed(spark, tables_dir))
 
 
 def follow_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One directed edge (line id, position, source, target) per listed target."""
     return ops.follow_edges(_parsed(spark, tables_dir))
 
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follower count of every id seen as a user or a target, zero included."""
     return ops.in_degrees(_parsed(spark, tables_dir))
 
 
 def top_followed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most-followed accounts, ties to the smaller id."""
     return ops.top_followed(_parsed(spark, tables_dir), k=10)
 
 
 def in_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many accounts have each follower count, zero included."""
     return ops.in_degree_distribution(_parsed(spark, tables_dir))
 
 
 def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many well-formed lines list each number of targets."""
     return ops.out_degree_distribution(_parsed(spark, tables_dir))
 
 
 def out_degree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who follows the most accounts, how many, the mean out-degree and how many follow nobody."""
     return ops.out_degree_report(_parsed(spark, tables_dir))
 
 
 def in_degree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most-followed account, its followers, the mean and the number without followers, over every id seen."""
     return ops.in_degree_report(_parsed(spark, tables_dir))
 
 
 def in_degree_report_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follower statistics with the input lines as the population."""
     return ops.in_degree_report_listed(_parsed(spark, tables_dir))
 
 
