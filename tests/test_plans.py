@@ -47,7 +47,8 @@ def test_no_cross_join(spark, sf001, query):
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(climate.decade_differences(spark, sf001))
-    assert "PushedFilters: [IsNotNull(tavg)" in plan and "date" in plan
+    assert "PushedFilters: [IsNotNull(tavg)" in plan
+    assert "GreaterThanOrEqual(date,1910-01-01)" in plan and "LessThanOrEqual(date,2019-12-31)" in plan
     assert "ReadSchema: struct<station:string,date:date,tavg:double>" in plan
     words = _plan(corpus.word_counts(spark, sf001))
     assert "StringEndsWith(path,.txt)" in words
