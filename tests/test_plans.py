@@ -46,7 +46,12 @@ def test_no_cross_join(spark, sf001, query):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    plan = _plan(climate.decade_differences(spark, sf001))
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(climate.decade_differences(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
     assert "PushedFilters: [IsNotNull(tavg)" in plan
     assert "GreaterThanOrEqual(date,1910-01-01)" in plan and "LessThanOrEqual(date,2019-12-31)" in plan
     assert "ReadSchema: struct<station:string,date:date,tavg:double>" in plan
