@@ -40,9 +40,16 @@ def utc_instant(ts_ntz: str):
                             F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
 
 
+# The file source skips files whose modification time is older than this,
+# relative to the newest file; files copied in with old times must still
+# count. The log of files seen keeps entries for as long.
+MAX_FILE_AGE = "3650d"
+
+
 def _source(spark: SparkSession, folder: str, schema: T.StructType,
             max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
