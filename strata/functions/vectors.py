@@ -128,29 +128,37 @@ def top_k_block(q_ids: np.ndarray, q: np.ndarray, d_ids: np.ndarray, d: np.ndarr
     else:
         d_sq = dn * dn
         d_sq_max = float(d_sq.max())
+    low_dim = d.shape[1] <= 4
     step = max(1, chunk_cells // nd)
     outs = []
     for lo in range(0, nq, step):
         hi = min(nq, lo + step)
         qc = q[lo:hi]
         qn = row_norms(qc)
+        # cost: smaller is better (negated cosine, or squared distance).
         if cosine_metric:
             q_unit = np.divide(qc, qn[:, None], out=np.zeros_like(qc), where=qn[:, None] != 0)
-            approx = q_unit @ d_unit.T          # larger is better
+            cost = -(q_unit @ d_unit.T)
             tol = 1e-9
+        elif low_dim:
+            # Few dimensions: squared differences directly, exact and cheaper than a product.
+            cost = np.square(qc[:, 0:1] - d[None, :, 0])
+            for j in range(1, d.shape[1]):
+                diff = qc[:, j:j + 1] - d[None, :, j]
+                cost += diff * diff
+            tol = 1e-12 * (float((qn * qn).max()) + d_sq_max) + 1e-12
         else:
-            sq = (qn * qn)[:, None] + d_sq[None, :] - 2.0 * (qc @ d.T)
-            approx = -np.maximum(sq, 0.0)       # larger is better
+            cost = (qn * qn)[:, None] + d_sq[None, :] - 2.0 * (qc @ d.T)
             tol = 1e-9 * (float((qn * qn).max()) + d_sq_max) + 1e-12
         if q_exclude is not None:
             rows_x = np.flatnonzero(excl_col[lo:hi] >= 0)
-            approx[rows_x, excl_col[lo:hi][rows_x]] = -np.inf
+            cost[rows_x, excl_col[lo:hi][rows_x]] = np.inf
         kk = min(k, nd)
         if kk == 1:
-            kth = approx.max(axis=1)
+            kth = cost.min(axis=1)
         else:
-            kth = np.partition(approx, nd - kk, axis=1)[:, nd - kk]
-        cand = (approx >= (kth - tol)[:, None]) & (approx > -np.inf)
+            kth = np.partition(cost, kk - 1, axis=1)[:, kk - 1]
+        cand = (cost <= (kth + tol)[:, None]) & (cost < np.inf)
         rows, cols = np.nonzero(cand)
         if len(rows) == 0:
             continue
