@@ -27,8 +27,17 @@ def as_double_vector(c: Column | str) -> Column:
 
 
 def all_finite(c: Column | str) -> Column:
-    """True when no element is NaN or infinite (0 * x is NaN exactly for those)."""
-    return F.forall(_col(c), lambda x: ~F.isnan(x * F.lit(0.0)) & x.isNotNull())
+    """True when no element is null, NaN or infinite.
+
+    Built-ins only, so the check stays in generated code: Spark orders NaN
+    above every number, so ``array_max`` is NaN when any element is, and
+    infinities show up as the maximum or minimum. An empty array passes.
+    """
+    v = _col(c)
+    top, bottom = F.array_max(v), F.array_min(v)
+    no_nulls = F.size(F.array_compact(v)) == F.size(v)
+    finite = ~F.isnan(top) & (top < F.lit(float("inf"))) & (bottom > F.lit(float("-inf")))
+    return no_nulls & F.coalesce(finite, F.lit(True))
 
 
 def is_valid_vector(c: Column | str, dim: int) -> Column:
