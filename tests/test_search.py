@@ -44,11 +44,16 @@ def _frames(spark, seed=3, n=300, m=25, dim=6):
 
 @pytest.mark.parametrize("metric", ["cosine", "euclidean"])
 @pytest.mark.parametrize("limit", [1 << 30, 4000, 10])
-def test_every_strategy_matches_brute_force(spark, metric, limit):
+@pytest.mark.parametrize("exclude", [False, True])
+def test_every_strategy_matches_brute_force(spark, metric, limit, exclude):
     data, queries, ddf, qdf = _frames(spark)
+    # Each query leaves out one data row (its "own" row), or none.
+    own = {q: (q * 7) % 300 for q, _ in queries} if exclude else {}
+    qdf = qdf.join(spark.createDataFrame(list(own.items()) or [(-1, -1)], "query_id long, own long"),
+                   "query_id", "left")
     got = nearest_neighbors(qdf, ddf, k=3, dim=6, metric=metric, broadcast_limit=limit,
-                            block_rows=64).collect()
-    expected = _brute(queries, data, 3, metric)
+                            block_rows=64, exclude_id="own").collect()
+    expected = _brute(queries, data, 3, metric, exclude=own)
     by_query = {}
     for r in sorted(got, key=lambda r: (r.query_id, r["rank"])):
         by_query.setdefault(r.query_id, []).append((r.id, r.score))
