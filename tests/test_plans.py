@@ -57,3 +57,10 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<station:string,date:date,tavg:double>" in plan
     words = _plan(corpus.word_counts(spark, sf001))
     assert "StringEndsWith(path,.txt)" in words
+
+
+@pytest.mark.parametrize("query", [rentals.busiest_hours_by_system, corpus.top_words_by_folder],
+                         ids=lambda f: f.__name__)
+def test_group_top_k_limits_before_the_shuffle(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
+    assert "WindowGroupLimit" in plan
