@@ -46,3 +46,15 @@ def read_key_lines(spark: SparkSession, path: str, first_pos: int = 0,
     lines = read_numbered_lines(spark, path, line_sep="\n")
     key = strip_whitespace(F.col("value")) if strip else F.col("value")
     return lines.select((F.col("line_no") + F.lit(first_pos)).alias("pos"), key.alias("key"))
+
+
+def read_histogram_lines(spark: SparkSession, path: str, sep: str = " ") -> DataFrame:
+    """Read ``bucket frequency`` text lines into ``(bucket, frequency)`` longs.
+
+    Blank lines are skipped; a line that is not two integers fails the read
+    (ANSI casts), so a damaged histogram is not silently summarised.
+    """
+    fields = F.split(F.trim(F.col("value")), sep)
+    return (spark.read.text(path).where(F.trim(F.col("value")) != "")
+            .select(fields.getItem(0).cast("long").alias("bucket"),
+                    fields.getItem(1).cast("long").alias("frequency")))

@@ -7,7 +7,7 @@ import os
 
 from strata.sources.corpus import list_files, list_files_distributed, read_text_tree
 from strata.sources.csv import read_headed_csv, read_named_points
-from strata.sources.lines import read_key_lines, read_numbered_lines
+from strata.sources.lines import read_histogram_lines, read_key_lines, read_numbered_lines
 from strata.sources.sinks import write_delimited, write_report
 from strata.sources.vector_lines import parse_query_vector_lines, parse_vector_lines
 
@@ -111,3 +111,15 @@ def test_key_lines_keep_carriage_returns_and_blank_keys(spark, tmp_folder):
     assert raw == [(10, "guest"), (11, " a\rb "), (12, ""), (13, "\tpad\t"), (14, "last")]
     stripped = sorted(tuple(r) for r in read_key_lines(spark, tmp_folder, strip=True).collect())
     assert stripped == [(0, "guest"), (1, "a\rb"), (2, ""), (3, "pad"), (4, "last")]
+
+
+def test_histogram_lines_give_recorded_statistics(spark, tmp_folder):
+    from strata.operators.hashing import bucket_stats
+    # A made-up 4-bucket histogram with a blank line at the end.
+    _write(os.path.join(tmp_folder, "h.txt"), b"0 2\n1 0\n2 3\n3 1\n\n")
+    got = bucket_stats(read_histogram_lines(spark, tmp_folder)).first()
+    buckets = [0, 0, 2, 2, 2, 3]
+    mean = sum(buckets) / 6
+    assert (got.n_keys, got.collisions, got.key_pairs) == (6, 1 + 3, 15)
+    assert got.mean == mean
+    assert abs(got.stddev - (sum((b - mean) ** 2 for b in buckets) / 5) ** 0.5) < 1e-12
