@@ -81,7 +81,7 @@ def cosine_scores(query_words: DataFrame, vectors: DataFrame, dim: int = WORD_DI
     queries = lookup_vectors(query_words, valid)
     n = valid.count()
     scored = nearest_neighbors(queries, valid, k=max(n, 1), dim=dim, metric="cosine",
-                               data_id="vec_id")
+                               data_id="vec_id", n_data=n)
     return scored.select("query_id", F.col("id").alias("vec_id"), F.col("score").alias("similarity"))
 
 
