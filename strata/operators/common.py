@@ -46,7 +46,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def positive_fraction(df: DataFrame, value: str) -> Column:
+def positive_fraction(value: str) -> Column:
     """Aggregate: the share of non-null values above zero (null when there is none)."""
     v = F.col(value)
     return F.avg(F.when(v.isNotNull(), (v > 0).cast("double")))

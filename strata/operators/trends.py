@@ -82,7 +82,7 @@ def top_slopes(slopes: DataFrame, k: int = 5) -> DataFrame:
 
 def positive_slope_fraction(slopes: DataFrame) -> DataFrame:
     """``(fraction)``: the share of slopes above zero."""
-    return slopes.agg(positive_fraction(slopes, "beta").alias("fraction"))
+    return slopes.agg(positive_fraction("beta").alias("fraction"))
 
 
 def slope_summary(slopes: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def top_differences(diffs: DataFrame, k: int = 5) -> DataFrame:
 
 def positive_difference_fraction(diffs: DataFrame) -> DataFrame:
     """``(fraction)``: the share of decade differences above zero."""
-    return diffs.agg(positive_fraction(diffs, "diff").alias("fraction"))
+    return diffs.agg(positive_fraction("diff").alias("fraction"))
 
 
 def difference_summary(diffs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _report(per_station: DataFrame, value: str, top_section: str, k: int) -> Dat
     top = top_k(per_station, [F.col(value).desc(), F.col("station").asc()], k).select(
         F.lit(top_section).alias("section"), F.col("rank").cast("int"), "station", "name",
         F.col(value).alias("value"))
-    frac = per_station.agg(positive_fraction(per_station, value).alias("value")).select(
+    frac = per_station.agg(positive_fraction(value).alias("value")).select(
         F.lit("positive_fraction").alias("section"), F.lit(None).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("station"), F.lit(None).cast("string").alias("name"), "value")
     five = five_number_summary(per_station, value).select(
