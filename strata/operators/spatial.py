@@ -5,18 +5,19 @@ For large inputs the quadratic broadcast search in
 
 1. points fall into square cells whose size makes an average cell hold
    about ``per_cell`` points (from one pass of bounds and counts);
-2. each query is sent to the 3 x 3 cells around its own cell;
+2. each query is sent to the 2 x 2 block of cells nearest to it: its own
+   cell and the neighbours on the sides of the cell half it lies in;
 3. every cell's points and every cell's queries are cut into blocks of at
    most about ``block_rows`` rows (a crowded cell is split by hashing ids, so
    no group grows with the data), and each query block meets each point
    block of the same cell once; the NumPy kernel keeps a partial top k;
 4. one shuffle by query merges the partial lists.
 
-A point outside the 3 x 3 cells is at least one cell size away from the
-query, so a query whose k-th distance is below the cell size is exact. The
-rest (isolated queries, or fewer than k points nearby) are answered by the
-exact broadcast search over all points; they are few when cells are sized
-from the data.
+A point outside that block is at least half a cell size away from the
+query, so a query whose k-th distance is below half the cell size is exact.
+The rest (isolated queries, or fewer than k points nearby) are answered by
+the exact broadcast search over all points; they are few when cells are
+sized from the data.
 """
 
 from __future__ import annotations
@@ -34,9 +35,6 @@ from strata.session import materialize, ship_to_executors
 # Below this many query-point pairs the broadcast search is cheaper.
 BRUTE_FORCE_PAIRS = 1 << 29
 
-_NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-
-
 def _cell(col: str, size: float):
     return F.floor(F.col(col) / F.lit(size)).cast("long")
 
@@ -87,18 +85,24 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
     data_blocks = _blocks(pts, ["cx", "cy"], "id", block_rows, ["id", "x", "y"], "drows")
     occupied = pts.select("cx", "cy").distinct()
 
-    offsets = F.array(*[F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"))
-                        for dx, dy in _NEIGHBOURS])
+    # The side of the cell half each query lies in, per axis.
+    half = F.lit(size / 2.0)
+    step_x = F.when(F.col("qx") - _cell("qx", size) * F.lit(size) >= half, 1).otherwise(-1).cast("long")
+    step_y = F.when(F.col("qy") - _cell("qy", size) * F.lit(size) >= half, 1).otherwise(-1).cast("long")
+    offsets = F.array(*[F.struct((sx * step_x).alias("dx"), (sy * step_y).alias("dy"))
+                        for sx, sy in [(F.lit(0), F.lit(0)), (F.lit(1), F.lit(0)),
+                                       (F.lit(0), F.lit(1)), (F.lit(1), F.lit(1))]])
     spread = (q.withColumn("o", F.explode(offsets))
               .select("qid", "qx", "qy", "qex",
+                      ((F.col("o.dx") == 0) & (F.col("o.dy") == 0)).alias("qown"),
                       (_cell("qx", size) + F.col("o.dx")).alias("cx"),
                       (_cell("qy", size) + F.col("o.dy")).alias("cy")))
     # Only cells holding points matter; every query keeps its own cell so that
     # a query with no point nearby still reaches the merge and the fallback.
-    own = (_cell("qx", size) == F.col("cx")) & (_cell("qy", size) == F.col("cy"))
     spread = spread.join(occupied.withColumn("_has", F.lit(True)), ["cx", "cy"], "left").where(
-        F.col("_has").isNotNull() | own)
-    query_blocks = _blocks(spread, ["cx", "cy"], "qid", block_rows, ["qid", "qx", "qy", "qex"], "qrows")
+        F.col("_has").isNotNull() | F.col("qown"))
+    query_blocks = _blocks(spread, ["cx", "cy"], "qid", block_rows,
+                           ["qid", "qx", "qy", "qex", "qown"], "qrows")
     pairs = query_blocks.join(data_blocks, ["cx", "cy"], "left")
 
     marker = np.iinfo(np.int64).min
@@ -112,10 +116,14 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
                 q_xy = np.column_stack([qs.field("qx").to_numpy(zero_copy_only=False),
                                         qs.field("qy").to_numpy(zero_copy_only=False)]).astype(np.float64)
                 q_ex = np.asarray(qs.field("qex").fill_null(marker).to_numpy(zero_copy_only=False), np.int64)
+                q_own = np.asarray(qs.field("qown").to_numpy(zero_copy_only=False), bool)
                 ds = drows[i].values if drows[i].is_valid else None
-                # Every query gets a marker row so that it reaches the merge.
-                yield _result_batch(q_ids, np.full(len(q_ids), marker), np.full(len(q_ids), np.inf),
-                                    np.zeros(len(q_ids), np.int32))
+                # Every query gets one marker row (from its own cell) so that
+                # it reaches the merge even with no point nearby.
+                n_own = int(q_own.sum())
+                if n_own:
+                    yield _result_batch(q_ids[q_own], np.full(n_own, marker), np.full(n_own, np.inf),
+                                        np.zeros(n_own, np.int32))
                 if ds is None or len(ds) == 0:
                     continue
                 d_ids = np.asarray(ds.field("id").to_numpy(zero_copy_only=False), np.int64)
@@ -134,11 +142,13 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
     # per-query lists (at most k rows per query), so they are computed once.
     tops = materialize(kept.withColumn("_kth", F.max("score").over(w))
                        .withColumn("_n", F.count(F.lit(1)).over(w)))
-    exact = (F.col("_n") == k) & (F.col("_kth") < F.lit(size * (1 - 1e-9)))
+    exact = (F.col("_n") == k) & (F.col("_kth") < F.lit(size / 2.0 * (1 - 1e-9)))
     resolved = tops.where(exact).select("query_id", F.col("_r").cast("int").alias("rank"), "id", "score")
     answered = tops.where(exact).select("query_id").distinct()
     pending = q.join(answered, q["qid"] == answered["query_id"], "left_anti").select(
         F.col("qid").alias("query_id"), F.array("qx", "qy").alias("vector"), F.col("qex"))
+    if pending.isEmpty():
+        return resolved
     fallback = nearest_neighbors(pending, points.select("id", "vector"), k=k, dim=2,
                                  metric="euclidean", exclude_id="qex", split_queries=False,
                                  n_data=n_points)
