@@ -76,6 +76,8 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
                                                 *([exclude_id] if exclude_id else [])),
                                  points.select("id", "vector"), k=k, dim=2, metric="euclidean",
                                  exclude_id=exclude_id, n_data=n_points, n_query=n_query)
+    # A cell block should hold several times k points, or few queries settle.
+    per_cell = max(per_cell, 4 * k)
     width = max(stats[2] - stats[1], 0.0)
     height = max(stats[4] - stats[3], 0.0)
     area = max(width * height, (max(width, height) or 1.0) ** 2 / max(n_points, 1))
