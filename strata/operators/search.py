@@ -65,8 +65,13 @@ def lookup_vectors(query_words: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def unknown_query_words(query_words: DataFrame, vectors: DataFrame, dim: int = WORD_DIM) -> DataFrame:
-    """``(query_id, word)`` of query words with no valid vector (exact match)."""
-    known = valid_vectors(vectors, dim).select("word")
+    """``(query_id, word)`` of query words with no valid vector (exact match).
+
+    The vectors are first cut down to the words asked for (a semi-join with
+    the small query list), so the anti-join never shuffles the whole table.
+    """
+    asked = query_words.select("word").distinct()
+    known = valid_vectors(vectors, dim).select("word").join(asked, "word", "left_semi").distinct()
     return query_words.join(known, "word", "left_anti").select("query_id", "word")
 
 
