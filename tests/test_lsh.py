@@ -92,3 +92,14 @@ def test_one_pass_and_joined_probes_agree(spark):
             == sorted((r.query_id, r["rank"], r.vec_id) for r in joined))
     sims = {(r.query_id, r.vec_id): r.similarity for r in joined}
     assert all(abs(sims[(r.query_id, r.vec_id)] - r.similarity) < 1e-12 for r in streamed)
+
+
+def test_query_without_candidates_has_no_rows(spark):
+    # Every data vector points one way and the query the opposite way, so the
+    # query's side of every plane differs from theirs and no bucket is shared.
+    rows = [(i, [1.0 + i * 1e-3, 1.0 - i * 1e-3, 0.5]) for i in range(20)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    index = lsh.HyperplaneIndex(dim=3, n_planes=8, bits=4, tables=3, seed=5)
+    queries = spark.createDataFrame([(1, [-1.0, -1.0, -0.5])], "query_id long, vector array<double>")
+    assert lsh.lsh_neighbors_streamed(queries, df, index, k=3).count() == 0
+    assert lsh.lsh_candidates(queries, lsh.lsh_index(df, index), index).count() == 0
