@@ -153,3 +153,20 @@ def test_verify_neighbors_counts_missing_and_wrong_labels(spark):
     got = {r.query_id: r.is_error for r in search.verify_neighbors(found, expected).collect()}
     assert got == {1: False, 2: True, 3: True, 4: True}
     assert search.error_count(search.verify_neighbors(found, expected)).first().errors == 3
+
+
+def test_empty_sides_give_empty_results(spark):
+    from strata.operators import lsh
+    from strata.operators.spatial import nearest_points
+    v = _vectors(spark)
+    nobody = spark.createDataFrame([(1, "no such word")], "query_id long, word string")
+    assert search.word_neighbor_report(nobody, v, k=3, dim=3).count() == 0
+    index = lsh.HyperplaneIndex(dim=3, n_planes=4, bits=2, tables=2, seed=1)
+    none = spark.createDataFrame([], "query_id long, vector array<double>")
+    assert lsh.lsh_neighbors_streamed(none, search.valid_vectors(v, 3), index).count() == 0
+    pts = spark.createDataFrame([], "id long, vector array<double>")
+    q = spark.createDataFrame([(1, [0.0, 0.0])], "query_id long, vector array<double>")
+    assert nearest_points(q, pts).count() == 0
+    data = spark.createDataFrame([(1, [1.0, 0.0])], "id long, vector array<double>")
+    assert nearest_neighbors(none, data, k=3, dim=2).count() == 0
+    assert nearest_neighbors(q, pts, k=3, dim=2).count() == 0
