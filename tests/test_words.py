@@ -87,3 +87,10 @@ def test_long_file_is_counted_whole(spark):
     text = "\n".join(f"w{i % 97} tail" for i in range(50000))
     got = {r.word: r["count"] for r in words.word_counts(_files(spark, [("big.txt", text)])).collect()}
     assert got["tail"] == 50000 and sum(got.values()) == 100000
+
+
+def test_checksum_is_the_non_whitespace_length(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/corpus_files.parquet").select("path", "text").collect()
+    expected = sum(sum(1 for ch in r.text if not ch.isspace()) for r in rows if r.path.endswith(".txt"))
+    files = words.counted_files(spark.read.parquet(f"{sf001}/corpus_files.parquet"))
+    assert words.word_checksum(words.word_counts(files)).first().checksum == expected
