@@ -136,9 +136,9 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
     partials = pairs.select("qrows", "drows").mapInArrow(score_cells, RESULT_SCHEMA)
     real = F.col("id") != F.lit(marker)
     w = Window.partitionBy("query_id")
-    ranked = (partials.withColumn("_r", F.row_number().over(
+    # Markers score +inf, so real candidates take ranks 1, 2, ... before them.
+    ranked = partials.withColumn("_r", F.row_number().over(
         w.orderBy(F.col("score").asc(), F.col("id").asc())))
-        .withColumn("_found", F.count_if(real).over(w)))
     kept = ranked.where(real & (F.col("_r") <= k))
     # Both the answered rows and the list of queries still open read these
     # per-query lists (at most k rows per query), so they are computed once.
