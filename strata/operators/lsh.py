@@ -128,6 +128,11 @@ def lsh_candidates(queries: DataFrame, table: DataFrame, index: HyperplaneIndex,
     return table.join(side, ["table_id", "bucket"]).select("query_id", "vec_id").distinct()
 
 
+def _fits(queries: DataFrame) -> bool:
+    """Whether the query side is small enough to collect (a bounded count)."""
+    return queries.limit(BROADCAST_QUERY_ROWS + 1).count() <= BROADCAST_QUERY_ROWS
+
+
 def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: HyperplaneIndex,
                            k: int | None = 3, exclude_id: str | None = None) -> DataFrame:
     """``lsh_neighbors`` in one pass over the vectors, for a query side that fits in memory.
@@ -139,6 +144,8 @@ def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: Hyperp
     index table is built and no vector is shuffled.
     """
     spark = vectors.sparkSession
+    if not _fits(queries):
+        raise ValueError(f"more than {BROADCAST_QUERY_ROWS} queries; use lsh_neighbors with an index")
     _ship()
     cols = [F.col("query_id").alias("qid"), F.col("vector").alias("qvec")]
     cols.append((F.col(exclude_id) if exclude_id else F.lit(None).cast("long")).alias("qex"))
@@ -190,7 +197,7 @@ def lsh_neighbors(queries: DataFrame, vectors: DataFrame, table: DataFrame | Non
     (``lsh_neighbors_streamed``); larger ones probe the index ``table`` (built
     here when None) with a join.
     """
-    if queries.count() <= BROADCAST_QUERY_ROWS:
+    if _fits(queries):
         return lsh_neighbors_streamed(queries, vectors, index, k, exclude_id)
     if table is None:
         table = lsh_index(vectors, index)
