@@ -91,16 +91,24 @@ def cosine_scores(query_words: DataFrame, vectors: DataFrame, dim: int = WORD_DI
 
 
 def word_neighbor_report(query_words: DataFrame, vectors: DataFrame, k: int = 3,
-                         dim: int = WORD_DIM) -> DataFrame:
+                         dim: int = WORD_DIM, skip: int = 0) -> DataFrame:
     """``(query_id, query_word, rank, vec_id, word, similarity)``.
 
     Each query word's vector (its latest valid line) is scored against every
-    valid row except that line itself.
+    valid row except that line itself. With ``skip`` greater than 0 the own
+    line is not singled out; instead the first ``skip`` ranked rows are dropped
+    (a positional rule: with duplicate vectors it can keep the own line and
+    drop a copy) and ranks start again from 1.
     """
     valid = valid_vectors(vectors, dim)
     queries = lookup_vectors(query_words, valid).withColumnRenamed("vec_id", "own_id")
-    nn = nearest_neighbors(queries, valid, k=k, dim=dim, metric="cosine",
-                           exclude_id="own_id", data_id="vec_id")
+    if skip > 0:
+        nn = nearest_neighbors(queries, valid, k=k + skip, dim=dim, metric="cosine",
+                               data_id="vec_id")
+        nn = nn.where(F.col("rank") > skip).withColumn("rank", F.col("rank") - skip)
+    else:
+        nn = nearest_neighbors(queries, valid, k=k, dim=dim, metric="cosine",
+                               exclude_id="own_id", data_id="vec_id")
     words = valid.select(F.col("vec_id").alias("id"), "word")
     qw = queries.select("query_id", F.col("word").alias("query_word"))
     return (nn.join(qw, "query_id").join(words, "id")

@@ -170,3 +170,23 @@ def test_empty_sides_give_empty_results(spark):
     data = spark.createDataFrame([(1, [1.0, 0.0])], "id long, vector array<double>")
     assert nearest_neighbors(none, data, k=3, dim=2).count() == 0
     assert nearest_neighbors(q, pts, k=3, dim=2).count() == 0
+
+
+def test_positional_skip_matches_own_line_rule_without_copies(spark, sf001):
+    qw = spark.read.parquet(f"{sf001}/query_words.parquet")
+    vec = spark.read.parquet(f"{sf001}/word_vectors.parquet")
+    by_id = search.word_neighbor_report(qw, vec).collect()
+    by_pos = search.word_neighbor_report(qw, vec, skip=1).collect()
+    # Where the own line is the unique best match, dropping rank 1 equals leaving it out.
+    assert (sorted((r.query_id, r["rank"], r.vec_id) for r in by_pos)
+            == sorted((r.query_id, r["rank"], r.vec_id) for r in by_id))
+
+
+def test_positional_skip_differs_when_a_copy_ties(spark):
+    rows = [(1, "copy", [1.0, 0.0, 0.0]), (2, "q", [1.0, 0.0, 0.0]), (3, "near", [1.0, 0.1, 0.0])]
+    v = spark.createDataFrame(rows, "vec_id long, word string, vector array<float>")
+    qw = spark.createDataFrame([(9, "q")], "query_id long, word string")
+    by_id = [r.vec_id for r in search.word_neighbor_report(qw, v, k=2).orderBy("rank").collect()]
+    by_pos = [r.vec_id for r in search.word_neighbor_report(qw, v, k=2, skip=1).orderBy("rank").collect()]
+    assert by_id == [1, 3]
+    assert by_pos == [2, 3]
