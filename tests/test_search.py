@@ -186,7 +186,7 @@ def test_positional_skip_differs_when_a_copy_ties(spark):
     rows = [(1, "copy", [1.0, 0.0, 0.0]), (2, "q", [1.0, 0.0, 0.0]), (3, "near", [1.0, 0.1, 0.0])]
     v = spark.createDataFrame(rows, "vec_id long, word string, vector array<float>")
     qw = spark.createDataFrame([(9, "q")], "query_id long, word string")
-    by_id = [r.vec_id for r in search.word_neighbor_report(qw, v, k=2).orderBy("rank").collect()]
-    by_pos = [r.vec_id for r in search.word_neighbor_report(qw, v, k=2, skip=1).orderBy("rank").collect()]
+    by_id = [r.vec_id for r in search.word_neighbor_report(qw, v, k=2, dim=3).orderBy("rank").collect()]
+    by_pos = [r.vec_id for r in search.word_neighbor_report(qw, v, k=2, dim=3, skip=1).orderBy("rank").collect()]
     assert by_id == [1, 3]
     assert by_pos == [2, 3]
