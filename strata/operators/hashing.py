@@ -44,8 +44,12 @@ def bucket_counts(df: DataFrame, key: str = "key", m: int = 128, seed: int = QUA
     """``(by..., bucket, frequency)`` for the buckets that received keys."""
     check_registers(m)
     h = murmur3(_key(df, key, strip), seed)
-    return (df.select(*by, F.pmod(h, F.lit(m)).alias("bucket"))
-            .where(F.col("bucket").isNotNull())
+    # Null keys are dropped before hashing: a filter on the hash itself would
+    # be pushed below the projection and run the hash a second time. For the
+    # same reason the bucket is declared non-null (the coalesce never fires),
+    # so a join on it infers no null filter over the hash.
+    return (df.where(F.col(key).isNotNull())
+            .select(*by, F.coalesce(F.pmod(h, F.lit(m)), F.lit(-1).cast("long")).alias("bucket"))
             .groupBy(*by, "bucket").agg(F.count(F.lit(1)).alias("frequency")))
 
 
@@ -111,8 +115,11 @@ def hll_registers(df: DataFrame, key: str = "key", m: int = 1024, seed: int = 0,
     no key fell in it.
     """
     check_registers(m)
-    coords = sketch_coordinates(df.select(*by, key), key, m, seed).where(F.col("hash").isNotNull())
-    regs = coords.groupBy(*by, "j").agg(F.max("r").alias("register"))
+    keys = df.select(*by, key).where(F.col(key).isNotNull())
+    # j is declared non-null (null keys are gone, the coalesce never fires) so
+    # that no null filter on it is pushed down to run the hash twice.
+    j = F.coalesce(F.col("j"), F.lit(-1)).alias("j")
+    regs = sketch_coordinates(keys, key, m, seed).groupBy(*by, j).agg(F.max("r").alias("register"))
     if dense:
         if by:
             raise ValueError("dense registers are only built without groups")

@@ -154,11 +154,11 @@ def run_daily_key_sketches(spark: SparkSession, source: str, state: str, m: int
     """
     checkpoint, updates = _paths(state)
     keys = (_source(spark, source, KEY_LOG_SCHEMA, max_files_per_trigger)
+            .where(F.col("key").isNotNull())
             .withColumn("event", utc_instant("seen_at"))
             .withColumn("day", F.to_date("seen_at")))
     coords = sketch_coordinates(keys.withWatermark("event", lateness), "key", m, seed)
-    regs = (coords.where(F.col("hash").isNotNull())
-            .groupBy(F.window("event", "1 day"), "day", "j")
+    regs = (coords.groupBy(F.window("event", "1 day"), "day", "j")
             .agg(F.max("r").alias("register"))
             .select("day", "j", "register"))
     run_until_caught_up(regs.writeStream.outputMode("update").foreachBatch(BatchLog(updates)),

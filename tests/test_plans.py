@@ -64,3 +64,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_group_top_k_limits_before_the_shuffle(spark, sf001, query):
     plan = _plan(query(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("query", [keys.hash_histogram, keys.hll_registers, keys.hll_distinct,
+                                   keys.bucket_quality_by_source, keys.daily_distinct_keys,
+                                   corpus.vocabulary_bucket_quality],
+                         ids=lambda f: f.__name__)
+def test_keys_are_hashed_once(spark, sf001, query):
+    df = query(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    assert _plan(df).count("ArrowEvalPython") == 1
