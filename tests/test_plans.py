@@ -74,3 +74,12 @@ def test_keys_are_hashed_once(spark, sf001, query):
     df = query(spark, sf001)
     df.write.format("noop").mode("overwrite").save()
     assert _plan(df).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("query", [follows.in_degrees, follows.in_degree_report,
+                                   follows.in_degree_report_listed, follows.in_degree_distribution,
+                                   corpus.document_checksums],
+                         ids=lambda f: f.__name__)
+def test_single_scan(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
+    assert plan.count("FileScan parquet") == 1, plan
