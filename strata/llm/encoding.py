@@ -16,7 +16,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 
 # Runs of white space stay with the word after them.
