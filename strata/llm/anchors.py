@@ -84,7 +84,10 @@ def grouped(texts: pa.Array, units_of: Callable[[str | None], np.ndarray]) -> It
 
 
 def distinct_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(key, text, copies, first_id)``: every text once; exact copies are only counted."""
+    """``(key, text, copies, first)``: every text once; ``first`` is the smallest ``doc_id``, nulls last.
+
+    Several steps read these rows. All take every column, so that Spark shuffles the texts only once.
+    """
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id")
     return (docs.select(text_key(text).alias("key"), F.col(text).alias("text"), order.alias("place"))
             .groupBy("key").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"), F.min("place").alias("first")))
@@ -126,11 +129,11 @@ def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray
                     "start": found.start - (np.cumsum(lengths) - lengths)[found.text], "count": found.count,
                     "payload": pa.array(payload(units, found), pa.binary())})
 
-    key, place = "key struct<a:long,b:long>", "first struct<none:boolean,doc_id:long>"
-    placed = texts.select("key", "text").mapInArrow(count_anchors, f"{key}, anchor long, times long")
+    key, place = "key struct<a:long NOT NULL,b:long NOT NULL>", "first struct<none:boolean,doc_id:long>"
+    placed = texts.mapInArrow(count_anchors, f"{key}, anchor long, times long")
     shared = placed.groupBy("anchor").agg(F.sum("times").alias("n")).where(F.col("n") > 1).select("anchor")
     wanted = placed.join(shared, "anchor").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
-    return texts.join(wanted, "key").select("key", "text", "first", "anchors").mapInArrow(
+    return texts.join(wanted, "key").mapInArrow(
         cut_regions, f"anchor long, {key}, {place}, start long, count long, payload binary")
 
 

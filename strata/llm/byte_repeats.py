@@ -86,7 +86,7 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
 
     regions = shared_regions(texts, byte_units, length, seed, region_bytes).repartition("anchor")
     flat = regions.select("anchor", "key.*", "first.*", "start", "count", "payload")
-    found = flat.mapInArrow(compare, "a long, b long, start long, count long")
+    found = flat.mapInArrow(compare, "a long NOT NULL, b long NOT NULL, start long, count long")
     return found.groupBy(F.struct("a", "b").alias("key")).agg(
         F.array_sort(F.collect_list(F.struct("start", "count"))).alias("windows"))
 
@@ -112,8 +112,8 @@ def without_repeated_bytes(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 [batch.column("key"), batch.column("first"), *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds))],
                 ["key", "first", "n_bytes", "kept", "spans"])
 
-    found = texts.join(repeated_bytes(texts, length), "key", "left").select("key", "first", "text", "windows")
-    return found.mapInArrow(cut, "key struct<a:long,b:long>, first struct<none:boolean,doc_id:long>, n_bytes long, "
+    found = texts.join(repeated_bytes(texts, length), "key", "left")
+    return found.mapInArrow(cut, "key struct<a:long NOT NULL,b:long NOT NULL>, first struct<none:boolean,doc_id:long>, n_bytes long, "
                                  "kept binary, spans array<struct<start:long,length:long>>")
 
 

@@ -70,7 +70,7 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS, seed: int =
             "count": np.diff(np.r_[first, len(row)])})
 
     regions = shared_regions(texts, word_units, window, seed, windows).select("anchor", "key", "start", "count", "payload")
-    found = regions.repartition("anchor").mapInArrow(compare, "key struct<a:long,b:long>, start long, count long")
+    found = regions.repartition("anchor").mapInArrow(compare, "key struct<a:long NOT NULL,b:long NOT NULL>, start long, count long")
     return found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "count"))).alias("windows"))
 
 
@@ -101,5 +101,5 @@ def without_repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS) -> D
                 [batch.column("key"), *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds))],
                 ["key", "n_words", "kept", "spans"])
 
-    found = texts.join(repeated_passages(texts, window), "key", "left").select("key", "text", "copies", "windows")
-    return found.mapInArrow(cut, f"key struct<a:long,b:long>, n_words long, kept string, {SPANS}")
+    found = texts.join(repeated_passages(texts, window), "key", "left")
+    return found.mapInArrow(cut, f"key struct<a:long NOT NULL,b:long NOT NULL>, n_words long, kept string, {SPANS}")
