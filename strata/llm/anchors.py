@@ -48,27 +48,38 @@ def smallest_in_span(values: np.ndarray, span: int) -> np.ndarray:
 
 @dataclass
 class Regions:
-    """Stretches of neighbouring windows with one anchor: text, first window, number of windows and anchor."""
+    """Stretches of neighbouring windows with equal anchors: text, first window, number of windows and anchor.
+
+    ``several`` tells whether the anchor stands in more than one place, as in a text that repeats one word.
+    """
 
     text: np.ndarray
     start: np.ndarray
     count: np.ndarray
     anchor: np.ndarray
+    several: np.ndarray
+
+    def where(self, mask: np.ndarray) -> Regions:
+        return Regions(*[values[mask] for values in vars(self).values()])
 
 
 def anchored_regions(units: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> Regions:
     """The regions of several texts whose units follow each other; starts count from the first text."""
     ends = np.cumsum(lengths)
     if len(units) < window:
-        return Regions(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
+        return Regions(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64), np.zeros(0, bool))
     grams = run_hashes(units, gram)
     place = smallest_in_span(grams, window - gram + 1)
     starts = np.arange(len(place))
     text = np.searchsorted(ends, starts, "right")
     inside = starts + window <= ends[text]
     starts, text, place = starts[inside], text[inside], place[inside]
-    new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])]) if len(starts) else starts
-    return Regions(text[new], starts[new], np.diff(np.r_[new, len(starts)]), grams[place[new]])
+    if not len(starts):
+        return anchored_regions(units[:0], lengths, window, gram)
+    anchor = grams[place]
+    new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])
+    last = np.r_[new[1:], len(starts)] - 1
+    return Regions(text[new], starts[new], last - new + 1, anchor[new], place[new] != place[last])
 
 
 def grouped(texts: pa.Array, units_of: Callable[[str | None], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -100,7 +111,7 @@ def for_each_document(docs: DataFrame, results: DataFrame, text: str = "text") -
 
 def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray], window: int, gram: int,
                    payload: Callable[[np.ndarray, Regions], list[bytes]]) -> DataFrame:
-    """``(anchor, key, first, start, count, payload)``: the regions whose anchor occurs twice or more.
+    """``(anchor, key, first, start, count, several, payload)``: the regions whose anchor occurs twice or more.
 
     ``units_of`` cuts a text into hashed units. ``payload`` gives what is needed to compare regions.
     """
@@ -108,7 +119,9 @@ def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray
         for batch in batches:
             for first, units, lengths in grouped(batch.column("text"), units_of):
                 found = anchored_regions(units, lengths, window, gram)
-                pairs, times = np.unique(np.stack([found.text.astype(np.uint64), found.anchor]), axis=1, return_counts=True)
+                twice = found.where(found.several)
+                seen = np.stack([np.r_[found.text, twice.text].astype(np.uint64), np.r_[found.anchor, twice.anchor]])
+                pairs, times = np.unique(seen, axis=1, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"key": batch.column("key").take(pa.array(pairs[0].astype(np.int64) + first)),
                                                   "anchor": pairs[1].astype(np.int64), "times": times})
 
@@ -121,12 +134,12 @@ def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray
                 owner = np.repeat(np.arange(len(lengths)), asked.value_lengths().to_numpy(zero_copy_only=False))
                 here = np.isin(mixed(found.anchor, found.text.astype(np.uint64)),
                                mixed(asked.flatten().to_numpy().astype(np.uint64), owner.astype(np.uint64)))
-                found = Regions(found.text[here], found.start[here], found.count[here], found.anchor[here])
+                found = found.where(here)
                 at = pa.array(found.text + first)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": found.anchor.astype(np.int64), "key": batch.column("key").take(at),
                     "first": batch.column("first").take(at),
-                    "start": found.start - (np.cumsum(lengths) - lengths)[found.text], "count": found.count,
+                    "start": found.start - (np.cumsum(lengths) - lengths)[found.text], "count": found.count, "several": found.several,
                     "payload": pa.array(payload(units, found), pa.binary())})
 
     key, place = "key struct<a:long NOT NULL,b:long NOT NULL>", "first struct<none:boolean,doc_id:long>"
@@ -134,7 +147,7 @@ def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray
     shared = placed.groupBy("anchor").agg(F.sum("times").alias("n")).where(F.col("n") > 1).select("anchor")
     wanted = placed.join(shared, "anchor").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
     return texts.join(wanted, "key").mapInArrow(
-        cut_regions, f"anchor long, {key}, {place}, start long, count long, payload binary")
+        cut_regions, f"anchor long, {key}, {place}, start long, count long, several boolean, payload binary")
 
 
 def spans_of(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

@@ -26,10 +26,10 @@ def byte_units(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8"), np.uint8).astype(np.uint64)
 
 
-def later_windows(strings: list[bytes], rank: np.ndarray, length: int) -> np.ndarray:
-    """Windows of distinct ``strings`` that an earlier string holds too, as string * 2**32 + offset, sorted.
+def later_windows(strings: list[bytes], length: int) -> np.ndarray:
+    """Windows of distinct ``strings`` that also start earlier, as string * 2**32 + offset, sorted.
 
-    ``rank`` orders the strings. A window occurs once at most in a string that has a single anchor.
+    Strings are given in order; of equal windows in one string the first counts as earlier.
     """
     starts = np.cumsum([0] + [len(s) + 1 for s in strings])
     size = max(SHARD_BYTES, starts[-1] // MOST_SHARDS + 1)
@@ -40,7 +40,7 @@ def later_windows(strings: list[bytes], rank: np.ndarray, length: int) -> np.nda
     offset = place - starts[string]
     whole = offset + length < starts[string + 1] - starts[string]
     string, offset, interval = string[whole], offset[whole], interval[whole]
-    order = np.lexsort((rank[string], interval))
+    order = np.lexsort((offset, string, interval))
     string, offset, interval = string[order], offset[order], interval[order]
     later = np.r_[False, interval[1:] == interval[:-1]] if len(interval) else whole[:0]
     return np.sort((string[later].astype(np.int64) << 32) + offset[later])
@@ -50,7 +50,7 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
     """``(key, windows)``: for each of the distinct ``texts``, runs of windows that also start earlier.
 
     Texts are ordered by their smallest ``doc_id`` (nulls last), then by key. Equal regions are compared once:
-    all but the first repeat it. Where an anchor has one kind of region only, nothing is left to sort.
+    all but the first repeat it. Where an anchor stands in one place of one kind of region, nothing is left to sort.
     """
     def region_bytes(units: np.ndarray, found: Regions) -> list[bytes]:
         data = units.astype(np.uint8)
@@ -63,7 +63,7 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
         held = pa.Table.from_batches(parts).combine_chunks().sort_by(
             [(c, "ascending") for c in ("none", "doc_id", "a", "b", "start")])
         payload, start, count = held.column("payload").to_pylist(), held.column("start").to_numpy(), held.column("count").to_numpy()
-        anchor = held.column("anchor").to_pylist()
+        anchor, several = held.column("anchor").to_pylist(), held.column("several").to_pylist()
         kinds: dict[bytes, int] = {}
         kind_count: dict[int, int] = {}
         firsts = []
@@ -74,9 +74,9 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
         first = np.zeros(len(payload), bool)
         first[firsts] = True
         runs = [np.stack([np.flatnonzero(~first), start[~first], count[~first]])]
-        asked = np.array([row for row in firsts if kind_count[anchor[row]] > 1], np.int64)
+        asked = np.array([row for row in firsts if kind_count[anchor[row]] > 1 or several[row]], np.int64)
         if len(asked):
-            found = later_windows([payload[row] for row in asked], np.arange(len(asked)), length)
+            found = later_windows([payload[row] for row in asked], length)
             new = np.flatnonzero(np.r_[True, found[1:] != found[:-1] + 1]) if len(found) else found
             row = asked[found[new] >> 32]
             runs.append(np.stack([row, start[row] + (found[new] & 0xFFFFFFFF), np.diff(np.r_[new, len(found)])]))
@@ -85,7 +85,7 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
                                           "b": held.column("b").combine_chunks().take(pa.array(row)), "start": begin, "count": size})
 
     regions = shared_regions(texts, byte_units, length, seed, region_bytes).repartition("anchor")
-    flat = regions.select("anchor", "key.*", "first.*", "start", "count", "payload")
+    flat = regions.select("anchor", "key.*", "first.*", "start", "count", "several", "payload")
     found = flat.mapInArrow(compare, "a long NOT NULL, b long NOT NULL, start long, count long")
     return found.groupBy(F.struct("a", "b").alias("key")).agg(
         F.array_sort(F.collect_list(F.struct("start", "count"))).alias("windows"))
