@@ -19,7 +19,8 @@ from strata.llm.transforms import MOST_SHARDS, merged_intervals, sorted_shard
 
 LENGTH = 100
 SEED_BYTES = 16
-SHARD_BYTES = 200_000
+SHARD_BYTES = 50_000
+MERGED_BYTES = 1_000_000
 
 
 def byte_units(text: str | None) -> np.ndarray:
@@ -50,7 +51,7 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
     """``(key, windows)``: for each of the distinct ``texts``, runs of windows that also start earlier.
 
     Texts are ordered by their smallest ``doc_id`` (nulls last), then by key. Equal regions are compared once:
-    all but the first repeat it. Where an anchor stands in one place of one kind of region, nothing is left to sort.
+    all but the first repeat it. Anchors are merged in parts that stay small in memory. Where an anchor stands in one place of one kind of region, nothing is left to sort.
     """
     def region_bytes(units: np.ndarray, found: Regions) -> list[bytes]:
         data = units.astype(np.uint8)
@@ -75,10 +76,13 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
         first[firsts] = True
         runs = [np.stack([np.flatnonzero(~first), start[~first], count[~first]])]
         asked = np.array([row for row in firsts if kind_count[anchor[row]] > 1 or several[row]], np.int64)
-        if len(asked):
-            found = later_windows([payload[row] for row in asked], length)
+        parts_needed = sum(len(payload[row]) for row in asked) // MERGED_BYTES + 1
+        part = held.column("anchor").to_numpy()[asked] % parts_needed
+        for number in range(parts_needed if len(asked) else 0):
+            rows = asked[part == number]
+            found = later_windows([payload[row] for row in rows], length) if len(rows) else rows
             new = np.flatnonzero(np.r_[True, found[1:] != found[:-1] + 1]) if len(found) else found
-            row = asked[found[new] >> 32]
+            row = rows[found[new] >> 32]
             runs.append(np.stack([row, start[row] + (found[new] & 0xFFFFFFFF), np.diff(np.r_[new, len(found)])]))
         row, begin, size = np.concatenate(runs, axis=1)
         yield pa.RecordBatch.from_pydict({"a": held.column("a").combine_chunks().take(pa.array(row)),

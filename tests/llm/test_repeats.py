@@ -69,6 +69,7 @@ def plain_bytes(rows: list[tuple[int, bytes]], length: int) -> dict[int, tuple[i
 @pytest.mark.parametrize("length", [100, 40])
 def test_only_first_byte_strings_stay(spark, length, monkeypatch):
     monkeypatch.setattr(byte_repeats, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(byte_repeats, "MERGED_BYTES", 20_000)
     texts = [r[1] for r in odd_rows()] + [changed(prose(60, 500), i * 4) for i in range(8)] + ["x" * 101, "ab" * 200]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
     results = byte_repeats.without_repeated_bytes(anchors.distinct_texts(docs), length).withColumn(
