@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_root
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin a DataFrame over more tasks when its scan yields too few.
@@ -55,24 +57,18 @@ def positive_fraction(value: str) -> Column:
 FIVE_NUMBER_SECTIONS = ("min", "q1", "median", "q3", "max")
 FIVE_NUMBER_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
-# Up to this many values the exact percentile aggregate (which gathers the
-# values' counts in one task) is used; beyond it, a distributed selection.
-PERCENTILE_AGGREGATE_LIMIT = 1_000_000
-
 
 def ranked_values(df: DataFrame, value: str) -> DataFrame:
     """Non-null values with their 0-based rank in ascending order: ``(rank, value)``.
 
-    A global sort (range-partitioned, so spread over tasks) followed by the
-    line-numbering trick: each sorted partition's rows carry increasing
-    ``monotonically_increasing_id`` values, and a running sum over the
-    per-partition counts (one row per partition) gives each partition its
-    first rank.
+    The values are sorted over all tasks and written once: the counts of the sorted parts and the
+    ranks have to come from the same parts. A running sum over one row per part then gives each part
+    its first rank.
     """
-    srt = (df.select(F.col(value).alias("v")).where(F.col("v").isNotNull())
-           .orderBy("v")
+    checkpoint_root(df.sparkSession)
+    srt = (df.select(F.col(value).alias("v")).where(F.col("v").isNotNull()).orderBy("v")
            .withColumn("_part", F.spark_partition_id())
-           .withColumn("_mono", F.monotonically_increasing_id()))
+           .withColumn("_mono", F.monotonically_increasing_id())).checkpoint(eager=True)
     parts = srt.groupBy("_part").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
@@ -81,44 +77,35 @@ def ranked_values(df: DataFrame, value: str) -> DataFrame:
                     F.col("v").alias("value")))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs=FIVE_NUMBER_PROBS,
-                    aggregate_limit: int = PERCENTILE_AGGREGATE_LIMIT) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs=FIVE_NUMBER_PROBS) -> DataFrame:
     """``(_i, value)``: exact quantiles, interpolated linearly at position p(n - 1).
 
-    Counts the values first; small inputs use Spark's exact ``percentile``
-    aggregate, large ones select the two order statistics around each
-    position from ``ranked_values`` (a handful of rows) and interpolate.
+    Picks the two order statistics around each position from ``ranked_values`` and interpolates.
     With no value every quantile is null.
     """
-    n = df.where(F.col(value).isNotNull()).count()
-    if n == 0 or n <= aggregate_limit:
-        q = df.agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs])).alias("_q"))
-        nulls = F.array_repeat(F.lit(None).cast("double"), len(probs))
-        return q.select(F.posexplode(F.coalesce(F.col("_q"), nulls)).alias("_i", "value"))
-    spark = df.sparkSession
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = p * (n - 1)
-        lo = int(pos)
-        hi = min(lo + 1, n - 1)
-        wanted.append((i, lo, hi, pos - lo))
-    targets = spark.createDataFrame(wanted, "_i int, lo long, hi long, frac double")
     ranks = ranked_values(df, value)
-    picked = ranks.join(F.broadcast(targets), (ranks["rank"] == targets["lo"]) | (ranks["rank"] == targets["hi"]))
-    return picked.groupBy("_i").agg(
-        F.max(F.when(F.col("rank") == F.col("lo"), F.col("value"))).alias("_lo"),
-        F.max(F.when(F.col("rank") == F.col("hi"), F.col("value"))).alias("_hi"),
-        F.first("frac").alias("_frac")).select(
-        "_i", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac")).alias("value"))
+    n = ranks.count()
+    around = []
+    for p in probs:
+        position = p * max(n - 1, 0)
+        low = int(position)
+        around.append((low, min(low + 1, max(n - 1, 0)), position - low))
+    wanted = sorted({rank for low, high, _ in around for rank in (low, high)})
+    picked = ranks.where(F.col("rank").isin(wanted)).agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+
+    def between(low: int, high: int, part: float) -> Column:
+        below, above = (F.try_element_at("at", F.lit(rank).cast("long")) for rank in (low, high))
+        return below + (above - below) * F.lit(part)
+
+    return picked.select(F.posexplode(F.array(*[between(*place) for place in around])).alias("_i", "value"))
 
 
-def five_number_summary(df: DataFrame, value: str,
-                        aggregate_limit: int = PERCENTILE_AGGREGATE_LIMIT) -> DataFrame:
+def five_number_summary(df: DataFrame, value: str) -> DataFrame:
     """Exact min, quartiles, median and max of a column as ``(section, value)`` rows.
 
-    Quantiles interpolate linearly between order statistics at p(n-1); see
-    ``exact_quantiles`` for how large inputs stay spread over tasks.
+    Quantiles interpolate linearly between order statistics at p(n-1).
     """
-    q = exact_quantiles(df, value, FIVE_NUMBER_PROBS, aggregate_limit)
+    q = exact_quantiles(df, value)
     names = F.array(*[F.lit(s) for s in FIVE_NUMBER_SECTIONS])
     return q.select(F.element_at(names, F.col("_i") + 1).alias("section"), "value")

@@ -43,7 +43,7 @@ def utc_instant(ts_ntz: str):
 # The file source skips files whose modification time is older than this,
 # relative to the newest file; files copied in with old times must still
 # count. The log of files seen keeps entries for as long.
-MAX_FILE_AGE = "3650d"
+MAX_FILE_AGE = "36500d"
 
 
 def _source(spark: SparkSession, folder: str, schema: T.StructType,

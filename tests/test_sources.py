@@ -66,6 +66,13 @@ def test_vector_lines_keep_odd_words_and_reject_wrong_dimension(spark, tmp_folde
     assert [(r.id, r.label, r.n_values) for r in rejected.collect()] == [(103, "NA", 2)]
 
 
+def test_vector_lines_end_at_newlines_and_hold_numbers(spark, tmp_folder):
+    _write(os.path.join(tmp_folder, "v.txt"), b"a\rb 1 2\nc oops 2\nd 3 4\n")
+    vectors, rejected = parse_vector_lines(spark, tmp_folder)
+    assert sorted((r.id, r.label) for r in vectors.collect()) == [(0, "a\rb"), (2, "d")]
+    assert [tuple(r) for r in rejected.collect()] == [(1, "c", 2)]
+
+
 def test_query_vector_lines_check_dimension(spark, tmp_folder):
     _write(os.path.join(tmp_folder, "q.txt"), b"1 2 3\n4 5\n0.5 0.25 1e3\n")
     vectors, rejected = parse_query_vector_lines(spark, tmp_folder, dim=3, first_id=7)

@@ -88,16 +88,14 @@ def test_daily_sketches_accept_late_rows(spark, tmp_folder):
 
 def test_files_with_old_modification_times_still_count(spark, tmp_folder):
     import os
-    import time
 
     landing, state = f"{tmp_folder}/landing", f"{tmp_folder}/state"
     lines = spark.createDataFrame([(1, "1: 2"), (2, "2: 1")], jobs.FOLLOW_SCHEMA)
     lines.where("line_id = 1").write.mode("append").parquet(landing)
     jobs.run_in_degrees(spark, landing, state)
-    old = time.time() - 30 * 24 * 3600
     before = set(os.listdir(landing))
     lines.where("line_id = 2").write.mode("append").parquet(landing)
     for name in set(os.listdir(landing)) - before:
-        os.utime(os.path.join(landing, name), (old, old))
+        os.utime(os.path.join(landing, name), (0, 0))
     jobs.run_in_degrees(spark, landing, state)
     assert sorted(jobs.in_degrees_result(spark, state).collect()) == [("1", 1), ("2", 1)]

@@ -87,15 +87,19 @@ def test_named_summaries(spark):
     assert {r.section: r.value for r in trends.difference_summary(diffs).collect()} == summary
 
 
-@pytest.mark.parametrize("limit", [0, 10 ** 9])
-def test_exact_quantiles_both_ways(spark, limit):
+@pytest.mark.parametrize("size", [0, 1, 2001, 400_000])
+def test_exact_quantiles_at_any_size(spark, size):
     import numpy as np
 
     from strata.operators.common import five_number_summary
-    rng = np.random.default_rng(2)
-    values = [float(x) for x in rng.normal(size=2001)] + [1.5] * 40 + [None] * 5
-    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(7)
-    got = {r.section: r.value for r in five_number_summary(df, "v", aggregate_limit=limit).collect()}
+    draw = "CASE WHEN id % 97 = 0 THEN 0.5 WHEN id % 89 = 0 THEN NULL ELSE hash(id) / 1e9 END AS v"
+    df = spark.range(0, size, 1, 12).selectExpr(draw)
+    got = {r.section: r.value for r in five_number_summary(df, "v").collect()}
+    values = df.toPandas()["v"].tolist()
+    if not size:
+        assert got == dict.fromkeys(["min", "q1", "median", "q3", "max"])
+        return
+    values = [None if v != v else v for v in values]
     clean = np.array([v for v in values if v is not None])
     expected = dict(zip(["min", "q1", "median", "q3", "max"],
                         np.quantile(clean, [0, 0.25, 0.5, 0.75, 1.0], method="linear")))
