@@ -116,7 +116,8 @@ def derivatives(responses: DataFrame, record: str = "record") -> DataFrame:
     new = unused_name(responses, "derived")
     derived = {"warc_type", "record_id", "refers_to", "target_uri", "date", "source_digest", "block_digest", "record"}
     kept = [c for c in responses.columns if c != record and c.lower() not in derived]
-    return responses.select(*kept, made(record).alias(new)).select(*kept, F.inline(new))
+    return (responses.select(*kept, made(record).alias(new)).select(*kept, F.inline_outer(new))
+            .where(F.col("warc_type").isNotNull()))
 
 
 def write_warc(records: DataFrame, folder: str) -> DataFrame:
