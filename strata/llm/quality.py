@@ -12,12 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.frames import unused_name
-
 REPEAT_WINDOW = 8
 FEWEST_WORDS = 20
 MOST_REPEATED = 0.3
 ROUNDS = 20
+RULES = 7
 
 WHITE = r"[\x09-\x0D\x20]"
 GOOD, NONE, BAD = 1, 0, -1
@@ -113,7 +112,7 @@ def ballot(votes: dict[str, Column]) -> Column:
 def fit_rules(ballots: DataFrame, rules: int, rounds: int = ROUNDS) -> Column:
     """Expectation-maximisation over all rows of ``ballots(ballot)``, as a constant column.
 
-    The rows are first counted by ballot. There are at most 3 to the number of rules, so all
+    Null ballots are left out. The rows are first counted by ballot. There are at most 3 to the number of rules, so all
     rounds fit into one expression, whatever the size of the corpus. The start takes a bad
     vote to be rare for good documents; one added vote in each cell keeps chances above zero. An empty table keeps
     the start values.
@@ -141,7 +140,8 @@ def fit_rules(ballots: DataFrame, rules: int, rounds: int = ROUNDS) -> Column:
 
         return bind(weighed, estimate)
 
-    fitted = counts.agg(F.collect_list(F.struct("ballot", "n")).alias("seen")).select(F.when(
+    listed = F.filter(F.collect_list(F.struct("ballot", "n")), lambda s: s["ballot"].isNotNull())
+    fitted = counts.agg(listed.alias("seen")).select(F.when(
         F.size("seen") == 0, start).otherwise(F.aggregate(
             F.sequence(F.lit(1), F.lit(rounds)), start, lambda model, _: next_model(F.col("seen"), model))).alias("model"))
     model = fitted.first()["model"]
@@ -149,29 +149,33 @@ def fit_rules(ballots: DataFrame, rules: int, rounds: int = ROUNDS) -> Column:
         F.array(*map(F.lit, model[side])).alias(side) for side in ("if_good", "if_bad")])
 
 
-def judged(docs: DataFrame, measured: str, column: str, fewest_words: int = FEWEST_WORDS,
-           most_repeated: float = MOST_REPEATED) -> DataFrame:
-    """Add ``column``, a struct of ``base_failed``, ``probability`` and ``kept``.
+def fails(m: Column, fewest_words: int = FEWEST_WORDS, most_repeated: float = MOST_REPEATED) -> Column:
+    """Texts with too few words or too great a share of repeated words, which no vote can save."""
+    return (m["n_words"] < fewest_words) | (m["n_repeat_words"] * 100 > m["n_words"] * round(100 * most_repeated))
 
-    ``measured`` names the column that ``measures`` made. Texts with fewer than ``fewest_words``
-    words or a greater share of repeated words than ``most_repeated`` are never kept; the model
-    learns from the others.
-    """
-    m = F.col(measured)
-    votes = rule_votes(m)
-    failed = (m["n_words"] < fewest_words) | (m["n_repeat_words"] * 100 > m["n_words"] * round(100 * most_repeated))
-    model = fit_rules(docs.where(~failed).select(ballot(votes).alias("ballot")), len(votes))
-    chance = chance_of_good(ballot(votes), model)
-    return docs.withColumn(column, F.struct(failed.alias("base_failed"), chance.alias("probability"),
-                                            (~failed & (chance >= 0.5)).alias("kept")))
+
+def votes_to_learn(m: Column) -> Column:
+    """A document's ballot; null if it fails anyway, as the model learns from the others."""
+    return F.when(~fails(m), ballot(rule_votes(m)))
+
+
+def verdict(m: Column, model: Column) -> Column:
+    """A struct of ``base_failed``, ``probability`` and ``kept``."""
+    chance = chance_of_good(ballot(rule_votes(m)), model)
+    return F.struct(fails(m).alias("base_failed"), chance.alias("probability"), (~fails(m) & (chance >= 0.5)).alias("kept"))
+
+
+def judged(docs: DataFrame, measured: str, column: str) -> DataFrame:
+    """Add ``column``, the ``verdict`` on the measures in ``measured``, with a model fitted to all rows."""
+    model = fit_rules(docs.select(votes_to_learn(F.col(measured)).alias("ballot")), RULES)
+    return docs.withColumn(column, verdict(F.col(measured), model))
 
 
 def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows that the rules reject; all columns stay as they are.
 
     Null, empty and very short texts go. Repeated rows are judged alike. An empty table stays empty.
+    The measures are bound, so that each pass takes them once for each text.
     """
-    measured = unused_name(docs, "quality_measures")
-    verdict = unused_name(docs, "quality_verdict")
-    return (judged(docs.withColumn(measured, measures(text)), measured, verdict)
-            .where(F.col(verdict)["kept"]).select(*docs.columns))
+    model = fit_rules(docs.select(bind(measures(text), lambda m: votes_to_learn(m)).alias("ballot")), RULES)
+    return docs.where(bind(measures(text), lambda m: verdict(m, model)["kept"]))
