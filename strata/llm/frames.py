@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, scratch_dir
 
 
 def unused_name(df: DataFrame, base: str) -> str:
@@ -27,6 +27,13 @@ def written_once(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written_table(df: DataFrame) -> DataFrame:
+    """As ``written_once``, but as compressed Parquet: for tables that grow with the corpus."""
+    folder = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def text_key(text: str, *more: str) -> Column:
     """A 128-bit key of a text (and further columns) as a struct of two longs; nulls count as values."""
     cols = [F.col(c) for c in (text, *more)]

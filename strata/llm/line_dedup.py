@@ -2,7 +2,8 @@
 
 A line is the set of its words. Two sets whose Jaccard similarity reaches the threshold must share
 one of their first words once all sets are sorted alike, so only those prefixes are joined. Sorting
-by rarity keeps the prefixes selective. Everything runs as built-in SQL functions.
+by rarity keeps the prefixes selective. Sets similar to the leader of their group are settled first.
+Everything runs as built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -12,15 +13,18 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.frames import text_key, unused_name, written_once
-from strata.llm.quality import WHITE, bind
+from strata.llm.frames import text_key, unused_name, written_once, written_table
+from strata.llm.quality import WHITE
 
 SIMILARITY = 0.8
-FREQUENCY_CELLS = 1 << 14
+FREQUENCY_CELLS = 1 << 18
+LEADER_KEYS = 3
 
 
 def words_of(line: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(line, WHITE + "+"), ""))
+    """The distinct words of a line, as hashes."""
+    hashes = F.transform(F.split(line, WHITE + "+"), lambda word: F.xxhash64(word))
+    return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
 
 
 def lines_of(text: Column) -> Column:
@@ -40,16 +44,21 @@ def word_rarity(docs: DataFrame, text: str) -> Column:
     words = docs.select(F.explode(F.split(F.col(text), WHITE + "+")).alias("word"))
     counted = words.groupBy(cell_of(F.xxhash64("word")).alias("cell")).count()
     classes = dict(counted.select("cell", F.log2("count").cast("int")).collect())
-    return F.split(F.lit(",".join(str(classes.get(c, 0)) for c in range(FREQUENCY_CELLS))), ",").cast("array<int>")
+    return F.split(F.lit(",".join(str(classes.get(c, 0)) for c in range(FREQUENCY_CELLS))), ",").cast("array<tinyint>")
 
 
 def by_rarity(words: Column, rarity: Column) -> Column:
     """The words as numbers that sort from rare to common: the frequency class above 56 bits of hash."""
-    def number(word: Column) -> Column:
-        return bind(F.xxhash64(word), lambda h: F.shiftleft(F.get(rarity, cell_of(h)).cast("long"), 56)
-                    .bitwiseOR(F.shiftrightunsigned(h, 8)))
+    return F.sort_array(F.transform(words, lambda h: F.shiftleft(F.get(rarity, cell_of(h)).cast("long"), 56)
+                                    .bitwiseOR(F.shiftrightunsigned(h, 8))))
 
-    return F.array_sort(F.transform(words, number))
+
+def parities(words: Column) -> Column:
+    """64 bits that tell whether an odd number of words falls on each: sets differ in as many words as bits, or more."""
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
 def needed_overlap(a: Column, b: Column, similarity: float) -> Column:
@@ -57,48 +66,79 @@ def needed_overlap(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - 1e-9)
 
 
+def may_be_similar(similarity: float) -> Column:
+    """The length filter, and the most words in which ``a`` and ``b`` may differ, by their parities."""
+    a, b = F.col("a.size"), F.col("b.size")
+    return ((F.least(a, b) >= F.greatest(a, b) * similarity - 1e-9)
+            & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= a + b - 2 * needed_overlap(a, b, similarity)))
+
+
 def distinct_lines(docs: DataFrame, text: str, similarity: float) -> tuple[DataFrame, DataFrame]:
     """All lines with words, and the distinct word sets numbered in the order of their first line."""
     rarity = word_rarity(docs, text)
-    keyed = docs.select(F.col("doc_id"), text_key(text, "doc_id").alias("doc"), F.posexplode(lines_of(F.col(text))).alias("line", "content"))
-    sets = keyed.select("doc_id", "doc", "line", by_rarity(words_of(F.col("content")), rarity).alias("words")).where(F.size("words") > 0)
-    size = F.size("words")
-    prefix = F.slice("words", 1, (size - F.ceil(size * F.lit(similarity) - 1e-9) + 1).cast("int"))
-    lines = written_once(sets.select(
+    keyed = docs.select("doc_id", text_key(text, "doc_id").alias("doc"), F.posexplode(lines_of(F.col(text))).alias("line", "content"))
+
+    def described(words: Column) -> Column:
+        size = F.size(words)
+        prefix = F.slice(words, 1, (size - F.ceil(size * F.lit(similarity) - 1e-9) + 1).cast("int"))
+        return F.struct(F.struct(F.xxhash64(words).alias("a"), F.xxhash64(F.lit(7), words).alias("b")).alias("set"),
+                        size.alias("size"), parities(words).alias("bits"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix"))
+
+    lines = written_table(keyed.select(
         F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "line").alias("place"),
-        F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(7), "words").alias("b")).alias("set"),
-        size.alias("size"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix")))
-    firsts = lines.groupBy("set").agg(F.min(F.struct("place", "size", "prefix")).alias("first")).select("set", "first.*")
-    return lines, written_once(firsts.repartitionByRange("place").sortWithinPartitions("place")
-                               .withColumn("id", F.monotonically_increasing_id()))
+        F.explode(F.transform(F.array(by_rarity(words_of(F.col("content")), rarity)), described)).alias("line"))
+        .select("place", "line.*").where(F.col("size") > 0))
+    firsts = lines.groupBy("set").agg(F.min(F.struct("place", "size", "bits", "prefix")).alias("first")).select("set", "first.*")
+    return lines, written_table(firsts.repartitionByRange("place").sortWithinPartitions("place")
+                                .withColumn("id", F.monotonically_increasing_id()))
 
 
-def similar_candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """``(earlier, later)``: pairs that pass the prefix, length and positional filters."""
-    index = sets.select("id", "size", F.posexplode("prefix").alias("at", "word"))
-    other = index.select("word", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "at")])
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
-    return index.join(other, (index["word"] == other["word"]) & (F.col("other_id") < F.col("id"))
-                      & (smaller >= larger * similarity - 1e-9)
-                      & (left >= needed_overlap(F.col("size"), F.col("other_size"), similarity))) \
-        .select(F.col("other_id").alias("earlier"), F.col("id").alias("later")).distinct()
+def leader_candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """``(earlier, later)``: each set with the first one that has the same smallest hash over its prefix.
 
+    In a large group of similar lines this settles nearly all of them against a few leaders, so that
+    the full join need not meet every pair of the group.
+    """
+    keys = F.array(*[F.array_min(F.transform("prefix", lambda w, seed=seed: F.xxhash64(F.lit(seed), w))) for seed in range(LEADER_KEYS)])
+    keyed = sets.select(F.explode(keys).alias("key"), "id", "size", "bits")
+    leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "size", "bits")).alias("leader")).select("key", "leader.*")
+    return (keyed.alias("b").join(leaders.alias("a"), "key").where((F.col("a.id") < F.col("b.id")) & may_be_similar(similarity))
+            .select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct())
 
-def repeated_sets(docs: DataFrame, sets: DataFrame, text: str, similarity: float) -> DataFrame:
-    """``set``: those similar to an earlier one, verified on the words themselves."""
-    pairs = written_once(similar_candidates(sets, similarity))
-    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(sets, "id")
+
+def similar_candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """``(earlier, later)``: pairs that pass the prefix, length and positional filters, for each later set not ``settled``."""
+    index = sets.select("id", "size", "bits", "settled", F.posexplode("prefix").alias("at", "word"))
+    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    return (index.alias("a").join(index.alias("b"), F.col("a.word") == F.col("b.word"))
+            .where((F.col("a.id") < F.col("b.id")) & ~F.col("b.settled") & may_be_similar(similarity)
+                   & (left >= needed_overlap(F.col("a.size"), F.col("b.size"), similarity)))
+            .select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct())
+
+
+def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text: str, similarity: float) -> DataFrame:
+    """``id``: the later sets of those ``pairs`` whose words, read from the texts, are similar enough."""
+    pairs = written_table(pairs)
+    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(sets.select("id", "place"), "id")
     by_doc = asked.groupBy("place.doc").agg(F.collect_list(F.struct("id", "place.line")).alias("asked"))
     texts = docs.select(text_key(text, "doc_id").alias("doc"), F.col(text).alias("content"))
-    found = texts.join(by_doc, "doc").select(F.explode(bind(lines_of(F.col("content")), lambda ls: F.transform(
-        "asked", lambda s: F.struct(s["id"].alias("id"), words_of(F.get(ls, s["line"])).alias("words"))))).alias("s"))
-    words = written_once(found.select("s.*").dropDuplicates(["id"]))
+    found = texts.join(by_doc, "doc").select(F.explode(F.transform(F.array(lines_of(F.col("content"))), lambda ls: F.transform(
+        "asked", lambda s: F.struct(s["id"].alias("id"), words_of(F.get(ls, s["line"])).alias("words")))))
+        .alias("s")).select(F.explode("s").alias("s"))
+    words = written_table(found.select("s.*").dropDuplicates(["id"]))
     both = (pairs.join(words.select(F.col("id").alias("earlier"), F.col("words").alias("before")), "earlier")
             .join(words.select(F.col("id").alias("later"), "words"), "later"))
     shared = F.size(F.array_intersect("before", "words"))
     alike = shared >= (F.size("before") + F.size("words") - shared) * similarity - 1e-9
-    return both.where(alike).select(F.col("later").alias("id")).distinct().join(sets.select("id", "set"), "id").select("set")
+    return written_table(both.where(alike).select(F.col("later").alias("id")).distinct())
+
+
+def repeated_sets(docs: DataFrame, sets: DataFrame, text: str, similarity: float) -> DataFrame:
+    """``set``: those similar to an earlier one."""
+    led = verified(docs, sets, leader_candidates(sets, similarity), text, similarity)
+    open_sets = sets.join(led.withColumn("settled", F.lit(True)), "id", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    rest = verified(docs, sets, similar_candidates(open_sets, similarity), text, similarity)
+    return led.union(rest).join(sets.select("id", "set"), "id").select("set")
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
