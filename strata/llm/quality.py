@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.frames import unused_name, written_table
+
 REPEAT_WINDOW = 8
 FEWEST_WORDS = 20
 MOST_REPEATED = 0.3
@@ -175,7 +177,9 @@ def good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows that the rules reject; all columns stay as they are.
 
     Null, empty and very short texts go. Repeated rows are judged alike. An empty table stays empty.
-    The measures are bound, so that each pass takes them once for each text.
+    The rows are written once with their measures, so that each text is measured once.
     """
-    model = fit_rules(docs.select(bind(measures(text), lambda m: votes_to_learn(m)).alias("ballot")), RULES)
-    return docs.where(bind(measures(text), lambda m: verdict(m, model)["kept"]))
+    measured = unused_name(docs, "measured")
+    written = written_table(docs.withColumn(measured, measures(text)))
+    judgement = unused_name(written, "judgement")
+    return judged(written, measured, judgement).where(F.col(judgement)["kept"]).drop(measured, judgement)
