@@ -21,8 +21,9 @@ def parse_follow_lines(spark: SparkSession, tables_dir: str,
                        quarantine_dir: str | None = None) -> DataFrame:
     """Parsed lines ``(line_id, user_id, follows)``; malformed lines go to a quarantine folder.
 
-    The quarantine is written (Parquet, with line ids) below ``quarantine_dir``
-    or, by default, a fresh folder under the session's checkpoint root.
+    The quarantine is written (Parquet, with line ids) to ``quarantine_dir``
+    or, by default, a fresh folder under the session's checkpoint root. The
+    three degree reports do the same.
     """
     parsed, malformed = parse_lines(read_table(spark, tables_dir, "follow_lines"))
     write_quarantine(malformed, quarantine_dir or scratch_dir(spark, "follow-quarantine"))
@@ -65,19 +66,22 @@ def out_degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.out_degree_distribution(_parsed(spark, tables_dir))
 
 
-def out_degree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def out_degree_report(spark: SparkSession, tables_dir: str,
+                      quarantine_dir: str | None = None) -> DataFrame:
     """Who follows the most accounts, how many, the mean out-degree and how many follow nobody."""
-    return ops.out_degree_report(_parsed(spark, tables_dir))
+    return ops.out_degree_report(parse_follow_lines(spark, tables_dir, quarantine_dir))
 
 
-def in_degree_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def in_degree_report(spark: SparkSession, tables_dir: str,
+                     quarantine_dir: str | None = None) -> DataFrame:
     """The most-followed account, its followers, the mean and the number without followers, over every id seen."""
-    return ops.in_degree_report(_parsed(spark, tables_dir))
+    return ops.in_degree_report(parse_follow_lines(spark, tables_dir, quarantine_dir))
 
 
-def in_degree_report_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def in_degree_report_listed(spark: SparkSession, tables_dir: str,
+                            quarantine_dir: str | None = None) -> DataFrame:
     """Follower statistics with the input lines as the population."""
-    return ops.in_degree_report_listed(_parsed(spark, tables_dir))
+    return ops.in_degree_report_listed(parse_follow_lines(spark, tables_dir, quarantine_dir))
 
 
 _PARSED_SQL = f"""
