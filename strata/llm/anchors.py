@@ -2,7 +2,8 @@
 
 Of all short runs inside a window, the one with the smallest hash is the window's anchor. Equal windows
 have equal anchors, wherever they stand, so a window can only repeat where its anchor does. Neighbouring
-windows mostly share an anchor, so there are far fewer anchors than windows.
+windows mostly share an anchor, so there are far fewer anchors than windows. An anchor that stands in very
+many places, as in a line that a whole site repeats, says little: its windows are told apart by hashes of their own.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.frames import text_key
 
 UNITS_AT_ONCE = 1_000_000
+MOST_REGIONS = 10_000
+REGIONS_AT_ONCE = 50_000
 MIXERS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -63,6 +67,17 @@ class Regions:
         return Regions(*[values[mask] for values in vars(self).values()])
 
 
+def single_windows(units: np.ndarray, found: Regions, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window of the regions: its region, its start and 128 bits of hash, in two columns."""
+    size = found.count + window - 1
+    region = np.repeat(np.arange(len(size)), size)
+    offset = np.arange(len(region)) - np.repeat(np.cumsum(size) - size, size)
+    covered = units[found.start[region] + offset]
+    whole = np.flatnonzero(offset < found.count[region])
+    hashes = [run_hashes(u, window)[whole] if len(whole) else u for u in (covered, mixed(covered, covered))]
+    return region[whole], (found.start[region] + offset)[whole], np.stack(hashes, axis=1).astype(np.int64)
+
+
 def anchored_regions(units: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> Regions:
     """The regions of several texts whose units follow each other; starts count from the first text."""
     ends = np.cumsum(lengths)
@@ -111,9 +126,11 @@ def for_each_document(docs: DataFrame, results: DataFrame, text: str = "text") -
 
 def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray], window: int, gram: int,
                    payload: Callable[[np.ndarray, Regions], list[bytes]]) -> DataFrame:
-    """``(anchor, key, first, start, count, several, payload)``: the regions whose anchor occurs twice or more.
+    """``(anchor, other, key, first, start, count, several, payload)``: the regions whose anchor occurs twice or more.
 
-    ``units_of`` cuts a text into hashed units. ``payload`` gives what is needed to compare regions.
+    ``units_of`` cuts a text into hashed units. ``payload`` gives what is needed to compare regions. Where an
+    anchor has more than ``MOST_REGIONS`` regions, each of their windows is a row of its own, without payload:
+    ``anchor`` and ``other`` are then the window's hash. ``other`` is null for regions.
     """
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,19 +152,72 @@ def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray
                 here = np.isin(mixed(found.anchor, found.text.astype(np.uint64)),
                                mixed(asked.flatten().to_numpy().astype(np.uint64), owner.astype(np.uint64)))
                 found = found.where(here)
+                common = np.isin(found.anchor.astype(np.int64), batch.column("common").slice(first, len(lengths)).flatten().to_numpy())
+                begins = np.cumsum(lengths) - lengths
+                if common.any():
+                    spread = found.where(common)
+                    region, start, hashes = single_windows(units, spread, window)
+                    at = pa.array(spread.text[region] + first)
+                    yield pa.RecordBatch.from_pydict({
+                        "anchor": hashes[:, 0], "other": hashes[:, 1], "key": batch.column("key").take(at),
+                        "first": batch.column("first").take(at), "start": start - begins[spread.text[region]],
+                        "count": np.ones(len(at), np.int64), "several": np.zeros(len(at), bool), "payload": pa.nulls(len(at), pa.binary())})
+                    found = found.where(~common)
                 at = pa.array(found.text + first)
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": found.anchor.astype(np.int64), "key": batch.column("key").take(at),
-                    "first": batch.column("first").take(at),
-                    "start": found.start - (np.cumsum(lengths) - lengths)[found.text], "count": found.count, "several": found.several,
-                    "payload": pa.array(payload(units, found), pa.binary())})
+                    "anchor": found.anchor.astype(np.int64), "other": pa.nulls(len(at), pa.int64()), "key": batch.column("key").take(at),
+                    "first": batch.column("first").take(at), "start": found.start - begins[found.text],
+                    "count": found.count, "several": found.several, "payload": pa.array(payload(units, found), pa.binary())})
 
     key, place = "key struct<a:long NOT NULL,b:long NOT NULL>", "first struct<none:boolean,doc_id:long>"
     placed = texts.mapInArrow(count_anchors, f"{key}, anchor long, times long")
-    shared = placed.groupBy("anchor").agg(F.sum("times").alias("n")).where(F.col("n") > 1).select("anchor")
-    wanted = placed.join(shared, "anchor").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    shared = placed.groupBy("anchor").agg(F.sum("times").alias("n")).where(F.col("n") > 1)
+    common = F.when(F.col("n") > MOST_REGIONS, F.col("anchor"))
+    wanted = placed.join(shared, "anchor").groupBy("key").agg(
+        F.collect_list("anchor").alias("anchors"), F.collect_list(common).alias("common"))
     return texts.join(wanted, "key").mapInArrow(
-        cut_regions, f"anchor long, {key}, {place}, start long, count long, several boolean, payload binary")
+        cut_regions, f"anchor long, other long, {key}, {place}, start long, count long, several boolean, payload binary")
+
+
+def repeated_windows(regions: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], firsts: bool) -> DataFrame:
+    """``(key, windows)``: the runs of windows that ``compare`` finds in regions with equal anchors, by text.
+
+    ``compare`` gets all regions of some anchors at a time and gives ``(a, b, start, count)``. Single windows
+    follow each other in order of their hashes and places; all that repeat count, or all but the first if not
+    ``firsts``. So a task never holds more than a few groups, however often an anchor or a window occurs.
+    """
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last, counted = None, False
+        for batch in batches:
+            single = batch.column("other").is_valid()
+            windows = batch.filter(single).select(["anchor", "other", "a", "b", "start", "count"])
+            if windows.num_rows:
+                rows = pa.Table.from_batches([windows] if last is None else [last, windows])
+                hashes = np.stack([rows.column("anchor").to_numpy(), rows.column("other").to_numpy()])
+                same = (hashes[:, 1:] == hashes[:, :-1]).all(axis=0)
+                repeats = np.r_[False, same] | (np.r_[same, False] & firsts)
+                known = bool(repeats[-1])
+                repeats[0] &= not counted
+                last, counted = windows.slice(windows.num_rows - 1), known
+                yield from rows.select(["a", "b", "start", "count"]).filter(pa.array(repeats)).to_batches()
+            held.append(batch.filter(pc.invert(single)))
+            if sum(part.num_rows for part in held) >= REGIONS_AT_ONCE:
+                table = pa.Table.from_batches(held)
+                anchor = table.column("anchor").to_numpy()
+                whole = int(np.searchsorted(anchor, anchor[-1]))
+                if whole:
+                    yield compare(table.slice(0, whole))
+                held = table.slice(whole).to_batches()
+        if sum(part.num_rows for part in held):
+            yield compare(pa.Table.from_batches(held))
+
+    flat = regions.select("anchor", "other", "key.*", "first.*", "start", "count", "several", "payload")
+    order = ["anchor", "other"] if firsts else ["anchor", "other", "none", "doc_id", "a", "b", "start"]
+    found = flat.repartition("anchor").sortWithinPartitions(*order).mapInArrow(
+        compared, "a long NOT NULL, b long NOT NULL, start long, count long")
+    return found.groupBy(F.struct("a", "b").alias("key")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "count"))).alias("windows"))
 
 
 def spans_of(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:

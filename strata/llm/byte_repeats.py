@@ -2,6 +2,7 @@
 
 Winnowed anchors name the regions of text that may repeat. Regions with the same anchor meet in one task,
 which sorts them in shards and merges the shards' Burrows-Wheeler transforms to find the repeated intervals.
+Windows around very common anchors are spread over the tasks by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.anchors import Regions, shared_regions, spans_of
+from strata.llm.anchors import Regions, repeated_windows, shared_regions, spans_of
 from strata.llm.frames import text_key
 from strata.llm.transforms import MOST_SHARDS, merged_intervals, sorted_shard
 
@@ -51,18 +52,15 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
     """``(key, windows)``: for each of the distinct ``texts``, runs of windows that also start earlier.
 
     Texts are ordered by their smallest ``doc_id`` (nulls last), then by key. Equal regions are compared once:
-    all but the first repeat it. Anchors are merged in parts that stay small in memory. Where an anchor stands in one place of one kind of region, nothing is left to sort.
+    all but the first repeat it. Anchors are merged in parts that stay small in memory, as very common ones are
+    not merged. Where an anchor stands in one place of one kind of region, nothing is left to sort.
     """
     def region_bytes(units: np.ndarray, found: Regions) -> list[bytes]:
         data = units.astype(np.uint8)
         return [data[s:s + n + length - 1].tobytes() for s, n in zip(found.start, found.count)]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        if not sum(part.num_rows for part in parts):
-            return
-        held = pa.Table.from_batches(parts).combine_chunks().sort_by(
-            [(c, "ascending") for c in ("none", "doc_id", "a", "b", "start")])
+    def compare(regions: pa.Table) -> pa.RecordBatch:
+        held = regions.combine_chunks().sort_by([(c, "ascending") for c in ("none", "doc_id", "a", "b", "start")])
         payload, start, count = held.column("payload").to_pylist(), held.column("start").to_numpy(), held.column("count").to_numpy()
         anchor, several = held.column("anchor").to_pylist(), held.column("several").to_pylist()
         kinds: dict[bytes, int] = {}
@@ -85,14 +83,10 @@ def repeated_bytes(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
             row = rows[found[new] >> 32]
             runs.append(np.stack([row, start[row] + (found[new] & 0xFFFFFFFF), np.diff(np.r_[new, len(found)])]))
         row, begin, size = np.concatenate(runs, axis=1)
-        yield pa.RecordBatch.from_pydict({"a": held.column("a").combine_chunks().take(pa.array(row)),
-                                          "b": held.column("b").combine_chunks().take(pa.array(row)), "start": begin, "count": size})
-
-    regions = shared_regions(texts, byte_units, length, seed, region_bytes).repartition("anchor")
-    flat = regions.select("anchor", "key.*", "first.*", "start", "count", "several", "payload")
-    found = flat.mapInArrow(compare, "a long NOT NULL, b long NOT NULL, start long, count long")
-    return found.groupBy(F.struct("a", "b").alias("key")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "count"))).alias("windows"))
+        return pa.RecordBatch.from_pydict({"a": held.column("a").combine_chunks().take(pa.array(row)),
+                                           "b": held.column("b").combine_chunks().take(pa.array(row)), "start": begin, "count": size})
+
+    return repeated_windows(shared_regions(texts, byte_units, length, seed, region_bytes), compare, firsts=False)
 
 
 def without_repeated_bytes(texts: DataFrame, length: int = LENGTH) -> DataFrame:

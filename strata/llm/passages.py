@@ -7,10 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from strata.llm.anchors import Regions, distinct_texts, mixed, run_hashes, shared_regions, spans_of
+from strata.llm.anchors import Regions, distinct_texts, mixed, repeated_windows, run_hashes, shared_regions, spans_of
 
 WINDOW_WORDS = 35
 SEED_WORDS = 8
@@ -41,7 +40,7 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS, seed: int =
     """``(key, spans)``: the maximal repeats, in words, of each of the distinct ``texts``.
 
     Regions around a shared anchor meet in one task, where the windows that they cover are compared by
-    128 bits of hash. A window repeats when its words start anywhere else, in the same text or another.
+    128 bits of hash. Windows around a very common anchor are spread over the tasks by that hash. A window repeats when its words start anywhere else, in the same text or another.
     """
     def windows(units: np.ndarray, found: Regions) -> list[bytes]:
         if not len(found.start):
@@ -49,11 +48,7 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS, seed: int =
         both = np.stack([run_hashes(units, window), run_hashes(mixed(units, units), window)], axis=1)
         return [both[s:s + n].tobytes() for s, n in zip(found.start, found.count)]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(batches)
-        if not sum(part.num_rows for part in parts):
-            return
-        held = pa.Table.from_batches(parts)
+    def compare(held: pa.Table) -> pa.RecordBatch:
         count = held.column("count").to_numpy()
         hashes = np.frombuffer(b"".join(held.column("payload").to_pylist()), np.uint64).reshape(-1, 2)
         order = np.lexsort((hashes[:, 1], hashes[:, 0]))
@@ -65,13 +60,11 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS, seed: int =
         row, start = row[repeats], start[repeats]
         new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)] if len(row) else np.zeros(0, bool)
         first = np.flatnonzero(new)
-        yield pa.RecordBatch.from_pydict({
-            "key": held.column("key").combine_chunks().take(pa.array(row[first])), "start": start[first],
+        return pa.RecordBatch.from_pydict({
+            **{c: held.column(c).combine_chunks().take(pa.array(row[first])) for c in ("a", "b")}, "start": start[first],
             "count": np.diff(np.r_[first, len(row)])})
 
-    regions = shared_regions(texts, word_units, window, seed, windows).select("anchor", "key", "start", "count", "payload")
-    found = regions.repartition("anchor").mapInArrow(compare, "key struct<a:long NOT NULL,b:long NOT NULL>, start long, count long")
-    return found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "count"))).alias("windows"))
+    return repeated_windows(shared_regions(texts, word_units, window, seed, windows), compare, firsts=True)
 
 
 def without_repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -85,3 +85,31 @@ def test_odd_rows_keep_their_number(spark):
     results = byte_repeats.without_repeated_bytes(anchors.distinct_texts(docs))
     assert byte_repeats.for_each_copy(docs, results, {"kept": F.lit(b"")}).count() == docs.count()
     assert byte_repeats.without_repeated_bytes(anchors.distinct_texts(docs.limit(0))).count() == 0
+
+
+@pytest.fixture()
+def common_parts(spark, monkeypatch):
+    """Invented texts that share one line and, every third, a long passage; groups and batches are kept small."""
+    monkeypatch.setattr(anchors, "MOST_REGIONS", 20)
+    monkeypatch.setattr(anchors, "REGIONS_AT_ONCE", 30)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    line = "\nAll rights to the harbour lantern belong to the old bridge keepers.\n"
+    yield [prose(200 + i, 45) + line + (prose(9, 70) if i % 3 == 0 else "") + prose(400 + i, 45) for i in range(90)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_windows_around_common_anchors_are_spread(spark, common_parts):
+    texts = anchors.distinct_texts(spark.createDataFrame(list(enumerate(common_parts)), "doc_id long, text string"))
+    for units, window, gram in ((byte_repeats.byte_units, 100, 16), (passages.word_units, 35, 8)):
+        regions = anchors.shared_regions(texts, units, window, gram, lambda _, found: [b""] * len(found.start))
+        held = regions.where("other IS NULL").groupBy("anchor").count().agg(F.max("count")).first()[0] or 0
+        met = regions.where("other IS NOT NULL").groupBy("anchor").agg(F.count("*").alias("n"), F.countDistinct("key").alias("texts"))
+        assert held <= 20 and met.count() > 100 and met.where("n > texts").count() == 0
+
+
+def test_repeats_around_common_anchors(spark, common_parts):
+    docs = spark.createDataFrame(list(enumerate(common_parts)), "doc_id long, text string").repartition(3)
+    rows = byte_repeats.for_each_copy(docs, byte_repeats.without_repeated_bytes(anchors.distinct_texts(docs)), {"kept": F.lit(b"")}).collect()
+    plain = plain_bytes([(i, t.encode()) for i, t in enumerate(common_parts)], 100)
+    assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == {i: kept for i, (_, kept) in plain.items()}
