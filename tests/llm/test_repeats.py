@@ -110,6 +110,8 @@ def test_windows_around_common_anchors_are_spread(spark, common_parts):
 
 def test_repeats_around_common_anchors(spark, common_parts):
     docs = spark.createDataFrame(list(enumerate(common_parts)), "doc_id long, text string").repartition(3)
+    found = anchors.for_each_document(docs, passages.without_repeated_passages(anchors.distinct_texts(docs))).collect()
+    assert [(sum(s["length"] for s in r["spans"]), r["kept"]) for r in sorted(found, key=lambda r: r["doc_id"])] == plain_passages(common_parts, 35)
     rows = byte_repeats.for_each_copy(docs, byte_repeats.without_repeated_bytes(anchors.distinct_texts(docs)), {"kept": F.lit(b"")}).collect()
     plain = plain_bytes([(i, t.encode()) for i, t in enumerate(common_parts)], 100)
     assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == {i: kept for i, (_, kept) in plain.items()}
