@@ -1,4 +1,4 @@
-"""Repeated passages of words: seed with winnowed anchors, extend to whole windows, join to maximal repeats."""
+"""Repeated passages of words: compare the windows around winnowed anchors by hash, join equal ones to maximal repeats."""
 
 from __future__ import annotations
 
