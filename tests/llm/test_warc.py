@@ -41,3 +41,8 @@ def test_written_records_read_back(spark, tmp_folder):
     back = sorted(bytes(r["record"]) for r in warc.read_warc(spark, tmp_folder, listing).collect())
     assert back == sorted(bytes(r["record"]) for r in made.collect())
     assert warc.write_warc(made.limit(0), tmp_folder + "/none").count() == 0
+
+
+def test_bare_angle_brackets_are_text():
+    page = "<p>a < b</p><p>next paragraph</p><p>more <b>x</b> <3</p><?php no ?><!doctype html>"
+    assert warc.page_text(page) == "a < b\nnext paragraph\nmore x <3"
