@@ -14,6 +14,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -47,11 +48,16 @@ def parse_headers(head: bytes) -> tuple[str, dict[str, str]]:
     return first, {name.strip(): value.strip() for name, colon, value in pairs if colon}
 
 
+def value_of(fields: dict[str, str], name: str) -> str:
+    """A field's value, whatever the letter case of its name; empty if there is none."""
+    return next((value for own, value in fields.items() if own.lower() == name.lower()), "")
+
+
 def split_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """A record's headers and its block, as long as Content-Length says."""
     head, _, rest = record.partition(b"\r\n\r\n")
     headers = parse_headers(head)[1]
-    length = headers.get("Content-Length", "")
+    length = value_of(headers, "Content-Length")
     return headers, rest[:int(length)] if length.isdigit() else rest
 
 
@@ -61,6 +67,50 @@ def build_record(headers: dict[str, str], block: bytes) -> bytes:
     return f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
+def unchunked(body: bytes) -> bytes:
+    """The data of a body sent in chunks; what is not in chunks stays as it is."""
+    data, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(data)
+        data.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(data) + body[at:]
+
+
+def inflated(body: bytes, bits: int) -> bytes:
+    """All members of a compressed body, the last as far as it goes."""
+    stream = zlib.decompressobj(bits)
+    data = [stream.decompress(body)]
+    while stream.unused_data.startswith(b"\x1f\x8b"):
+        rest, stream = stream.unused_data, zlib.decompressobj(bits)
+        data.append(stream.decompress(rest))
+    return b"".join(data)
+
+
+def without_codings(body: bytes, codings: str) -> bytes:
+    """``body`` before the listed codings were applied.
+
+    Crawlers may undo a coding and still keep its header, so a body that does not have the form stays as it is.
+    """
+    for coding in reversed([c.strip().lower() for c in codings.split(",")]):
+        try:
+            if coding == "chunked":
+                body = unchunked(body)
+            elif coding in ("gzip", "x-gzip"):
+                body = inflated(body, 16 + zlib.MAX_WBITS)
+            elif coding == "deflate":  # some servers leave out the zlib header
+                zlib_header = len(body) > 1 and body[0] & 15 == 8 and int.from_bytes(body[:2]) % 31 == 0
+                body = inflated(body, zlib.MAX_WBITS if zlib_header else -zlib.MAX_WBITS)
+            elif coding in ("br", "zstd"):
+                with pa.CompressedInputStream(pa.BufferReader(body), "brotli" if coding == "br" else coding) as stream:
+                    body = stream.read()
+        except (zlib.error, OSError):
+            continue
+    return body
+
+
 def page_text(page: str) -> str:
     """What a reader sees, one line per block element, without markup."""
     text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
@@ -70,16 +120,18 @@ def page_text(page: str) -> str:
 def derived_records(record: bytes | None) -> list[dict]:
     """The metadata and the conversion record of one response; none for anything else."""
     headers, block = split_record(record or b"")
-    if headers.get("WARC-Type") != "response":
+    if value_of(headers, "WARC-Type") != "response":
         return []
     head, _, body = block.partition(b"\r\n\r\n")
     status, fields = parse_headers(head)
-    charset = re.search(r"charset=[\"']?([\w.-]+)", fields.get("Content-Type", ""), re.I)
+    body = without_codings(body, value_of(fields, "Transfer-Encoding"))
+    content = without_codings(body, value_of(fields, "Content-Encoding"))
+    charset = re.search(r"charset=[\"']?([\w.-]+)", value_of(fields, "Content-Type"), re.I)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace")
+        page = content.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        page = body.decode("utf-8", "replace")
-    source, payload = headers.get("WARC-Record-ID", ""), headers.get("WARC-Payload-Digest") or digest(body)
+        page = content.decode("utf-8", "replace")
+    source, payload = value_of(headers, "WARC-Record-ID"), value_of(headers, "WARC-Payload-Digest") or digest(body)
     title = TITLE.search(page)
     about = {"WARC-Header": headers, "HTTP-Status": status, "HTTP-Header": fields, "Payload-Digest": payload,
              "Title": html.unescape(title[1]).strip() if title else None, "Links": list(dict.fromkeys(LINK.findall(page)))}
@@ -89,7 +141,7 @@ def derived_records(record: bytes | None) -> list[dict]:
     for kind, content_type, content in blocks:
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source + payload)}>"
         own = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Refers-To": source,
-               "WARC-Target-URI": headers.get("WARC-Target-URI", ""), "WARC-Date": headers.get("WARC-Date", ""),
+               "WARC-Target-URI": value_of(headers, "WARC-Target-URI"), "WARC-Date": value_of(headers, "WARC-Date"),
                "WARC-Source-Payload-Digest": payload, "Content-Type": content_type}
         made.append({"warc_type": kind, "record_id": record_id, "refers_to": source, "target_uri": own["WARC-Target-URI"],
                      "date": own["WARC-Date"], "source_digest": payload, "block_digest": digest(content),
@@ -151,7 +203,7 @@ def read_warc(spark: SparkSession, folder: str, listing: DataFrame) -> DataFrame
                 while head := stream.readline():
                     while not head.endswith(b"\r\n\r\n"):
                         head += stream.readline()
-                    length = int(parse_headers(head)[1]["Content-Length"])
+                    length = int(value_of(parse_headers(head)[1], "Content-Length"))
                     yield pa.RecordBatch.from_pydict({"file": [name], "record": [head + stream.read(length + 4)]})
 
     return listing.select("file").repartition(max(1, listing.count())).mapInArrow(read, "file string, record binary")

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import zlib
+
+import pyarrow as pa
+import pytest
 
 from strata.llm import warc
 
@@ -46,3 +51,27 @@ def test_written_records_read_back(spark, tmp_folder):
 def test_bare_angle_brackets_are_text():
     page = "<p>a < b</p><p>next paragraph</p><p>more <b>x</b> <3</p><?php no ?><!doctype html>"
     assert warc.page_text(page) == "a < b\nnext paragraph\nmore x <3"
+
+
+def chunks(body: bytes) -> bytes:
+    return b"".join(b"%x;n=1\r\n%s\r\n" % (len(body[i:i + 7]), body[i:i + 7]) for i in range(0, len(body), 7)) + b"0\r\n\r\n"
+
+
+def brotli(body: bytes) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "brotli") as out:
+        out.write(body)
+    return sink.getvalue().to_pybytes()
+
+
+@pytest.mark.parametrize("coding, coded", [
+    ("gzip", gzip.compress), ("deflate", zlib.compress), ("deflate", lambda b: zlib.compress(b, wbits=-15)), ("br", brotli),
+    ("gzip", lambda b: gzip.compress(b[:9]) + gzip.compress(b[9:])), ("gzip", bytes), ("identity", bytes)])
+@pytest.mark.parametrize("sent", [chunks, bytes])
+def test_bodies_are_decoded_as_sent(coding, coded, sent):
+    page = "<p>één pagina</p><p>more</p>".encode("latin-1")
+    http = f"HTTP/1.1 200 OK\r\ncontent-type: text/html; charset=latin-1\r\ncontent-encoding: {coding}\r\nTRANSFER-ENCODING: chunked\r\n\r\n"
+    record = warc.build_record({"warc-type": "response", "warc-record-id": "<a>"}, http.encode() + sent(coded(page)))
+    about, text = warc.derived_records(record)
+    assert warc.split_record(text["record"])[1].decode() == "één pagina\nmore"
+    assert text["refers_to"] == "<a>" and about["source_digest"] == warc.digest(coded(page))
