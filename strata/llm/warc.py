@@ -41,19 +41,28 @@ def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def parse_headers(head: bytes) -> tuple[str, dict[str, str]]:
-    """The first line and the named fields after it; of a repeated field the last counts."""
-    first, *fields = head.decode("utf-8", "replace").split("\r\n")
-    pairs = (field.partition(":") for field in fields)
-    return first, {name.strip(): value.strip() for name, colon, value in pairs if colon}
+def parse_headers(head: bytes) -> tuple[str, dict[str, str | list[str]]]:
+    """The first line and the named fields after it; a field that is repeated, in any letter case, has a list of values."""
+    first, *lines = head.decode("utf-8", "replace").split("\r\n")
+    found: dict[str, tuple[str, list[str]]] = {}
+    for name, colon, value in (line.partition(":") for line in lines):
+        if colon:
+            found.setdefault(name.strip().lower(), (name.strip(), []))[1].append(value.strip())
+    return first, {name: values if len(values) > 1 else values[0] for name, values in found.values()}
 
 
-def value_of(fields: dict[str, str], name: str) -> str:
-    """A field's value, whatever the letter case of its name; empty if there is none."""
-    return next((value for own, value in fields.items() if own.lower() == name.lower()), "")
+def values_of(fields: dict[str, str | list[str]], name: str) -> list[str]:
+    """All values of a field, whatever the letter case of its name."""
+    found = next((value for own, value in fields.items() if own.lower() == name.lower()), [])
+    return [found] if isinstance(found, str) else found
 
 
-def split_record(record: bytes) -> tuple[dict[str, str], bytes]:
+def value_of(fields: dict[str, str | list[str]], name: str) -> str:
+    """A field's value, the last if it is repeated; empty if there is none."""
+    return (values_of(fields, name) or [""])[-1]
+
+
+def split_record(record: bytes) -> tuple[dict[str, str | list[str]], bytes]:
     """A record's headers and its block, as long as Content-Length says."""
     head, _, rest = record.partition(b"\r\n\r\n")
     headers = parse_headers(head)[1]
@@ -124,8 +133,8 @@ def derived_records(record: bytes | None) -> list[dict]:
         return []
     head, _, body = block.partition(b"\r\n\r\n")
     status, fields = parse_headers(head)
-    body = without_codings(body, value_of(fields, "Transfer-Encoding"))
-    content = without_codings(body, value_of(fields, "Content-Encoding"))
+    body = without_codings(body, ",".join(values_of(fields, "Transfer-Encoding")))
+    content = without_codings(body, ",".join(values_of(fields, "Content-Encoding")))
     charset = re.search(r"charset=[\"']?([\w.-]+)", value_of(fields, "Content-Type"), re.I)
     try:
         page = content.decode(charset[1] if charset else "utf-8", "replace")

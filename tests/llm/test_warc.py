@@ -75,3 +75,11 @@ def test_bodies_are_decoded_as_sent(coding, coded, sent):
     about, text = warc.derived_records(record)
     assert warc.split_record(text["record"])[1].decode() == "één pagina\nmore"
     assert text["refers_to"] == "<a>" and about["source_digest"] == warc.digest(coded(page))
+
+
+def test_repeated_fields_are_all_kept():
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nX-Own: 1\r\nset-cookie: b=2\r\nSet-Cookie: c=3\r\n\r\n<p>text"
+    head = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Concurrent-To: <b>\r\nWARC-Concurrent-To: <c>\r\n\r\n"
+    facts = json.loads(warc.split_record(warc.derived_records(head + http)[0]["record"])[1])
+    assert facts["HTTP-Header"] == {"Set-Cookie": ["a=1", "b=2", "c=3"], "X-Own": "1"}
+    assert facts["WARC-Header"]["WARC-Concurrent-To"] == ["<b>", "<c>"]
