@@ -2,7 +2,8 @@
 
 Each batch of documents is one shard. Only words that occur in the benchmark can be part of
 a match, so a shard's suffix array holds the places where enough of them follow each other.
-Every window of the benchmark is found there by binary search.
+Every window of the benchmark is found there by binary search. Windows that follow each other both in
+the text and in one item are one longer match.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 o
                    for b in range(256))
 
 MATCH_SCHEMA = ("struct<n_words:long,n_hit:long,items:array<string>,"
-                "spans:array<struct<start:long,length:long>>>")
+                "spans:array<struct<start:long,length:long>>,longest:struct<start:long,length:long>>")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -41,14 +42,20 @@ class PassageIndex:
                 texts.setdefault(words, set()).add(item)
         self.number = {w: i + 1 for i, w in enumerate(sorted({w for words in texts for w in words}))}
         found: dict[tuple[int, ...], set[int]] = {}
+        stands: dict[tuple[int, ...], list[int]] = {}
+        begin = 0
         self.names = [sorted(names) for names in texts.values()]
         for which, words in enumerate(texts):
             numbers = [self.number[w] for w in words]
             size = min(window, len(numbers))
             for at in range(len(numbers) - size + 1):
                 found.setdefault(tuple(numbers[at:at + size]), set()).add(which)
+                stands.setdefault(tuple(numbers[at:at + size]), []).append(begin + at)
+            begin += len(numbers) + 1  # windows of different items never follow each other
         self.sizes = np.array([len(w) for w in found], np.int64)
         self.owners = [sorted(which) for which in found.values()]
+        self.stands = np.array([at for places in stands.values() for at in places], np.int64)
+        self.stands_from = np.cumsum([0] + [len(places) for places in stands.values()])
         self.window, self.shortest = window, int(self.sizes.min(initial=window))
         low = np.zeros((len(found), window), ">u4")
         high = np.full((len(found), window), 0xFFFFFFFF, ">u4")
@@ -60,8 +67,23 @@ class PassageIndex:
         """Rows of numbers as byte strings that sort alike."""
         return np.ascontiguousarray(rows).view(f"S{4 * self.window}").ravel()
 
+    def _match_starts(self, places: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Where the longest match with one item starts that ends with each found window; ``places`` ascend."""
+        starts = places.copy()
+        held = begun = places[:0]
+        for i, (place, w) in enumerate(zip(places.tolist(), windows.tolist())):
+            now = self.stands[self.stands_from[w]:self.stands_from[w + 1]]
+            start = np.full(len(now), place)
+            if i and places[i - 1] == place - 1:
+                at = np.minimum(np.searchsorted(held, now - 1), len(held) - 1)
+                start = np.where(held[at] == now - 1, begun[at], place)
+            starts[i] = start.min()
+            held, begun = now, start
+        return starts
+
     def search(self, texts: pa.Array, before: pa.Array) -> list[tuple]:
-        """For each text: its words, the words inside matches, the items matched and the matched stretches.
+        """For each text: its words, the words inside matches, the items matched, the matched stretches
+        and the longest match with one item.
 
         ``before`` holds what other blocks found in the same texts; it is included.
         """
@@ -84,7 +106,17 @@ class PassageIndex:
 
         edge = np.zeros(total + self.window + 1, np.int64)
         items: list[set[int]] = [set() for _ in numbered]
-        for w in np.flatnonzero(last > first):
+        hits = np.flatnonzero(last > first)
+        found = np.concatenate([places[:0], *(places[first[w]:last[w]] for w in hits)])
+        which = np.repeat(hits, (last - first)[hits])
+        order = np.lexsort((found, self.sizes[which] == self.window))
+        found, which = found[order], which[order]
+        short = int((self.sizes[which] < self.window).sum())
+        match = np.r_[found[:short], self._match_starts(found[short:], which[short:])]
+        longest: list[tuple[int, int] | None] = [None] * len(numbered)
+        for doc, start, size in zip((np.searchsorted(starts, match, "right") - 1).tolist(), match.tolist(), (found + self.sizes[which] - match).tolist()):
+            longest[doc] = min(longest[doc] or (0, 0), (-size, int(start - starts[doc])))
+        for w in hits:
             at = places[first[w]:last[w]]
             np.add.at(edge, at, 1)
             np.add.at(edge, at + self.sizes[w], -1)
@@ -94,6 +126,8 @@ class PassageIndex:
         for doc, earlier in enumerate(before.to_pylist()):
             if earlier:
                 names[doc].update(earlier["items"])
+                if earlier["longest"]:
+                    longest[doc] = min(longest[doc] or (0, 0), (-earlier["longest"]["length"], earlier["longest"]["start"]))
                 for span in earlier["spans"]:
                     edge[starts[doc] + span["start"]] += 1
                     edge[starts[doc] + span["start"] + span["length"]] -= 1
@@ -105,7 +139,7 @@ class PassageIndex:
         for doc, begin, end in zip(owner, begins, ends):
             spans[doc].append({"start": int(begin - starts[doc]), "length": int(end - begin)})
         return [(int(n), sum(s["length"] for s in spans[i]),
-                 sorted(names[i]), spans[i])
+                 sorted(names[i]), spans[i], longest[i] and {"start": longest[i][1], "length": -longest[i][0]})
                 for i, n in enumerate(lengths)]
 
 
@@ -125,9 +159,9 @@ def searcher(index: PassageIndex):
     def search(texts: pa.Array, before: pa.Array) -> pa.Array:
         rows = index.search(texts, before)
         stretch = pa.struct([("start", pa.int64()), ("length", pa.int64())])
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(stretch))
+        kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(stretch), stretch)
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-        return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "items", "spans"])
+        return pa.StructArray.from_arrays(columns, ["n_words", "n_hit", "items", "spans", "longest"])
 
     return search
 
@@ -138,8 +172,8 @@ def matches(docs: DataFrame, benchmark: DataFrame, column: str, text: str = "tex
 
     A window is ``window`` consecutive words of an item; a shorter item is one window. The struct
     holds ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``items`` (ids of the
-    items with an occurring window, sorted as strings) and ``spans`` (maximal matched stretches
-    in words). Null or empty texts have no words and match nothing, nor do items without words;
+    items with an occurring window, sorted as strings), ``spans`` (maximal matched stretches
+    in words, of any items) and ``longest`` (the first of the longest matches with a single item; null if none). Null or empty texts have no words and match nothing, nor do items without words;
     repeated items count once. Rows stay where they are: nothing is shuffled. A benchmark too large
     for one block is searched block by block, each adding to the result.
     """

@@ -62,7 +62,7 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """Show how much of every document repeats benchmark passages, and of which items."""
     found = decontamination.matches(documents(spark, tables).select("doc_id", "text"),
                                     read_table(spark, tables, "benchmark"), "found")
-    longest = F.coalesce(F.array_max(F.transform("found.spans", lambda s: s["length"])), F.lit(0).cast("long"))
+    longest = F.coalesce("found.longest.length", F.lit(0).cast("long"))
     return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                         (F.col("found.n_hit") > 0).alias("contaminated"), longest.alias("longest_stretch"))
