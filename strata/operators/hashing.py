@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.murmur import hash_hex, murmur3
@@ -158,3 +158,33 @@ def approx_distinct(df: DataFrame, key: str = "key", by: Sequence[str] = (),
                     rsd: float = 0.01) -> DataFrame:
     """``(by..., approx_keys)`` with Spark's HyperLogLog++ at relative standard deviation ``rsd``."""
     return df.groupBy(*by).agg(F.approx_count_distinct(key, rsd).alias("approx_keys"))
+
+
+def window_estimates(registers: DataFrame, m: int = 1024, days: int = 7) -> DataFrame:
+    """``(day, estimate)``: distinct keys of each day and the ``days - 1`` before it, from daily registers.
+
+    Input: ``(day, j, register)``. Each register counts for the windows of the next ``days`` days; the
+    windows overlap, so registers are merged by maximum, not added. Every calendar day between the first
+    and the last has a row, also those without keys.
+    """
+    ends = F.sequence(F.col("day"), F.date_add("day", days - 1))
+    merged = registers.select(F.explode(ends).alias("day"), "j", "register").groupBy("day", "j").agg(
+        F.max("register").alias("register"))
+    span = registers.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    return (calendar.join(estimate_distinct(merged, m, ["day"]), "day", "left")
+            .select("day", F.coalesce("estimate", F.lit(0.0)).alias("estimate")))
+
+
+def weekly_retention(keys: DataFrame, key: str = "key", seen: str = "seen_at") -> DataFrame:
+    """``(cohort, week, keys, share)``: how many of the keys first seen in one week were seen in another.
+
+    Weeks start on Monday and are named by that date. A key costs one row per task before the shuffle,
+    however often it was logged, and holds no more weeks than the log has.
+    """
+    week = F.to_date(F.date_trunc("week", seen))
+    weeks = keys.where(F.col(key).isNotNull() & F.col(seen).isNotNull()).groupBy(key).agg(F.collect_set(week).alias("weeks"))
+    cohorts = (weeks.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
+               .groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("keys")))
+    size = F.max("keys").over(Window.partitionBy("cohort"))
+    return cohorts.select("cohort", "week", "keys", (F.col("keys") / size).alias("share"))

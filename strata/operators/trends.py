@@ -6,7 +6,7 @@ a non-null value; repeated rows count each time; rows group by station code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import decade, julian_day
@@ -133,3 +133,41 @@ def climate_decade_report(readings: DataFrame, value: str = "tavg", k: int = 5)
     """Rows ``(section, rank, station, name, value)`` for the 1910s-to-2010s differences."""
     diffs = materialize(decade_differences(readings, value, with_name=True))
     return _report(diffs, "diff", "top_difference", k)
+
+
+def yearly_anomalies(readings: DataFrame, value: str = "tavg", first: int = 1961, last: int = 1990,
+                     scale: float = 5.0 / 9.0) -> DataFrame:
+    """``(year, stations, anomaly)``: how far each year lay from the stations' own normals.
+
+    A station's normal for a calendar month is its mean from ``first`` to ``last``; months without one
+    count nowhere. Every station weighs the same in a year. All steps after the first work on one row
+    per station and month.
+    """
+    months = (observations(readings, value)
+              .groupBy("station", F.year("date").alias("year"), F.month("date").alias("month"))
+              .agg(F.sum(value).alias("total"), F.count(F.lit(1)).alias("n")))
+    normal_years = F.col("year").between(first, last)
+    over = Window.partitionBy("station", "month")
+    normal = (F.sum(F.when(normal_years, F.col("total"))).over(over)
+              / F.sum(F.when(normal_years, F.col("n"))).over(over))
+    stations = (months.withColumn("normal", normal).where(F.col("normal").isNotNull())
+                .groupBy("station", "year")
+                .agg((F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("departure")))
+    return stations.groupBy("year").agg(F.count(F.lit(1)).alias("stations"),
+                                        (F.avg("departure") * F.lit(scale)).alias("anomaly"))
+
+
+def decade_records(readings: DataFrame) -> DataFrame:
+    """``(decade, heat_records, cold_records)``: how often a calendar day was hotter or colder than ever before.
+
+    A reading is held against all earlier years of the same station and calendar day; the first value sets
+    no record. Repeated rows count once. Decades whose readings set no record have zeros.
+    """
+    days = readings.select("station", F.date_format("date", "MMdd").alias("day"), F.year("date").alias("year"),
+                           decade("date").alias("decade"), "tmax", "tmin")
+    by_year = Window.partitionBy("station", "day").orderBy("year")
+    earlier = by_year.rangeBetween(Window.unboundedPreceding, -1)
+    again = F.coalesce(F.lag("year").over(by_year) == F.col("year"), F.lit(False))
+    marked = days.select("decade", (~again & (F.col("tmax") > F.max("tmax").over(earlier))).alias("heat"),
+                         (~again & (F.col("tmin") < F.min("tmin").over(earlier))).alias("cold"))
+    return marked.groupBy("decade").agg(F.count_if("heat").alias("heat_records"), F.count_if("cold").alias("cold_records"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import explode_tokens, folder_of, is_txt_path
+from strata.functions.text import explode_tokens, folder_of, is_txt_path, token_array
 from strata.operators.common import ranked, spread, top_k
 from strata.session import materialize
 
@@ -129,3 +129,43 @@ def top_words_by_folder(files: DataFrame, k: int = 3) -> DataFrame:
     counts = folder_word_counts(files)
     out = ranked(counts, ["folder"], [F.col("count").desc(), F.col("word").asc()], k)
     return out.select("folder", F.col("rank").cast("int"), "word", "count")
+
+
+def keywords(files: DataFrame, k: int = 5) -> DataFrame:
+    """``(path, rank, word, count, score)``: the words that set each file apart from the other files.
+
+    The score is the word's count in the file times log(files / files with the word), so words that stand
+    everywhere score 0. The best score comes first, ties go to the smaller word. Files without words
+    count as files but have no row.
+    """
+    per_file = materialize(document_word_counts(files))
+    total = files.agg(F.count(F.lit(1)).alias("files"))
+    spread_over = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("holders"))
+    rarity = spread_over.join(F.broadcast(total)).select("word", F.log(F.col("files") / F.col("holders")).alias("rarity"))
+    scored = per_file.join(rarity, "word").withColumn("score", F.round(F.col("count") * F.col("rarity"), 9))
+    best = ranked(scored, ["path"], [F.col("score").desc(), F.col("word")], k)
+    return best.select("path", F.col("rank").cast("int").alias("rank"), "word", "count", "score")
+
+
+def neighbour_pairs(files: DataFrame) -> DataFrame:
+    """``(first_word, second_word)`` for every two tokens that follow each other in a file, also across lines."""
+    listed = spread(files).select(token_array("text").alias("words"))
+    pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    return listed.select(F.inline(F.arrays_zip(F.slice("words", F.lit(1), pairs).alias("first_word"),
+                                               F.slice("words", F.lit(2), pairs).alias("second_word"))))
+
+
+def phrases(files: DataFrame, k: int = 100) -> DataFrame:
+    """``(rank, first_word, second_word, count, score)``: word pairs far more frequent than chance.
+
+    With n of N pairs alike, a with the same first and b with the same second word, the score is
+    n * log(n * N / (a * b)). The best score comes first, ties go to the smaller words.
+    """
+    counts = materialize(neighbour_pairs(files).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")))
+    total = counts.agg(F.sum("count").alias("total"))
+    sides = [counts.groupBy(side).agg(F.sum("count").alias(name)) for side, name in (("first_word", "firsts"), ("second_word", "seconds"))]
+    chance = F.col("count") * F.col("total") / (F.col("firsts").cast("double") * F.col("seconds"))
+    scored = (counts.join(sides[0], "first_word").join(sides[1], "second_word").join(F.broadcast(total))
+              .withColumn("score", F.round(F.col("count") * F.log(chance), 6)))
+    return top_k(scored, [F.col("score").desc(), F.col("first_word"), F.col("second_word")], k).select(
+        "rank", "first_word", "second_word", "count", "score")

@@ -43,6 +43,16 @@ def climate_decade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.climate_decade_report(_readings(spark, tables_dir))
 
 
+def climate_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's mean departure from the stations' own 1961-1990 monthly normals, in Celsius."""
+    return ops.yearly_anomalies(_readings(spark, tables_dir))
+
+
+def climate_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many heat and cold records for the calendar day the stations set in each decade."""
+    return ops.decade_records(_readings(spark, tables_dir))
+
+
 _JDN = "CAST(date_diff('day', DATE '1970-01-01', date) + 2440588 AS INTEGER)"
 
 JULIAN_DAYS_SQL = f"SELECT station, date, tavg, {_JDN} AS jdn FROM station_readings"
@@ -101,3 +111,27 @@ CLIMATE_SLOPE_REPORT_SQL = f"WITH {_SLOPES_SQL}, {_report_sql('slopes', 'beta',
 
 CLIMATE_DECADE_REPORT_SQL = (
     f"WITH {_DIFFS_SQL}, {_report_sql('both_decades', 'diff', 'top_difference')}")
+
+CLIMATE_ANOMALY_REPORT_SQL = """
+WITH obs AS (SELECT station, year(date) AS year, month(date) AS month, tavg
+             FROM station_readings WHERE tavg IS NOT NULL),
+normals AS (SELECT station, month, avg(tavg) AS normal FROM obs
+            WHERE year BETWEEN 1961 AND 1990 GROUP BY station, month),
+stations AS (SELECT station, year, avg((tavg - normal) * 5.0 / 9.0) AS departure
+             FROM obs JOIN normals USING (station, month) GROUP BY station, year)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS stations, avg(departure) AS anomaly
+FROM stations GROUP BY year
+"""
+
+CLIMATE_RECORD_REPORT_SQL = """
+WITH days AS (SELECT DISTINCT station, date, tmax, tmin FROM station_readings),
+held AS (
+  SELECT CAST(year(a.date) // 10 * 10 AS INTEGER) AS decade,
+         a.tmax > (SELECT max(b.tmax) FROM days b WHERE b.station = a.station AND b.date < a.date
+                   AND month(b.date) = month(a.date) AND day(b.date) = day(a.date)) AS heat,
+         a.tmin < (SELECT min(b.tmin) FROM days b WHERE b.station = a.station AND b.date < a.date
+                   AND month(b.date) = month(a.date) AND day(b.date) = day(a.date)) AS cold
+  FROM days a)
+SELECT decade, count(*) FILTER (WHERE heat) AS heat_records, count(*) FILTER (WHERE cold) AS cold_records
+FROM held GROUP BY decade
+"""

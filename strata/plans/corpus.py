@@ -67,6 +67,16 @@ def vocabulary_bucket_quality(spark: SparkSession, tables_dir: str) -> DataFrame
     return stats.select("n_keys", "mean", "stddev", "collisions", "probability")
 
 
+def corpus_keyword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five words that set each counted file apart from the rest of the corpus."""
+    return ops.keywords(_files(spark, tables_dir), k=5)
+
+
+def corpus_phrase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred word pairs that stand side by side far more often than chance."""
+    return ops.phrases(_files(spark, tables_dir), k=100)
+
+
 _TOKENS_SQL = f"""
 tokens AS (
   SELECT path, CASE WHEN contains(path, '/') THEN regexp_replace(path, '/[^/]*$', '') ELSE '' END
@@ -139,3 +149,27 @@ SELECT CAST(n AS BIGINT) AS n_keys, mean, stddev,
          AS probability
 FROM stats
 """
+
+CORPUS_KEYWORD_REPORT_SQL = f"""
+WITH {_TOKENS_SQL},
+total AS (SELECT count(*) AS files FROM corpus_files WHERE path LIKE '%.txt'),
+counts AS (SELECT path, word, count(*) AS count FROM tokens GROUP BY path, word),
+holders AS (SELECT word, count(*) AS holders FROM counts GROUP BY word),
+scored AS (SELECT path, word, count, round(count * ln(files / holders), 9) AS score
+           FROM counts JOIN holders USING (word), total),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rk FROM scored)
+SELECT path, CAST(rk AS INTEGER) AS rank, word, count, score FROM ranked WHERE rk <= 5
+"""
+
+CORPUS_PHRASE_REPORT_SQL = f"""
+WITH files AS (SELECT list_filter(regexp_split_to_array(text, '{WHITESPACE_RUN}'), lambda t: t <> '') AS words
+               FROM corpus_files WHERE path LIKE '%.txt'),
+pairs AS (SELECT words[i] AS first_word, words[i + 1] AS second_word FROM files, range(1, len(words)) AS r(i)),
+counts AS (SELECT first_word, second_word, count(*) AS n FROM pairs GROUP BY ALL),
+firsts AS (SELECT first_word, sum(n) AS a FROM counts GROUP BY ALL),
+seconds AS (SELECT second_word, sum(n) AS b FROM counts GROUP BY ALL),
+scored AS (SELECT first_word, second_word, n AS count, round(n * ln(n * (SELECT sum(n) FROM counts) / (a * b)), 6) AS score
+           FROM counts JOIN firsts USING (first_word) JOIN seconds USING (second_word))
+SELECT CAST(row_number() OVER best AS INTEGER) AS rank, first_word, second_word, count, score
+FROM scored WINDOW best AS (ORDER BY score DESC, first_word, second_word) QUALIFY rank <= 100
+"""

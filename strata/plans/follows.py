@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.text import WHITESPACE_RUN
 from strata.operators import graph as ops
+from strata.operators.influence import audience_sizes, influence_scores
+from strata.operators.suggestions import follow_suggestions as suggested_follows
 from strata.session import scratch_dir
 from strata.sources.follow import parse_follow_lines as parse_lines
 from strata.sources.follow import write_quarantine
@@ -84,6 +86,21 @@ def in_degree_report_listed(spark: SparkSession, tables_dir: str,
     return ops.in_degree_report_listed(parse_follow_lines(spark, tables_dir, quarantine_dir))
 
 
+def follow_influence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's influence: followers count for more the more influential they are."""
+    return influence_scores(_parsed(spark, tables_dir))
+
+
+def follow_reach_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many accounts see an account's posts when followers pass them on twice, estimated."""
+    return audience_sizes(_parsed(spark, tables_dir), hops=3)
+
+
+def follow_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to three accounts per account that most of those it follows do follow."""
+    return suggested_follows(_parsed(spark, tables_dir), k=3)
+
+
 _PARSED_SQL = f"""
 parsed AS (
   SELECT line_id,
@@ -146,3 +163,11 @@ SELECT (SELECT user_id FROM indeg WHERE degree > 0 ORDER BY degree DESC, user_id
          AS zero_count,
        CAST((SELECT count(*) FROM listed JOIN indeg USING (user_id) WHERE degree = 0) AS BIGINT)
          AS listed_zero_count"""
+
+FOLLOW_SUGGESTIONS_SQL = f"""WITH {_PARSED_SQL},
+pairs AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+shared AS (SELECT a.src, b.dst, count(*) AS shared FROM pairs a JOIN pairs b ON a.dst = b.src
+           WHERE a.src <> b.dst GROUP BY a.src, b.dst),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY src ORDER BY shared DESC, dst) AS rk
+           FROM shared ANTI JOIN pairs USING (src, dst))
+SELECT src AS user_id, CAST(rk AS INTEGER) AS rank, dst AS suggestion, shared FROM ranked WHERE rk <= 3"""

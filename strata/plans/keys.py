@@ -109,6 +109,23 @@ def sketch_accuracy_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
                       ((F.col("estimate") - F.col("exact_keys")) / F.col("exact_keys")).alias("rel_error"))
 
 
+def weekly_distinct_keys(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """``(day, estimate)``: distinct keys in the seven days up to each day.
+
+    Writes one 1024-register sketch per day to ``store_dir`` (default: a fresh folder under the checkpoint
+    root) and answers from these alone, so the log is read once for all windows.
+    """
+    keys = _keys(spark, tables_dir).select(F.to_date("seen_at").alias("day"), "key")
+    store = f"{store_dir or scratch_dir(spark, 'daily-sketches')}/registers"
+    ops.hll_registers(keys, "key", SKETCH_REGISTERS, 0, by=["day"]).write.parquet(store)
+    return ops.window_estimates(spark.read.parquet(store), SKETCH_REGISTERS, days=7)
+
+
+def key_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(cohort, week, keys, share)``: how many keys first seen in a week return in later weeks."""
+    return ops.weekly_retention(_keys(spark, tables_dir))
+
+
 APPROX_DISTINCT_KEYS_SQL = """
 SELECT source, count(DISTINCT key) AS approx_keys FROM key_log GROUP BY source
 """
@@ -184,3 +201,20 @@ exact AS (SELECT source, count(DISTINCT key) AS exact_keys FROM key_log GROUP BY
 SELECT source, exact_keys, estimate, (estimate - exact_keys) / exact_keys AS rel_error
 FROM exact JOIN est USING (source)
 """
+
+WEEKLY_DISTINCT_KEYS_SQL = f"""
+WITH {_COORDS},
+days AS (SELECT CAST(unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day FROM coords),
+regs AS (SELECT d.day, c.j, max(c.r) AS register FROM days d JOIN coords c ON c.day BETWEEN d.day - 6 AND d.day
+         GROUP BY d.day, c.j),
+est AS (SELECT day, {estimate_sql("register", _M)} AS estimate FROM regs GROUP BY day)
+SELECT day, coalesce(estimate, 0) AS estimate FROM days LEFT JOIN est USING (day)
+"""
+
+KEY_RETENTION_REPORT_SQL = """
+WITH weeks AS (SELECT DISTINCT key, CAST(date_trunc('week', seen_at) AS DATE) AS week FROM key_log),
+firsts AS (SELECT key, min(week) AS cohort FROM weeks GROUP BY key),
+sizes AS (SELECT cohort, count(*) AS size FROM firsts GROUP BY cohort)
+SELECT cohort, week, count(*) AS keys, count(*) / any_value(size) AS share
+FROM weeks JOIN firsts USING (key) JOIN sizes USING (cohort) GROUP BY cohort, week
+"""

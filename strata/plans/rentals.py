@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import rentals as ops
+from strata.operators.forecast import rental_forecast
 from strata.sources.tables import read_table
 
 
@@ -39,6 +40,11 @@ def hourly_profile_by_daytype(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("workingday").cast("int"), F.col("hr").cast("int"), "rows", "avg_hourly")
 
 
+def rental_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected count of every hour after the 19th of a month, learned from the days before."""
+    return rental_forecast(_hours(spark, tables_dir))
+
+
 RENTAL_REPORT_SQL = """
 WITH by_hour AS (SELECT hr, avg(cnt) AS a FROM rental_hours GROUP BY hr),
 ranked AS (SELECT hr, a, row_number() OVER (ORDER BY a DESC NULLS LAST, hr) AS rk FROM by_hour),

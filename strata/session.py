@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -62,6 +64,40 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """A function that writes a DataFrame to the shared folder and returns its rows, until the block ends.
+
+    For jobs that work in rounds. The rows are Parquet files, so Spark knows their size; a checkpoint would
+    carry on the estimates of all earlier rounds, which multiply with every join. With ``keys``, the rows
+    lie in buckets by these columns: a join on them shuffles only the other side. What the block returns has
+    to be computed before it ends, as the files are removed then.
+    """
+    folder, names = scratch_dir(spark, "tables"), []
+
+    def write(df: DataFrame, *keys: str) -> DataFrame:
+        names.append(f"t{uuid.uuid4().hex}")
+        path = f"{folder}/{names[-1]}"
+        if not keys:
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).saveAsTable(names[-1])
+        return spark.table(names[-1])
+
+    try:
+        yield write
+    finally:
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _remove(spark, folder)
+
+
 _SHIPPED: set[str] = set()
 
 
