@@ -50,6 +50,29 @@ def cutting_rule(config: dict) -> str:
     return "whole"
 
 
+class Remembered:
+    """A dictionary that keeps what was used of late: ``2 * size`` entries at most."""
+
+    def __init__(self, size: int = REMEMBERED // 4):
+        self.size, self.new, self.old = size, {}, {}
+
+    def get(self, key):
+        """The value of ``key``, or None."""
+        found = self.new.get(key)
+        if found is None:
+            found = self.old.get(key)
+            if found is not None:
+                self.put(key, found)
+        return found
+
+    def put(self, key, value):
+        """Remember ``value`` and return it."""
+        if len(self.new) >= self.size:
+            self.old, self.new = self.new, {}
+        self.new[key] = value
+        return value
+
+
 class CachedEncoder:
     """Encodes texts to little-endian ids of ``dtype`` without adding special tokens."""
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import anchors, byte_repeats, decontamination, line_dedup, packing, passages, quality, secret_scan, simhash, token_files
+from strata.llm import (anchors, byte_repeats, decontamination, line_dedup, merge_pieces, packing, passages, quality, resampling,
+                        secret_scan, simhash, token_files, vector_codes)
 from strata.llm.frames import text_key, written_once
 from strata.session import scratch_dir, ship_to_executors
 from strata.sources.tables import read_table
@@ -109,3 +111,28 @@ def without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("kept", 256).alias("kept_sha256"))
     whole = {"n_removed": F.col("n_bytes"), "n_spans": F.lit(1).cast("long"), "kept_sha256": F.sha2(F.lit(""), 256)}
     return byte_repeats.for_each_copy(docs, results, whole)
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode it again and give digests of both."""
+    coded = merge_pieces.encode_and_decode(documents(spark, tables), tokenizer_file("piece_bpe_32k.model"), end_id=2)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those with the words of the benchmark, and rank them."""
+    return resampling.resampled(documents(spark, tables), read_table(spark, tables, "benchmark"))
+
+
+def vector_codes_with_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Compress every embedding to four bytes and say how much is lost, also by label."""
+    ship_to_executors(spark)
+    coded, books = vector_codes.coded_vectors(read_table(spark, tables, "embeddings"))
+    coded = written_once(coded)
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return (coded.join(F.broadcast(by_label), coded["label"].eqNullSafe(by_label["label"]))
+            .select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))

@@ -118,9 +118,10 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
                      "fingerprint"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if batches else None
-        if not table or not table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
             return
+        table = pa.Table.from_batches(held)
         bit, part, prints = (table.column(c).to_numpy() for c in ("bit", "part", "fingerprint"))
         order = np.lexsort((part, bit))
         bit, part, prints = bit[order], part[order], prints[order].astype(np.uint64)
