@@ -23,13 +23,18 @@ LONGEST_REMEMBERED = 64
 SPACED_PIECES = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 OTHER_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0 ᠎ -     　]")
 
-# How the two known tokenizer kinds cut ASCII text before merging.
+# Latin letters whose lower case is one letter too.
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+LATIN_PIECE = re.compile(rf"[\x00-\x7f{LATIN}]*")
+
+# How the two known tokenizer kinds cut ASCII and Latin text before merging.
 ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
-SPACED_UNITS = re.compile(rf"{ENDINGS}| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
-WORD_UNITS = re.compile(rf"{ENDINGS}|[A-Za-z]+|[0-9]|[^\sA-Za-z0-9]+", re.ASCII)
+SPACED_UNITS = re.compile(rf"{ENDINGS}| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+", re.ASCII)
+WORD_UNITS = re.compile(rf"{ENDINGS}|[{LATIN}]+|[0-9]|[^\s{LATIN}0-9]+", re.ASCII)
 
-# Byte-level vocabularies write bytes 0-32 and 127 as the characters from 256 on.
-BYTE_LETTERS = {**{b: 256 + b for b in range(33)}, 127: 289}
+# Byte-level vocabularies write the bytes that are no visible Latin-1 characters as the characters from 256 on.
+UNSEEN_BYTES = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNSEEN_BYTES)}
 SPACE_LETTER = chr(BYTE_LETTERS[32])
 
 
@@ -86,8 +91,7 @@ class CachedEncoder:
         self.added = [t["content"] for t in parsed.get("added_tokens", [])]
         self.units = WORD_UNITS if self.rule == "words" else SPACED_UNITS
         self.dtype = np.dtype(dtype)
-        self.pieces: dict[str, bytes] = {}
-        self.merged: dict[str, bytes] = {}
+        self.known = Remembered(REMEMBERED)
 
     def _packed(self, ids: list[int]) -> bytes:
         return array(self.dtype.char, ids).tobytes()
@@ -96,26 +100,26 @@ class CachedEncoder:
         return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _unit(self, unit: str) -> bytes:
-        letters = unit.replace(" ", SPACE_LETTER) if unit.isprintable() else unit.translate(BYTE_LETTERS)
+        if unit.isascii() and unit.isprintable():
+            letters = unit.replace(" ", SPACE_LETTER)
+        else:
+            letters = unit.encode("utf-8").decode("latin-1").translate(BYTE_LETTERS)
         ids = self._packed([t.id for t in self.model.tokenize(letters)])
-        if len(self.merged) >= REMEMBERED:
-            self.merged.clear()
-        self.merged[unit] = ids
-        return ids
+        return self.known.put(unit, ids)
 
     def _piece(self, piece: str) -> bytes:
         if len(piece) > LONGEST_REMEMBERED:
             return self._whole(piece)
-        if piece.isascii():
-            known, unit = self.merged.get, self._unit
+        if piece.isascii() or LATIN_PIECE.fullmatch(piece):
+            recent, known, unit = self.known.new.get, self.known.get, self._unit
             text = piece.lower() if self.rule == "words" else piece
-            ids = b"".join([known(u) or unit(u) for u in self.units.findall(text)])
+            units = self.units.findall(text)
+            if units == [piece]:
+                return unit(piece)
+            ids = b"".join([recent(u) or known(u) or unit(u) for u in units])
         else:
             ids = self._whole(piece)
-        if len(self.pieces) >= REMEMBERED:
-            self.pieces.clear()
-        self.pieces[piece] = ids
-        return ids
+        return self.known.put(piece, ids)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids, one after the other; none for a null or empty text."""
@@ -129,8 +133,8 @@ class CachedEncoder:
             pieces = text.split()
         else:
             return self._whole(text)
-        known, piece = self.pieces.get, self._piece
-        return b"".join([known(p) or piece(p) for p in pieces])
+        recent, known, piece = self.known.new.get, self.known.get, self._piece
+        return b"".join([recent(p) or known(p) or piece(p) for p in pieces])
 
 
 @functools.lru_cache(maxsize=4)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_root, scratch_dir
@@ -17,6 +20,23 @@ def unused_name(df: DataFrame, base: str) -> str:
     return name
 
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of the jobs in this block go as soon as a job has ended.
+
+    What such a job has written is all that later steps read, so its shuffles would only fill the disks.
+    """
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
+
+
 def written_once(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared checkpoint folder.
 
@@ -24,13 +44,15 @@ def written_once(df: DataFrame) -> DataFrame:
     loss of any executor.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
 
 
 def written_table(df: DataFrame) -> DataFrame:
     """As ``written_once``, but as compressed Parquet: for tables that grow with the corpus."""
     folder = scratch_dir(df.sparkSession, "table")
-    df.write.parquet(folder)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -14,16 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.frames import text_key, unused_name, written_once, written_table
-from strata.llm.quality import WHITE
 
 SIMILARITY = 0.8
-FREQUENCY_CELLS = 1 << 18
-LEADER_KEYS = 3
+FREQUENCY_CELLS = 1 << 15
+LEADER_MASKS = (0x00, 0xA5C3965A3C69B7, 0x5B2E81D47A13CE)
+
+
+def spaced(text: Column) -> Column:
+    """``text`` with spaces for all other white space, so that words are split at one character."""
+    return F.translate(text, "\t\n\x0b\x0c\r", "     ")
 
 
 def words_of(line: Column) -> Column:
     """The distinct words of a line, as hashes."""
-    hashes = F.transform(F.split(line, WHITE + "+"), lambda word: F.xxhash64(word))
+    hashes = F.transform(F.split(spaced(line), " "), lambda word: F.xxhash64(word))
     return F.array_distinct(F.array_remove(hashes, F.xxhash64(F.lit(""))))
 
 
@@ -41,7 +45,7 @@ def word_rarity(docs: DataFrame, text: str) -> Column:
     The class is the binary logarithm of all occurrences in a cell. The array has a fixed size; words
     that share a cell share its class, which costs time at most, as any common order is exact.
     """
-    words = docs.select(F.explode(F.split(F.col(text), WHITE + "+")).alias("word"))
+    words = docs.select(F.explode(F.split(spaced(F.col(text)), " ")).alias("word"))
     counted = words.groupBy(cell_of(F.xxhash64("word")).alias("cell")).count()
     classes = dict(counted.select("cell", F.log2("count").cast("int")).collect())
     return F.split(F.lit(",".join(str(classes.get(c, 0)) for c in range(FREQUENCY_CELLS))), ",").cast("array<tinyint>")
@@ -53,6 +57,12 @@ def by_rarity(words: Column, rarity: Column) -> Column:
                                     .bitwiseOR(F.shiftrightunsigned(h, 8))))
 
 
+def smallest_hashes(words: Column) -> Column:
+    """The smallest hash of the words under several orders; similar sets agree on most of them."""
+    hashed = (1 << 56) - 1
+    return F.array(*[F.array_min(F.transform(words, lambda w, mask=mask: w.bitwiseAND(hashed).bitwiseXOR(mask))) for mask in LEADER_MASKS])
+
+
 def parities(words: Column) -> Column:
     """64 bits that tell whether an odd number of words falls on each: sets differ in as many words as bits, or more."""
     def flip(bits: Column, word: Column) -> Column:
@@ -82,27 +92,26 @@ def distinct_lines(docs: DataFrame, text: str, similarity: float) -> tuple[DataF
         size = F.size(words)
         prefix = F.slice(words, 1, (size - F.ceil(size * F.lit(similarity) - 1e-9) + 1).cast("int"))
         return F.struct(F.struct(F.xxhash64(words).alias("a"), F.xxhash64(F.lit(7), words).alias("b")).alias("set"),
-                        size.alias("size"), parities(words).alias("bits"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix"))
+                        size.alias("size"), parities(words).alias("bits"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix"), smallest_hashes(words).alias("smallest"))
 
     lines = written_table(keyed.select(
         F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "line").alias("place"),
         F.explode(F.transform(F.array(by_rarity(words_of(F.col("content")), rarity)), described)).alias("line"))
         .select("place", "line.*").where(F.col("size") > 0))
-    firsts = lines.groupBy("set").agg(F.min(F.struct("place", "size", "bits", "prefix")).alias("first")).select("set", "first.*")
+    firsts = lines.groupBy("set").agg(F.min(F.struct("place", "size", "bits", "prefix", "smallest")).alias("first")).select("set", "first.*")
     return lines, written_table(firsts.repartitionByRange("place").sortWithinPartitions("place")
                                 .withColumn("id", F.monotonically_increasing_id()))
 
 
 def leader_candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """``(earlier, later)``: each set with the first one that has the same smallest hash over its prefix.
+    """``(earlier, later)``: each set with the first one that has the same smallest hash.
 
     In a large group of similar lines this settles nearly all of them against a few leaders, so that
     the full join need not meet every pair of the group.
     """
-    keys = F.array(*[F.array_min(F.transform("prefix", lambda w, seed=seed: F.xxhash64(F.lit(seed), w))) for seed in range(LEADER_KEYS)])
-    keyed = sets.select(F.explode(keys).alias("key"), "id", "size", "bits")
-    leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "size", "bits")).alias("leader")).select("key", "leader.*")
-    return (keyed.alias("b").join(leaders.alias("a"), "key").where((F.col("a.id") < F.col("b.id")) & may_be_similar(similarity))
+    keyed = sets.select(F.posexplode("smallest").alias("order", "key"), "id", "size", "bits")
+    leaders = keyed.groupBy("order", "key").agg(*[F.min_by(c, "id").alias(c) for c in ("size", "bits")], F.min("id").alias("id"))
+    return (keyed.alias("b").join(leaders.alias("a"), ["order", "key"]).where((F.col("a.id") < F.col("b.id")) & may_be_similar(similarity))
             .select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct())
 
 
