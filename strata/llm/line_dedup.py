@@ -103,30 +103,39 @@ def distinct_lines(docs: DataFrame, text: str, similarity: float) -> tuple[DataF
                                 .withColumn("id", F.monotonically_increasing_id()))
 
 
+def candidates(met: DataFrame) -> DataFrame:
+    """``(earlier, later, apart)``: the sets ``a`` and ``b`` that met, once; ``apart`` tells in how many words they differ at least."""
+    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    return met.select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later"), apart.alias("apart")).distinct()
+
+
 def leader_candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """``(earlier, later)``: each set with the first one that has the same smallest hash.
+    """Candidates: each set with the first one that has the same smallest hash.
 
     In a large group of similar lines this settles nearly all of them against a few leaders, so that
     the full join need not meet every pair of the group.
     """
     keyed = sets.select(F.posexplode("smallest").alias("order", "key"), "id", "size", "bits")
     leaders = keyed.groupBy("order", "key").agg(*[F.min_by(c, "id").alias(c) for c in ("size", "bits")], F.min("id").alias("id"))
-    return (keyed.alias("b").join(leaders.alias("a"), ["order", "key"]).where((F.col("a.id") < F.col("b.id")) & may_be_similar(similarity))
-            .select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct())
+    return candidates(keyed.alias("b").join(leaders.alias("a"), ["order", "key"])
+                      .where((F.col("a.id") < F.col("b.id")) & may_be_similar(similarity)))
 
 
 def similar_candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """``(earlier, later)``: pairs that pass the prefix, length and positional filters, for each later set not ``settled``."""
+    """Candidates that pass the prefix, length and positional filters, for each later set not ``settled``."""
     index = sets.select("id", "size", "bits", "settled", F.posexplode("prefix").alias("at", "word"))
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    return (index.alias("a").join(index.alias("b"), F.col("a.word") == F.col("b.word"))
-            .where((F.col("a.id") < F.col("b.id")) & ~F.col("b.settled") & may_be_similar(similarity)
-                   & (left >= needed_overlap(F.col("a.size"), F.col("b.size"), similarity)))
-            .select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later")).distinct())
+    return candidates(index.alias("a").join(index.alias("b"), F.col("a.word") == F.col("b.word"))
+                      .where((F.col("a.id") < F.col("b.id")) & ~F.col("b.settled") & may_be_similar(similarity)
+                             & (left >= needed_overlap(F.col("a.size"), F.col("b.size"), similarity))))
 
 
 def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text: str, similarity: float) -> DataFrame:
-    """``id``: the later sets of those ``pairs`` whose words, read from the texts, are similar enough."""
+    """``id``: the later sets of those ``pairs`` whose words, read from the texts, are similar enough.
+
+    One similar earlier set is enough, so the candidate that seems nearest is compared first. The others
+    only matter for sets that it does not settle.
+    """
     pairs = written_table(pairs)
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(sets.select("id", "place"), "id")
     by_doc = asked.groupBy("place.doc").agg(F.collect_list(F.struct("id", "place.line")).alias("asked"))
@@ -135,11 +144,16 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text: str, simi
         "asked", lambda s: F.struct(s["id"].alias("id"), words_of(F.get(ls, s["line"])).alias("words")))))
         .alias("s")).select(F.explode("s").alias("s"))
     words = written_table(found.select("s.*").dropDuplicates(["id"]))
-    both = (pairs.join(words.select(F.col("id").alias("earlier"), F.col("words").alias("before")), "earlier")
-            .join(words.select(F.col("id").alias("later"), "words"), "later"))
-    shared = F.size(F.array_intersect("before", "words"))
-    alike = shared >= (F.size("before") + F.size("words") - shared) * similarity - 1e-9
-    return written_table(both.where(alike).select(F.col("later").alias("id")).distinct())
+
+    def alike(some: DataFrame) -> DataFrame:
+        both = (some.join(words.select(F.col("id").alias("earlier"), F.col("words").alias("before")), "earlier")
+                .join(words.select(F.col("id").alias("later"), "words"), "later"))
+        shared = F.size(F.array_intersect("before", "words"))
+        similar = shared >= (F.size("before") + F.size("words") - shared) * similarity - 1e-9
+        return written_table(both.where(similar).select(F.col("later").alias("id")).distinct())
+
+    nearest = alike(pairs.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier")))
+    return nearest.union(alike(pairs.join(nearest.withColumnRenamed("id", "later"), "later", "left_anti")))
 
 
 def repeated_sets(docs: DataFrame, sets: DataFrame, text: str, similarity: float) -> DataFrame:
