@@ -1,6 +1,6 @@
 """Line deduplication as an exact set-similarity join: later lines that nearly repeat an earlier one go.
 
-A line is the set of its words. Two sets whose Jaccard similarity reaches the threshold must share
+A line is the set of its words. Of equal lines only the first takes part. Two sets whose Jaccard similarity reaches the threshold must share
 one of their first words once all sets are sorted alike, so only those prefixes are joined. Sorting
 by rarity keeps the prefixes selective. Sets similar to the leader of their group are settled first.
 Everything runs as built-in SQL functions.
@@ -9,11 +9,13 @@ Everything runs as built-in SQL functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.frames import text_key, unused_name, written_once, written_table
+from strata.llm.frames import shuffles_removed, text_key, unused_name, written_table
+from strata.session import temporary_tables
 
 SIMILARITY = 0.8
 FREQUENCY_CELLS = 1 << 15
@@ -63,14 +65,20 @@ def smallest_hashes(words: Column) -> Column:
     return F.array(*[F.array_min(F.transform(words, lambda w, mask=mask: w.bitwiseAND(hashed).bitwiseXOR(mask))) for mask in LEADER_MASKS])
 
 
-def parities(words: Column) -> Column:
-    """64 bits that tell whether an odd number of words falls on each: sets differ in as many words as bits, or more."""
+def parities(words: Column, half: int) -> Column:
+    """Half of 128 bits that tell whether an odd number of words falls on each: sets differ in as many words as bits, or more."""
     def flip(bits: Column, word: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int")))
+        here = F.shiftright(word, 6).bitwiseAND(1).bitwiseXOR(half)
+        return bits.bitwiseXOR(F.call_function("shiftleft", here, word.bitwiseAND(63).cast("int")))
 
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
+def words_apart() -> Column:
+    """In how many words ``a`` and ``b`` differ at least."""
+    return sum(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in ("low", "high"))
+
+
 def needed_overlap(a: Column, b: Column, similarity: float) -> Column:
     """The fewest words that sets of these sizes must share."""
     return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - 1e-9)
@@ -80,90 +88,90 @@ def may_be_similar(similarity: float) -> Column:
     """The length filter, and the most words in which ``a`` and ``b`` may differ, by their parities."""
     a, b = F.col("a.size"), F.col("b.size")
     return ((F.least(a, b) >= F.greatest(a, b) * similarity - 1e-9)
-            & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= a + b - 2 * needed_overlap(a, b, similarity)))
+            & (words_apart() <= a + b - 2 * needed_overlap(a, b, similarity)))
+
+
+def placed_lines(docs: DataFrame, text: str) -> DataFrame:
+    """``(doc_id, doc, line, content, same)``: every line, where it stands, and a 128-bit hash that equal lines share."""
+    lines = docs.select("doc_id", text_key(text, "doc_id").alias("doc"), F.posexplode(lines_of(F.col(text))).alias("line", "content"))
+    return lines.withColumn("same", F.struct(F.xxhash64("content").alias("a"), F.xxhash64(F.lit(7), "content").alias("b")))
 
 
-def distinct_lines(docs: DataFrame, text: str, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """All lines with words, and the distinct word sets numbered in the order of their first line."""
+def distinct_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
+    """The distinct lines with words, by their first place: word counts, parities, rarest words and smallest hashes."""
     rarity = word_rarity(docs, text)
-    keyed = docs.select("doc_id", text_key(text, "doc_id").alias("doc"), F.posexplode(lines_of(F.col(text))).alias("line", "content"))
 
     def described(words: Column) -> Column:
         size = F.size(words)
         prefix = F.slice(words, 1, (size - F.ceil(size * F.lit(similarity) - 1e-9) + 1).cast("int"))
-        return F.struct(F.struct(F.xxhash64(words).alias("a"), F.xxhash64(F.lit(7), words).alias("b")).alias("set"),
-                        size.alias("size"), parities(words).alias("bits"), F.transform(prefix, lambda w: F.hash(w)).alias("prefix"), smallest_hashes(words).alias("smallest"))
+        return F.struct(size.alias("size"), parities(words, 1).alias("low"), parities(words, 0).alias("high"),
+                        F.transform(prefix, lambda w: F.hash(w)).alias("prefix"), smallest_hashes(words).alias("smallest"))
 
-    lines = written_table(keyed.select(
-        F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "line").alias("place"),
-        F.explode(F.transform(F.array(by_rarity(words_of(F.col("content")), rarity)), described)).alias("line"))
-        .select("place", "line.*").where(F.col("size") > 0))
-    firsts = lines.groupBy("set").agg(F.min(F.struct("place", "size", "bits", "prefix", "smallest")).alias("first")).select("set", "first.*")
-    return lines, written_table(firsts.repartitionByRange("place").sortWithinPartitions("place")
-                                .withColumn("id", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "line")
+    lines = placed_lines(docs, text).select("same", place.alias("place"), F.explode(
+        F.transform(F.array(by_rarity(words_of(F.col("content")), rarity)), described)).alias("words")).where(F.col("words.size") > 0)
+    return (lines.groupBy("same").agg(F.min(F.struct("place", "words")).alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select("same", "copies", "first.place", "first.words.*"))
 
 
 def candidates(met: DataFrame) -> DataFrame:
-    """``(earlier, later, apart)``: the sets ``a`` and ``b`` that met, once; ``apart`` tells in how many words they differ at least."""
-    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    return met.select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later"), apart.alias("apart")).distinct()
+    """``(earlier, later, apart)``: the lines ``a`` and ``b`` that met, once."""
+    return met.select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later"), words_apart().alias("apart")).distinct()
 
 
 def leader_candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Candidates: each set with the first one that has the same smallest hash.
+    """Candidates: each line with the first one that has the same smallest hash.
 
-    In a large group of similar lines this settles nearly all of them against a few leaders, so that
+    In a large group of similar lines this settles many of them against a few leaders, so that
     the full join need not meet every pair of the group.
     """
-    keyed = sets.select(F.posexplode("smallest").alias("order", "key"), "id", "size", "bits")
-    leaders = keyed.groupBy("order", "key").agg(*[F.min_by(c, "id").alias(c) for c in ("size", "bits")], F.min("id").alias("id"))
-    return candidates(keyed.alias("b").join(leaders.alias("a"), ["order", "key"])
+    keyed = sets.select(F.posexplode("smallest").alias("order", "key"), "id", "size", "low", "high")
+    leaders = keyed.groupBy("order", "key").agg(F.min_by(F.struct("size", "low", "high"), "id").alias("of"), F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
+    return candidates(keyed.alias("b").join(leaders.where("n > 1").select("order", "key", "id", "of.*").alias("a"), ["order", "key"])
                       .where((F.col("a.id") < F.col("b.id")) & may_be_similar(similarity)))
 
 
-def similar_candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Candidates that pass the prefix, length and positional filters, for each later set not ``settled``."""
-    index = sets.select("id", "size", "bits", "settled", F.posexplode("prefix").alias("at", "word"))
+def similar_candidates(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+    """Candidates that pass the prefix, length and positional filters, for each later line not ``settled``.
+
+    Both sides of the join are the same rows, so Spark shuffles them once. That is why the test for settled lines
+    names both sides, as a filter on one side would make them differ.
+    """
+    marked = sets.join(settled.withColumn("open", F.lit(0)), "id", "left")
+    known = [F.coalesce(c, F.lit(0)).alias(c) for c in ("id", "size", "low", "high")]
+    index = marked.select(*known, F.coalesce("open", F.lit(1)).alias("open"), F.posexplode("prefix").alias("at", "word"))
     left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
     return candidates(index.alias("a").join(index.alias("b"), F.col("a.word") == F.col("b.word"))
-                      .where((F.col("a.id") < F.col("b.id")) & ~F.col("b.settled") & may_be_similar(similarity)
+                      .where((F.col("a.id") < F.col("b.id")) & (F.col("a.open") + 2 * F.col("b.open") >= 2) & may_be_similar(similarity)
                              & (left >= needed_overlap(F.col("a.size"), F.col("b.size"), similarity))))
 
 
-def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text: str, similarity: float) -> DataFrame:
-    """``id``: the later sets of those ``pairs`` whose words, read from the texts, are similar enough.
+def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text: str, similarity: float, write: Callable[..., DataFrame]) -> DataFrame:
+    """``id``: the later lines of those ``pairs`` whose words, read from the texts, are similar enough.
 
-    One similar earlier set is enough, so the candidate that seems nearest is compared first. The others
-    only matter for sets that it does not settle.
+    One similar earlier line is enough, so the candidate that seems nearest is compared first. The others
+    only matter for lines that it does not settle.
     """
-    pairs = written_table(pairs)
+    pairs = write(pairs)
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(sets.select("id", "place"), "id")
-    by_doc = asked.groupBy("place.doc").agg(F.collect_list(F.struct("id", "place.line")).alias("asked"))
+    by_doc = write(asked.groupBy("place.doc").agg(F.collect_list(F.struct("id", "place.line")).alias("asked")))
     texts = docs.select(text_key(text, "doc_id").alias("doc"), F.col(text).alias("content"))
     found = texts.join(by_doc, "doc").select(F.explode(F.transform(F.array(lines_of(F.col("content"))), lambda ls: F.transform(
         "asked", lambda s: F.struct(s["id"].alias("id"), words_of(F.get(ls, s["line"])).alias("words")))))
         .alias("s")).select(F.explode("s").alias("s"))
-    words = written_table(found.select("s.*").dropDuplicates(["id"]))
+    words = write(found.select("s.*").dropDuplicates(["id"]))
 
     def alike(some: DataFrame) -> DataFrame:
         both = (some.join(words.select(F.col("id").alias("earlier"), F.col("words").alias("before")), "earlier")
                 .join(words.select(F.col("id").alias("later"), "words"), "later"))
         shared = F.size(F.array_intersect("before", "words"))
         similar = shared >= (F.size("before") + F.size("words") - shared) * similarity - 1e-9
-        return written_table(both.where(similar).select(F.col("later").alias("id")).distinct())
+        return write(both.where(similar).select(F.col("later").alias("id")).distinct())
 
     nearest = alike(pairs.groupBy("later").agg(F.min_by("earlier", "apart").alias("earlier")))
     return nearest.union(alike(pairs.join(nearest.withColumnRenamed("id", "later"), "later", "left_anti")))
 
 
-def repeated_sets(docs: DataFrame, sets: DataFrame, text: str, similarity: float) -> DataFrame:
-    """``set``: those similar to an earlier one."""
-    led = verified(docs, sets, leader_candidates(sets, similarity), text, similarity)
-    open_sets = sets.join(led.withColumn("settled", F.lit(True)), "id", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
-    rest = verified(docs, sets, similar_candidates(open_sets, similarity), text, similarity)
-    return led.union(rest).join(sets.select("id", "set"), "id").select("set")
-
-
 def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``(doc, lines)``: for each document key (``text_key(text, doc_id)``) the numbers of the lines to remove.
 
@@ -173,11 +181,17 @@ def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMI
     """
     if not 0 < similarity <= 1 or math.isnan(similarity):
         raise ValueError("similarity must lie above 0 and not above 1")
-    lines, sets = distinct_lines(docs, text, similarity)
-    repeated = written_once(repeated_sets(docs, sets, text, similarity).withColumn("similar", F.lit(True)))
-    firsts = sets.select("set", F.col("place").alias("first")).join(repeated, "set", "left")
-    gone = lines.select("set", "place").join(written_once(firsts), "set").where(F.col("similar") | (F.col("place") != F.col("first")))
-    return gone.groupBy("place.doc").agg(F.array_sort(F.collect_set("place.line")).alias("lines"))
+    with shuffles_removed(docs.sparkSession), temporary_tables(docs.sparkSession) as write:
+        firsts = distinct_lines(docs, text, similarity)
+        sets = write(firsts.repartitionByRange("place").sortWithinPartitions("place").withColumn("id", F.monotonically_increasing_id()))
+        led = verified(docs, sets, leader_candidates(sets, similarity), text, similarity, write)
+        rest = verified(docs, sets, similar_candidates(sets, led, similarity), text, similarity, write)
+        similar = led.union(rest).withColumn("similar", F.lit(True))
+        repeated = write(sets.select("id", "same", "copies", F.struct("place.doc", "place.line").alias("first")).join(similar, "id", "left")
+                         .where(F.col("similar") | (F.col("copies") > 1)).drop("id", "copies"))
+        lines = placed_lines(docs, text).select("same", F.struct("doc", "line").alias("place"))
+        gone = lines.join(repeated, "same").where(F.col("similar") | (F.col("place") != F.col("first")))
+        return written_table(gone.groupBy("place.doc").agg(F.array_sort(F.collect_set("place.line")).alias("lines")))
 
 
 def without_repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -188,5 +202,5 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", similarity: floa
     key, lines = unused_name(docs, "document_key"), unused_name(docs, "repeated_lines")
     gone = repeated_lines(docs, text, similarity).select(F.col("doc").alias(key), F.col("lines").alias(lines))
     rest = F.array_join(F.filter(lines_of(F.col(text)), lambda _, i: ~F.array_contains(lines, i)), "\n")
-    joined = docs.withColumn(key, text_key(text, "doc_id")).join(written_once(gone), key, "left")
+    joined = docs.withColumn(key, text_key(text, "doc_id")).join(gone, key, "left")
     return joined.withColumn(text, F.when(F.col(lines).isNull(), F.col(text)).otherwise(rest)).select(*docs.columns)
