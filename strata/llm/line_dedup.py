@@ -61,8 +61,10 @@ def by_rarity(words: Column, rarity: Column) -> Column:
 
 def smallest_hashes(words: Column) -> Column:
     """The smallest hash of the words under several orders; similar sets agree on most of them."""
-    hashed = (1 << 56) - 1
-    return F.array(*[F.array_min(F.transform(words, lambda w, mask=mask: w.bitwiseAND(hashed).bitwiseXOR(mask))) for mask in LEADER_MASKS])
+    def smallest(mask: int) -> Column:
+        return F.array_min(F.transform(words, lambda word: word.bitwiseAND((1 << 56) - 1).bitwiseXOR(mask)))
+
+    return F.array(*map(smallest, LEADER_MASKS))
 
 
 def parities(words: Column, half: int) -> Column:

@@ -47,3 +47,14 @@ def test_odd_rows_stay_rows(spark):
     assert found.count() == len(content)
     assert found.where(F.col("text").isNull()).count() == sum(r[1] is None for r in content)
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_leaders_settle_most_of_a_large_group(spark):
+    base = prose(7, 60).replace("\n", " ").split()
+    lines = [" ".join(w for at, w in enumerate(base) if at not in (i % 60, i * 7 % 60)) + f" new{i}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    firsts = line_dedup.distinct_lines(docs, "text", 0.8)
+    smallest = firsts.select(F.size(F.array_distinct("smallest")).alias("n")).agg(F.avg("n")).first()[0]
+    assert smallest > 2.5
+    sets = firsts.withColumn("id", F.col("place.doc_id"))
+    assert line_dedup.leader_candidates(sets, 0.8).select("later").distinct().count() > 280
