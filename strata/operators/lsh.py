@@ -7,6 +7,11 @@ signature positions drawn at random (with replacement); vectors sharing a
 table's key share a bucket there. Candidates for a query are the vectors
 sharing any of its L buckets, ranked afterwards by exact cosine.
 
+A near vector often misses a query's bucket by a plane that almost touches the
+query. With ``probes`` above 1 each query also looks into the buckets across the
+planes nearest to it (multi-probe search, Lv and others, 2007). Keys can then be
+longer, so that far fewer vectors are candidates for the same recall.
+
 The planes are one standard-normal draw of shape (D, dim) from NumPy's
 ``default_rng(seed)``; the positions are one integer draw of shape
 (L, bits) from a second generator with the same seed. Both are kept on the
@@ -22,6 +27,7 @@ broadcast, so a huge bucket is never shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +43,9 @@ BROADCAST_PROBE_ROWS = 2_000_000
 # Query sides up to this many rows are scored in one pass over the vectors;
 # each data batch then holds a (queries x batch rows) boolean match matrix.
 BROADCAST_QUERY_ROWS = 2_000
+# Neighbouring buckets lie across up to so many of the nearest planes.
+NEAREST_PLANES = 10
+MOST_CROSSED = 3
 
 
 def _ship() -> None:
@@ -54,12 +63,15 @@ class HyperplaneIndex:
     bits: int = 6
     tables: int = 16
     seed: int = 1234
+    probes: int = 1
     planes: np.ndarray = field(init=False, repr=False)
     positions: np.ndarray = field(init=False, repr=False)
 
     def __post_init__(self):
         if not 1 <= self.bits <= 62:
             raise ValueError("bits must be between 1 and 62 to pack a bucket key into a long")
+        if not 1 <= self.probes <= len(self.crossings()):
+            raise ValueError(f"probes must be between 1 and {len(self.crossings())} for {self.bits} bits")
         self.planes = np.random.default_rng(self.seed).standard_normal((self.n_planes, self.dim))
         self.positions = np.random.default_rng(self.seed).integers(
             0, self.n_planes, size=(self.tables, self.bits))
@@ -74,6 +86,30 @@ class HyperplaneIndex:
         weights = np.left_shift(np.int64(1), np.arange(self.bits, dtype=np.int64))
         return np.einsum("ntb,b->nt", sig[:, self.positions], weights)
 
+    def crossings(self) -> np.ndarray:
+        """(c, p) array of 0/1: the ways to cross up to three of a table's p nearest planes."""
+        near = min(self.bits, NEAREST_PLANES)
+        chosen = [c for n in range(min(near, MOST_CROSSED) + 1) for c in combinations(range(near), n)]
+        ways = np.zeros((len(chosen), near), np.int64)
+        for row, planes in enumerate(chosen):
+            ways[row, list(planes)] = 1
+        return ways
+
+    def probe_keys(self, vectors: np.ndarray) -> np.ndarray:
+        """(n, L, probes) keys of the buckets to search: each vector's own, then those across the nearest planes."""
+        keys, ways = self.bucket_keys(vectors), self.crossings()
+        distances = np.abs(vectors @ self.planes.T)
+        found = np.empty((*keys.shape, self.probes), np.int64)
+        for table, positions in enumerate(self.positions):
+            here = distances[:, positions]
+            nearest = np.argsort(here, axis=1, kind="stable")[:, :ways.shape[1]]
+            cost = np.take_along_axis(here, nearest, axis=1) ** 2 @ ways.T
+            cost[:, 0] = -1
+            cheapest = np.argsort(cost, axis=1, kind="stable")[:, :self.probes]
+            flips = np.left_shift(np.int64(1), nearest) @ ways.T
+            found[:, table] = keys[:, table, None] ^ np.take_along_axis(flips, cheapest, axis=1)
+        return found
+
     # ---------------------------------------------------------------- columns
 
     def signature(self, vector):
@@ -102,6 +138,19 @@ class HyperplaneIndex:
 
         return bucket_keys(vector)
 
+    def probed(self, vector):
+        """Column: ``array<long>`` of the keys to search for a valid vector, ``probes`` for each table in turn."""
+        _ship()
+        index = self
+
+        @F.arrow_udf("array<long>")
+        def probe_keys(v: pa.Array) -> pa.Array:
+            keys = index.probe_keys(list_matrix(v, index.dim))
+            offsets = np.arange(0, keys.size + 1, index.tables * index.probes, dtype=np.int32)
+            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel(), pa.int64()))
+
+        return probe_keys(vector)
+
 
 def hyperplane_signatures(vectors: DataFrame, index: HyperplaneIndex,
                           vector: str = "vector") -> DataFrame:
@@ -119,10 +168,10 @@ def lsh_index(vectors: DataFrame, index: HyperplaneIndex, id_col: str = "vec_id"
 
 def lsh_candidates(queries: DataFrame, table: DataFrame, index: HyperplaneIndex,
                    query_id: str = "query_id", vector: str = "vector") -> DataFrame:
-    """``(query_id, vec_id)``: distinct vectors sharing at least one bucket with each query."""
+    """``(query_id, vec_id)``: distinct vectors in at least one bucket that each query searches."""
     probes = queries.select(F.col(query_id).alias("query_id"),
-                            F.posexplode(index.buckets(F.col(vector))).alias("table_id", "bucket")
-                            ).select("query_id", F.col("table_id").cast("int"), "bucket")
+                            F.posexplode(index.probed(F.col(vector))).alias("at", "bucket")
+                            ).select("query_id", F.floor(F.col("at") / index.probes).cast("int").alias("table_id"), "bucket")
     n_probes = probes.count()
     side = F.broadcast(probes) if n_probes <= BROADCAST_PROBE_ROWS else probes
     return table.join(side, ["table_id", "bucket"]).select("query_id", "vec_id").distinct()
@@ -137,9 +186,9 @@ def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: Hyperp
                            k: int | None = 3, exclude_id: str | None = None) -> DataFrame:
     """``lsh_neighbors`` in one pass over the vectors, for a query side that fits in memory.
 
-    The queries' vectors and bucket keys are broadcast; each Arrow batch of
-    vectors computes its own keys, keeps the rows sharing a bucket with a
-    query in any table, and scores those pairs by exact cosine. Only
+    The queries' vectors and the keys they search are broadcast; each Arrow
+    batch of vectors computes its own keys, keeps the rows in a bucket that a
+    query searches in any table, and scores those pairs by exact cosine. Only
     candidate pairs leave the task; one shuffle by query ranks them. No
     index table is built and no vector is shuffled.
     """
@@ -154,7 +203,10 @@ def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: Hyperp
     q_ids = np.asarray(tbl.column("qid").to_numpy(zero_copy_only=False), np.int64)
     q_mat = list_matrix(tbl.column("qvec"), index.dim)
     q_ex = np.asarray(tbl.column("qex").fill_null(marker).to_numpy(zero_copy_only=False), np.int64)
-    q_keys = index.bucket_keys(q_mat) if len(q_ids) else np.zeros((0, index.tables), np.int64)
+    wanted = index.probe_keys(q_mat) if len(q_ids) else np.zeros((0, index.tables, index.probes), np.int64)
+    by_table = [wanted[:, t].ravel() for t in range(index.tables)]
+    orders = [np.argsort(keys, kind="stable") for keys in by_table]
+    q_keys = [(keys[order], order // index.probes) for keys, order in zip(by_table, orders)]
     bc = spark.sparkContext.broadcast((q_ids, q_mat, q_ex, q_keys))
 
     def score(batches):
@@ -167,8 +219,11 @@ def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: Hyperp
             d_mat = list_matrix(b.column(1), index.dim)
             d_keys = index.bucket_keys(d_mat)
             shared = np.zeros((len(qi), len(d_ids)), dtype=bool)
-            for t in range(index.tables):
-                shared |= qk[:, t][:, None] == d_keys[:, t][None, :]
+            for t, (keys, owner) in enumerate(qk):
+                first = np.searchsorted(keys, d_keys[:, t], "left")
+                n = np.searchsorted(keys, d_keys[:, t], "right") - first
+                within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                shared[owner[np.repeat(first, n) + within], np.repeat(np.arange(len(n)), n)] = True
             shared &= qx[:, None] != d_ids[None, :]
             rows, cols_ = np.nonzero(shared)
             sims = pair_cosine(qm[rows], d_mat[cols_], qn[rows], row_norms(d_mat)[cols_])

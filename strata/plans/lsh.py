@@ -1,8 +1,8 @@
 """Approximate cosine search over word vectors with random-hyperplane hashing.
 
-Defaults: 64 planes, 6 sampled bits per table, 16 tables, seed 1234. With
-these, a table's bucket holds about 1/64 of the vectors, so each query
-probes a few tables' worth of candidates instead of every vector.
+Defaults: 128 planes, 16 sampled bits per table, 24 tables, seed 1234. Buckets
+are small, and each query searches 64 of them per table: its own and those
+across the planes nearest to it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from strata.sources.tables import read_table
 
 
 def default_index(dim: int = WORD_DIM) -> ops.HyperplaneIndex:
-    return ops.HyperplaneIndex(dim=dim, n_planes=64, bits=6, tables=16, seed=1234)
+    return ops.HyperplaneIndex(dim=dim, n_planes=128, bits=16, tables=24, seed=1234, probes=64)
 
 
 def _valid(spark, tables_dir):
@@ -36,12 +36,12 @@ def hyperplane_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lsh_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(table_id, bucket, vec_id)``: every valid vector filed in each of the 16 tables."""
+    """``(table_id, bucket, vec_id)``: every valid vector filed in each of the 24 tables."""
     return ops.lsh_index(_valid(spark, tables_dir), default_index())
 
 
 def lsh_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(query_id, query_word, vec_id, word)``: vectors sharing a bucket with each query word."""
+    """``(query_id, query_word, vec_id, word)``: vectors in a bucket that each query word searches."""
     valid = _valid(spark, tables_dir)
     index = default_index()
     queries = _queries(spark, tables_dir, valid)

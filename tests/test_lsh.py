@@ -103,3 +103,36 @@ def test_query_without_candidates_has_no_rows(spark):
     queries = spark.createDataFrame([(1, [-1.0, -1.0, -0.5])], "query_id long, vector array<double>")
     assert lsh.lsh_neighbors_streamed(queries, df, index, k=3).count() == 0
     assert lsh.lsh_candidates(queries, lsh.lsh_index(df, index), index).count() == 0
+
+
+def test_probes_cross_the_nearest_planes():
+    index = lsh.HyperplaneIndex(dim=6, n_planes=12, bits=5, tables=3, seed=4, probes=9)
+    vector = np.random.default_rng(1).normal(size=(1, 6))
+    own, found = index.bucket_keys(vector)[0], index.probe_keys(vector)[0]
+    for t, positions in enumerate(index.positions):
+        distance = np.abs(vector[0] @ index.planes[positions].T) ** 2
+        cost = {own[t] ^ flips: sum(distance[b] for b in range(5) if flips >> b & 1)
+                for flips in range(32) if bin(flips).count("1") <= 3}
+        assert found[t][0] == own[t]
+        assert np.allclose([cost[key] for key in found[t]], sorted(cost.values())[:9])
+
+
+def test_probing_agrees_in_both_searches(spark):
+    rows, df = _data(spark, n=300)
+    index = lsh.HyperplaneIndex(dim=8, n_planes=32, bits=8, tables=3, seed=9, probes=12)
+    queries = spark.createDataFrame([(1, rows[3][1]), (2, rows[0][1]), (3, rows[50][1])], "query_id long, vector array<double>")
+    keys, asked = index.bucket_keys(np.array([v for _, v in rows])), index.probe_keys(np.array([rows[i][1] for i in (3, 0, 50)]))
+    plain = {(q + 1, i) for q in range(3) for i in range(300) if any(keys[i, t] in asked[q, t] for t in range(3))}
+    joined = lsh.lsh_candidates(queries, lsh.lsh_index(df, index), index).collect()
+    streamed = lsh.lsh_neighbors_streamed(queries, df, index, k=None).collect()
+    assert {(r.query_id, r.vec_id) for r in joined} == {(r.query_id, r.vec_id) for r in streamed} == plain
+
+
+def test_few_vectors_are_candidates_and_recall_is_high(spark, data_root):
+    from strata.plans import lsh as plans
+    from strata.sources.tables import read_table
+    tables = f"{data_root}/sf0.1"
+    recall = plans.lsh_recall(spark, tables).agg({"exact": "sum", "found": "sum"}).first()
+    assert recall["sum(found)"] >= 0.9 * recall["sum(exact)"]
+    pairs = read_table(spark, tables, "word_vectors").count() * plans.lsh_candidates(spark, tables).select("query_id").distinct().count()
+    assert plans.lsh_candidates(spark, tables).count() < 0.07 * pairs
