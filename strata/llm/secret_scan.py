@@ -39,9 +39,14 @@ def secrets_in(text: str | None) -> list[tuple[int, int, int, str]]:
     found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= SHORTEST_VALUE]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX_RUN.finditer(text)]
-    taken = [(start, end) for start, _, end, _ in found]
-    found += [(m.start(), 3, m.end(), m[0]) for m in OPAQUE.finditer(text)
-              if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken)]
+    taken = sorted((start, end) for start, _, end, _ in found)
+    at = furthest = 0
+    for m in OPAQUE.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            furthest = max(furthest, taken[at][1])
+            at += 1
+        if furthest <= m.start() and looks_random(m[0]):
+            found.append((m.start(), 3, m.end(), m[0]))
     return sorted(found)
 
 

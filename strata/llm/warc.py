@@ -28,8 +28,9 @@ from strata.llm.storage import open_folder
 DERIVED_SCHEMA = ("array<struct<warc_type:string,record_id:string,refers_to:string,target_uri:string,date:string,"
                   "source_digest:string,block_digest:string,record:binary>>")
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
+# What is never closed is hidden to the end of the page, as in browsers.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
 LINK = re.compile(r"""<(?:a|link|img)\b[^>]*?\b(?:href|src)\s*=\s*["']?([^"'\s>]+)""", re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|nav|header|footer|title|head|body|blockquote|pre)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
@@ -120,9 +121,28 @@ def without_codings(body: bytes, codings: str) -> bytes:
     return body
 
 
+def with_whole_tags(page: str) -> tuple[str, str]:
+    """The page up to its last ``>``, and the rest, which holds no whole tag: each search for a tag's end then finds one."""
+    end = page.rfind(">") + 1
+    return page[:end], page[end:]
+
+
+def title_of(page: str) -> str | None:
+    start = TITLE.search(with_whole_tags(page)[0])
+    end = start and TITLE_END.search(page, start.end())
+    return html.unescape(page[start.end():end.start()]).strip() if end else None
+
+
+def links_in(page: str) -> list[str]:
+    """Where the page's links and images lead, each once, in order."""
+    found = (LINK.match(tag[0]) for tag in TAG.finditer(with_whole_tags(page)[0]))
+    return list(dict.fromkeys(link[1] for link in found if link))
+
+
 def page_text(page: str) -> str:
     """What a reader sees, one line per block element, without markup."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
+    tagged, rest = with_whole_tags(HIDDEN.sub(" ", page))
+    text = TAG.sub(lambda tag: "\n" if BREAK.match(tag[0]) else "", tagged) + rest
     return LINES.sub("\n", SPACES.sub(" ", html.unescape(text))).strip()
 
 
@@ -141,9 +161,8 @@ def derived_records(record: bytes | None) -> list[dict]:
     except LookupError:
         page = content.decode("utf-8", "replace")
     source, payload = value_of(headers, "WARC-Record-ID"), value_of(headers, "WARC-Payload-Digest") or digest(body)
-    title = TITLE.search(page)
     about = {"WARC-Header": headers, "HTTP-Status": status, "HTTP-Header": fields, "Payload-Digest": payload,
-             "Title": html.unescape(title[1]).strip() if title else None, "Links": list(dict.fromkeys(LINK.findall(page)))}
+             "Title": title_of(page), "Links": links_in(page)}
     blocks = (("metadata", "application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace")),
               ("conversion", "text/plain", page_text(page).encode("utf-8", "replace")))
     made = []

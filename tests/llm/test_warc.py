@@ -83,3 +83,13 @@ def test_repeated_fields_are_all_kept():
     facts = json.loads(warc.split_record(warc.derived_records(head + http)[0]["record"])[1])
     assert facts["HTTP-Header"] == {"Set-Cookie": ["a=1", "b=2", "c=3"], "X-Own": "1"}
     assert facts["WARC-Header"]["WARC-Concurrent-To"] == ["<b>", "<c>"]
+
+
+def test_broken_markup_of_a_very_long_page():
+    for part in ("<a ", "<!-- ", "<script>", "<title>", "<title ", "<p"):
+        page = "<p>seen</p>" + part * 300_000
+        assert warc.page_text(page).startswith("seen") and warc.title_of(page) is None and warc.links_in(page) == []
+        assert warc.links_in(page + ">") == []
+    assert warc.page_text("one<!-- never closed <p>two") == "one"
+    assert warc.title_of("<title>a &amp; b</title>") == "a & b"
+    assert warc.links_in("<a class=x href='u'>v</a><img src=w><a href=u>") == ["u", "w"]
