@@ -39,15 +39,14 @@ def run_hashes(units: np.ndarray, size: int) -> np.ndarray:
     return units if length == size else mixed(units[:length - size], units[size - length:])
 
 
-def smallest_in_span(values: np.ndarray, span: int) -> np.ndarray:
-    """Where the first smallest value lies in each run of ``span`` values."""
-    def first(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(values[b] < values[a], b, a)
-
-    best, length = np.arange(len(values)), 1
+def smallest_in_span(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Where the first smallest hash lies in each run of ``span`` hashes; only their upper 32 bits count."""
+    low = np.uint64(32)
+    best, length = (hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64), 1
     while 2 * length <= span:
-        best, length = first(best[:-length], best[length:]), 2 * length
-    return best if length == span else first(best[:length - span], best[span - length:])
+        best, length = np.minimum(best[:-length], best[length:]), 2 * length
+    best = best if length == span else np.minimum(best[:length - span], best[span - length:])
+    return (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 @dataclass
@@ -80,15 +79,13 @@ def single_windows(units: np.ndarray, found: Regions, window: int) -> tuple[np.n
 
 def anchored_regions(units: np.ndarray, lengths: np.ndarray, window: int, gram: int) -> Regions:
     """The regions of several texts whose units follow each other; starts count from the first text."""
-    ends = np.cumsum(lengths)
     if len(units) < window:
         return Regions(*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64), np.zeros(0, bool))
     grams = run_hashes(units, gram)
     place = smallest_in_span(grams, window - gram + 1)
-    starts = np.arange(len(place))
-    text = np.searchsorted(ends, starts, "right")
-    inside = starts + window <= ends[text]
-    starts, text, place = starts[inside], text[inside], place[inside]
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    starts = np.flatnonzero(text[:len(place)] == text[window - 1:])
+    text, place = text[starts], place[starts]
     if not len(starts):
         return anchored_regions(units[:0], lengths, window, gram)
     anchor = grams[place]
@@ -137,10 +134,12 @@ def shared_regions(texts: DataFrame, units_of: Callable[[str | None], np.ndarray
             for first, units, lengths in grouped(batch.column("text"), units_of):
                 found = anchored_regions(units, lengths, window, gram)
                 twice = found.where(found.several)
-                seen = np.stack([np.r_[found.text, twice.text].astype(np.uint64), np.r_[found.anchor, twice.anchor]])
-                pairs, times = np.unique(seen, axis=1, return_counts=True)
-                yield pa.RecordBatch.from_pydict({"key": batch.column("key").take(pa.array(pairs[0].astype(np.int64) + first)),
-                                                  "anchor": pairs[1].astype(np.int64), "times": times})
+                text, anchor = np.r_[found.text, twice.text], np.r_[found.anchor, twice.anchor]
+                order = np.lexsort((anchor, text))
+                text, anchor = text[order], anchor[order]
+                new = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])][:len(text)])
+                yield pa.RecordBatch.from_pydict({"key": batch.column("key").take(pa.array(text[new] + first)),
+                                                  "anchor": anchor[new].astype(np.int64), "times": np.diff(np.r_[new, len(text)])})
 
     def cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

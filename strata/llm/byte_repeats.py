@@ -38,6 +38,9 @@ def later_windows(strings: list[bytes], length: int) -> np.ndarray:
     cuts = np.unique(np.r_[np.searchsorted(starts, np.arange(0, starts[-1], size)), len(strings)])
     shards = [sorted_shard(strings[a:b], int(starts[a])) for a, b in zip(cuts[:-1], cuts[1:])]
     place, interval = merged_intervals(shards, length)
+    shared = np.r_[False, interval[1:] == interval[:-1]]
+    shared[:-1] |= shared[1:]
+    place, interval = place[shared], interval[shared]
     string = np.searchsorted(starts, place, "right") - 1
     offset = place - starts[string]
     whole = offset + length < starts[string + 1] - starts[string]

@@ -1,8 +1,9 @@
 """Burrows-Wheeler transforms of string collections, merged by refining how they interleave.
 
-Each shard is sorted on its own. The merged order starts as one shard after the other; every round puts
-the entries in order of one more leading byte, reading only the shards' transforms. Entries that are still
-together after as many rounds share a common prefix of that length: a repeated interval.
+Each shard is sorted on its own. Its transform tells where the rest of every suffix stands, so the shards are
+merged by reading their transforms only: entries are put in order of a few leading bytes, and every round
+doubles that number. Entries that no other one equals any more are settled and take no part in later rounds.
+Those still together at the end share a common prefix of the asked length: a repeated interval.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 MOST_SHARDS = 250
+PACKED = 8
 
 
 @dataclass
@@ -23,6 +25,34 @@ class Shard:
     strings: int
 
 
+def by_leading_bytes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries in order of their packed leading bytes, the rank of each, and the positions that are not settled.
+
+    Equal entries have the rank of the first of them. One that ends within these bytes equals no other.
+    """
+    order = np.argsort(codes, kind="stable")
+    held = codes[order]
+    new = np.r_[True, held[1:] != held[:-1]] | (held & np.uint64(255) == 0)
+    rank = np.empty(len(codes), np.int64)
+    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(codes)), 0))
+    return order, rank, np.flatnonzero(~(new & np.r_[new[1:], True]))
+
+
+def refined(order: np.ndarray, rank: np.ndarray, open_at: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Put the entries at the positions ``open_at`` in order of what follows, and return those still not settled.
+
+    ``rest`` names for each of them the entry that starts where its known prefix ends. Changes ``order`` and ``rank``.
+    """
+    keys = rank[order[open_at]] * len(rank) + rank[rest]
+    by_key = np.argsort(keys)
+    entry, keys = order[open_at][by_key], keys[by_key]
+    new = np.r_[True, keys[1:] != keys[:-1]]
+    first = np.flatnonzero(new)
+    order[open_at] = entry
+    rank[entry] = np.repeat(open_at[first], np.diff(np.r_[first, len(keys)]))
+    return open_at[~(new & np.r_[new[1:], True])]
+
+
 def sorted_shard(strings: list[bytes], first: int) -> Shard:
     """Sort all suffixes; ``first`` is where the shard's first string starts in the collection.
 
@@ -30,42 +60,42 @@ def sorted_shard(strings: list[bytes], first: int) -> Shard:
     UTF-8 allows as it never uses 255.
     """
     joined = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8)
-    ends = np.flatnonzero(joined == 255)
-    symbols = np.where(joined == 255, 0, joined + 1).astype(np.uint8)
-    rank = symbols.astype(np.int64) + len(ends)
-    rank[ends] = np.arange(len(ends))
-    step = 1
-    while True:
-        following = np.r_[rank[step:], np.full(min(step, len(rank)), -1)][:len(rank)]
-        keys = rank * (len(rank) + 300) + following + 1
-        order = np.argsort(keys, kind="stable")
-        new = np.cumsum(np.r_[False, keys[order[1:]] != keys[order[:-1]]])
-        rank = np.empty_like(rank)
-        rank[order] = new
-        if new[-1] == len(rank) - 1:
-            return Shard(order + first, symbols[order - 1], len(ends))
-        step *= 2
+    symbols = joined + np.uint8(1)
+    codes, known = symbols.astype(np.uint64), 1
+    while known < PACKED:
+        following = np.r_[codes[known:], np.zeros(min(known, len(codes)), np.uint64)][:len(codes)]
+        codes = (codes << np.uint64(8 * known)) | np.where(codes & np.uint64(255) == 0, np.uint64(0), following)
+        known *= 2
+    order, rank, open_at = by_leading_bytes(codes)
+    while len(open_at):
+        open_at = refined(order, rank, open_at, order[open_at] + known)
+        known *= 2
+    return Shard(order + first, symbols[order - 1], int(np.count_nonzero(symbols == 0)))
 
 
 def merged_intervals(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of all suffixes in merged order, and the interval of each: equal where ``length`` bytes agree."""
-    sizes = [len(s.place) for s in shards]
-    before = np.concatenate([s.before for s in shards])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), sizes)
-    marks = np.repeat(np.arange(len(shards), dtype=np.uint8), [s.strings for s in shards])
-    block, blocks = np.zeros(len(source), np.int64), 1
-    for _ in range(length):
-        symbols = np.empty_like(before)
-        symbols[np.argsort(source, kind="stable")] = before
-        order = np.argsort(symbols, kind="stable")
-        source, block, symbols = source[order], block[order], symbols[order]
-        source[:len(marks)] = marks
-        new = np.r_[False, (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])]
-        new[1:len(marks) + 1] = True
-        block = np.cumsum(new)
-        if block[-1] + 1 == blocks:
-            break
-        blocks = block[-1] + 1
-    place = np.empty(len(source), np.int64)
-    place[np.argsort(source, kind="stable")] = np.concatenate([s.place for s in shards])
-    return place, block
+    rests, begin = [], 0
+    for shard in shards:
+        rest = np.argsort(shard.before, kind="stable")
+        rest[:shard.strings] = np.arange(shard.strings)
+        rests.append(rest + begin)
+        begin += len(rest)
+    jumps = [np.concatenate(rests)]
+    codes, known = np.concatenate([np.sort(s.before) for s in shards]).astype(np.uint64), 1
+    while known < PACKED and 2 * known <= length:
+        codes = (codes << np.uint64(8 * known)) | codes[jumps[-1]]
+        jumps.append(jumps[-1][jumps[-1]])
+        known *= 2
+    order, rank, open_at = by_leading_bytes(codes)
+    while known < length and len(open_at):
+        step, rest = min(known, length - known), order[open_at]
+        while step >> len(jumps):
+            jumps.append(jumps[-1][jumps[-1]])
+        for power, jump in enumerate(jumps):
+            if step >> power & 1:
+                rest = jump[rest]
+        # The known prefix is as long as the one that follows, or they overlap at the end.
+        open_at = refined(order, rank, open_at, rest)
+        known += step
+    return np.concatenate([s.place for s in shards])[order], rank[order]

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import anchors, byte_repeats, passages
+from strata.llm import anchors, byte_repeats, passages, transforms
 from strata.llm.transforms import merged_intervals, sorted_shard
 from tests.llm.texts import DOCUMENTS, changed, odd_rows, prose
 
@@ -53,6 +53,25 @@ def test_merged_transforms_find_equal_prefixes():
     assert len(groups) == len({p for prefixes in groups.values() for p in prefixes}) < whole
 
 
+def test_settled_entries_leave_the_merge(monkeypatch):
+    """Only what still repeats is put in order again, in few rounds, so that long common prefixes stay cheap."""
+    sizes = []
+
+    def counted(order, rank, open_at, rest, refine=transforms.refined):
+        sizes.append(len(open_at))
+        return refine(order, rank, open_at, rest)
+
+    draw = random.Random(3)
+    strings = [bytes(draw.randrange(200) for _ in range(300)) for _ in range(20)]
+    strings.append(strings[0][50:200] + b"!")
+    shards = [sorted_shard(strings[:10], 0), sorted_shard(strings[10:], 3010)]
+    monkeypatch.setattr(transforms, "refined", counted)
+    place, interval = merged_intervals(shards, 100)
+    assert len(sizes) <= 7 and max(sizes) <= 2 * 150
+    assert len(place) == len(set(place)) == sum(len(s) + 1 for s in strings)
+    assert len(set(interval)) == len(place) - 51
+
+
 def plain_bytes(rows: list[tuple[int, bytes]], length: int) -> dict[int, tuple[int, bytes]]:
     seen: dict[bytes, int] = {}
     found = {}
