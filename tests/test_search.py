@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from strata.operators import search
+from strata.operators import neighbors, search
 from strata.operators.neighbors import nearest_neighbors
 
 
@@ -63,6 +65,33 @@ def test_every_strategy_matches_brute_force(spark, metric, limit, exclude):
         assert [s for _, s in by_query[q]] == pytest.approx([s for _, s in rows], rel=1e-12, abs=1e-12)
 
 
+def test_a_few_queries_are_sent_to_the_data(spark, monkeypatch):
+    """The smaller side goes through the driver, whatever the search."""
+    sent = []
+
+    def counted(*args, collect=neighbors._collect_side, **kwargs):
+        sent.append(collect(*args, **kwargs))
+        return sent[-1]
+
+    monkeypatch.setattr(neighbors, "_collect_side", counted)
+    draw = random.Random(4)
+    vectors = spark.createDataFrame([(i, f"w{i}", [draw.gauss(0, 1) for _ in range(6)]) for i in range(300)],
+                                    "vec_id long, word string, vector array<float>")
+    words = spark.createDataFrame([(1, "w7"), (2, "w9")], "query_id long, word string")
+    asked = vectors.where("vec_id < 2").select(F.col("vec_id").alias("query_id"), "vector")
+    assert search.cosine_scores(words, vectors, dim=6).count() == 600
+    assert search.word_neighbor_report(words, vectors, dim=6).count() == 6
+    assert search.vector_query_neighbors(asked, vectors, dim=6).count() == 6
+    assert search.nearest_word_report(asked, vectors, dim=6).count() == 2
+    assert [len(ids) for ids, *_ in sent] == [2, 2, 2, 2]
+
+
+def test_cosines_of_blocks_equal_those_of_a_broadcast(spark):
+    _, _, ddf, qdf = _frames(spark)
+    few, blocks = (neighbors.all_cosines(qdf, ddf, dim=6, broadcast_limit=limit, block_rows=16) for limit in (1 << 20, 10))
+    assert few.count() == qdf.count() * ddf.count() and sorted(few.collect()) == sorted(blocks.collect())
+
+
 def test_exclusion_and_fewer_rows_than_k(spark):
     data = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])]
     ddf = spark.createDataFrame(data, "id long, vector array<double>")
