@@ -199,7 +199,7 @@ class NearestSoFar:
     """
 
     def __init__(self, q_ids: np.ndarray, q: np.ndarray, k: int, metric: str, q_exclude: np.ndarray,
-                 queries_at_once: int = 1024, rows_at_once: int = 4096, pairs_at_once: int = 1 << 17):
+                 queries_at_once: int = 1024, rows_at_once: int = 1024, pairs_at_once: int = 1 << 17):
         if metric not in ("cosine", "euclidean"):
             raise ValueError(f"unknown metric {metric!r}")
         self.ids, self.q, self.k, self.exclude = q_ids, q, k, q_exclude
