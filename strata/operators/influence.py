@@ -21,9 +21,11 @@ from strata.session import temporary_tables
 LINKS_PER_PART = 100_000
 
 
-def linked_accounts(parsed: DataFrame, written: Callable[..., DataFrame], links_per_part: int) -> tuple[DataFrame, DataFrame]:
-    """``links(sender, part, receiver, share)`` and ``accounts(user_id, degree, parts)``, as ``written`` tables.
+def linked_accounts(parsed: DataFrame, written: Callable[..., DataFrame], links_per_part: int,
+                    name: str = "user_id") -> tuple[DataFrame, DataFrame]:
+    """``links(sender, part, receiver, share)`` and ``accounts(id, user_id, degree, parts)``, as ``written`` tables.
 
+    Links name accounts by ``name``: their ``user_id``, or the number ``id``, which takes less room in every round.
     Repeated targets are one link with a larger ``share`` of the sender's targets. ``degree`` is 0 for
     accounts that follow nobody, ``parts`` the number of parts that an account's links lie in.
     """
@@ -32,18 +34,22 @@ def linked_accounts(parsed: DataFrame, written: Callable[..., DataFrame], links_
                    F.struct(F.col("dst").alias("user_id"), F.lit(0).cast("long").alias("degree"), F.lit(0).alias("links")))
     silent = parsed.select("user_id", F.lit(0).cast("long").alias("degree"), F.lit(0).alias("links"))
     accounts = written(follows.select(F.inline(ends)).union(silent).groupBy("user_id").agg(
-        F.sum("degree").alias("degree"), F.ceil(F.sum("links") / links_per_part).cast("int").alias("parts")))
+        F.sum("degree").alias("degree"), F.ceil(F.sum("links") / links_per_part).cast("int").alias("parts"))
+        .withColumn("id", F.monotonically_increasing_id()))
     links = follows.join(accounts, F.col("src") == F.col("user_id")).select(
-        F.col("src").alias("sender"), F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"),
+        F.col(name).alias("sender"), F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"),
         F.col("dst").alias("receiver"), (F.col("times") / F.col("degree")).alias("share"))
+    if name != "user_id":
+        named = accounts.select(F.col("user_id").alias("receiver"), F.col(name).alias("named"))
+        links = links.join(named, "receiver").select("sender", "part", F.col("named").alias("receiver"), "share")
     return written(links, "sender", "part"), accounts
 
 
-def handed_out(links: DataFrame, accounts: DataFrame, what: str) -> DataFrame:
+def handed_out(links: DataFrame, accounts: DataFrame, what: str, name: str = "user_id") -> DataFrame:
     """``links`` with the column ``what`` of their senders."""
     parts = F.sequence(F.lit(0), F.col("parts") - 1)
     sent = accounts.where(F.col("parts") > 0).select(
-        F.col("user_id").alias("sender"), F.explode(parts).alias("part"), what)
+        F.col(name).alias("sender"), F.explode(parts).alias("part"), what)
     return links.join(sent, ["sender", "part"])
 
 
@@ -72,25 +78,23 @@ def influence_scores(parsed: DataFrame, damping: float = 0.85, tolerance: float
     if not 0 < damping < 1 or not tolerance > 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
     with temporary_tables(parsed.sparkSession) as written:
-        links, accounts = linked_accounts(parsed, written, links_per_part)
+        links, accounts = linked_accounts(parsed, written, links_per_part, "id")
         n = accounts.count()
         if not n:
             return accounts.select("user_id", F.lit(0.0).alias("score")).checkpoint()
         move = F.abs(F.col("score") - F.col("before"))
         silent = F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("score"))), F.lit(0.0))
-        scores = accounts.withColumn("score", F.lit(1 / n))
+        scores = accounts.select("id", "degree", "parts", F.lit(1 / n).alias("score"))
         spare, left = scores.agg(silent).first()[0], math.inf
         while left > tolerance:
-            gained = handed_out(links, scores, "score").select(
-                F.col("receiver").alias("user_id"), (F.col("share") * F.col("score")).alias("gain"),
-                *[F.lit(None).cast(t).alias(c) for c, t in (("degree", "long"), ("parts", "int"), ("before", "double"))])
-            own = scores.select("user_id", F.lit(0.0).alias("gain"), "degree", "parts", F.col("score").alias("before"))
-            scores = written(gained.union(own).groupBy("user_id")
-                             .agg(F.sum("gain").alias("gain"), *[F.max(c).alias(c) for c in ("degree", "parts", "before")])
-                             .withColumn("score", F.lit((1 - damping) / n) + damping * (F.col("gain") + F.lit(spare / n))))
+            gains = handed_out(links, scores, "score", "id").groupBy(F.col("receiver").alias("id")).agg(
+                F.sum(F.col("share") * F.col("score")).alias("gain"))
+            gain = F.coalesce("gain", F.lit(0.0))
+            scores = written(scores.withColumnRenamed("score", "before").join(gains, "id", "left").select(
+                "id", "degree", "parts", "before", (F.lit((1 - damping) / n) + damping * (gain + F.lit(spare / n))).alias("score")))
             spare, largest, total = scores.agg(silent, F.max(move / F.col("score")), F.sum(move)).first()
-            left = still_to_move(largest, total, (1 - damping) / n, damping)
-        return scores.select("user_id", "score").checkpoint()
+            scores, left = scores.drop("before"), still_to_move(largest, total, (1 - damping) / n, damping)
+        return accounts.join(scores, "id").select("user_id", "score").checkpoint()
 
 
 def audience_sizes(parsed: DataFrame, hops: int = 3, precision: int = 11,

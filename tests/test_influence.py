@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from strata.operators.influence import audience_sizes, influence_scores
+from strata.operators.influence import audience_sizes, influence_scores, linked_accounts
 from strata.operators.suggestions import follow_suggestions
 from strata.sources.follow import parse_follow_lines
 
@@ -96,3 +96,12 @@ def test_suggestions_equal_brute_force_with_a_hub(spark, paths_per_part):
             want.add((a, rank, c, n))
     got = follow_suggestions(_parsed(spark, lines), paths_per_part=paths_per_part).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_scores_travel_under_numbers(spark):
+    parsed = _parsed(spark, ["a long account name: b c", "b: c", "c: b b"])
+    links, accounts = linked_accounts(parsed, lambda df, *keys: df.localCheckpoint(), 7, "id")
+    names = {r.id: r.user_id for r in accounts.collect()}
+    assert len(names) == 3 and dict(links.dtypes)["receiver"] == "bigint"
+    assert {(names[r.sender], names[r.receiver], r.share) for r in links.collect()} == {
+        ("a long account name", "b", 0.5), ("a long account name", "c", 0.5), ("b", "c", 1.0), ("c", "b", 1.0)}
