@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,20 +21,36 @@ def unused_name(df: DataFrame, base: str) -> str:
 
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+EARLY_FILTERS = {f"{BLOOM_FILTER}.enabled": "true", f"{BLOOM_FILTER}.applicationSideScanSizeThreshold": "0",
+                 f"{BLOOM_FILTER}.creationSideThreshold": "1t", f"{BLOOM_FILTER}.expectedNumItems": "4000000",
+                 f"{BLOOM_FILTER}.numBits": str(1 << 25)}
 
 
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """These settings hold in the block, the earlier ones after it."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def rows_filtered_before_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Large joins in this block first drop rows without a partner, by a Bloom filter, and shuffle only the rest."""
+    return settings(spark, EARLY_FILTERS)
+
+
+def shuffles_removed(spark: SparkSession) -> AbstractContextManager[None]:
     """Shuffle files of the jobs in this block go as soon as a job has ended.
 
     What such a job has written is all that later steps read, so its shuffles would only fill the disks.
     """
-    before = spark.conf.get(CLEAN_UP, None)
-    spark.conf.set(CLEAN_UP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
+    return settings(spark, {CLEAN_UP: "true"})
 
 
 def written_once(df: DataFrame) -> DataFrame:

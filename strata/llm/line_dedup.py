@@ -14,17 +14,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.frames import shuffles_removed, text_key, unused_name, written_table
+from strata.llm.frames import rows_filtered_before_joins, shuffles_removed, text_key, unused_name, written_table
 from strata.session import temporary_tables
 
 SIMILARITY = 0.8
 FREQUENCY_CELLS = 1 << 15
-LEADER_MASKS = (0x00, 0xA5C3965A3C69B7, 0x5B2E81D47A13CE)
+OTHER_ORDER = 0x5AA5C3965A3C69B7
 
 
 def spaced(text: Column) -> Column:
     """``text`` with spaces for all other white space, so that words are split at one character."""
-    return F.translate(text, "\t\n\x0b\x0c\r", "     ")
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
 
 
 def words_of(line: Column) -> Column:
@@ -38,46 +40,42 @@ def lines_of(text: Column) -> Column:
 
 
 def cell_of(word_hash: Column) -> Column:
-    return F.pmod(word_hash, F.lit(FREQUENCY_CELLS)).cast("int")
+    return F.hash(word_hash).bitwiseAND(FREQUENCY_CELLS - 1)
 
 
 def word_rarity(docs: DataFrame, text: str) -> Column:
     """How often words occur in the corpus, as an array of frequency classes by hash cell.
 
-    The class is the binary logarithm of all occurrences in a cell. The array has a fixed size; words
-    that share a cell share its class, which costs time at most, as any common order is exact.
+    The class follows the logarithm of all occurrences in a cell and stands in the top bits. The array has a fixed
+    size; words that share a cell share its class, which costs time at most, as any common order is exact.
     """
     words = docs.select(F.explode(F.split(spaced(F.col(text)), " ")).alias("word"))
     counted = words.groupBy(cell_of(F.xxhash64("word")).alias("cell")).count()
-    classes = dict(counted.select("cell", F.log2("count").cast("int")).collect())
-    return F.split(F.lit(",".join(str(classes.get(c, 0)) for c in range(FREQUENCY_CELLS))), ",").cast("array<tinyint>")
+    classes = dict(counted.select("cell", F.least(3 * F.log2("count"), F.lit(127)).cast("int")).collect())
+    return F.split(F.lit(",".join(str(classes.get(c, 0) << 56) for c in range(FREQUENCY_CELLS))), ",").cast("array<long>")
 
 
 def by_rarity(words: Column, rarity: Column) -> Column:
     """The words as numbers that sort from rare to common: the frequency class above 56 bits of hash."""
-    return F.sort_array(F.transform(words, lambda h: F.shiftleft(F.get(rarity, cell_of(h)).cast("long"), 56)
-                                    .bitwiseOR(F.shiftrightunsigned(h, 8))))
+    return F.sort_array(F.transform(words, lambda h: F.get(rarity, cell_of(h)).bitwiseOR(F.shiftrightunsigned(h, 8))))
 
 
 def smallest_hashes(words: Column) -> Column:
-    """The smallest hash of the words under several orders; similar sets agree on most of them."""
-    def smallest(mask: int) -> Column:
-        return F.array_min(F.transform(words, lambda word: word.bitwiseAND((1 << 56) - 1).bitwiseXOR(mask)))
+    """The first hash of the words under several orders; similar sets agree on most of them."""
+    return F.array(F.array_min(words), F.array_max(words), F.array_min(F.transform(words, lambda word: word.bitwiseXOR(OTHER_ORDER))))
 
-    return F.array(*map(smallest, LEADER_MASKS))
 
+def parities(words: Column, counted: Callable[[Column], Column]) -> Column:
+    """64 bits that tell whether an odd number of the words ``counted`` as 1, not 0, falls on each.
 
-def parities(words: Column, half: int) -> Column:
-    """Half of 128 bits that tell whether an odd number of words falls on each: sets differ in as many words as bits, or more."""
-    def flip(bits: Column, word: Column) -> Column:
-        here = F.shiftright(word, 6).bitwiseAND(1).bitwiseXOR(half)
-        return bits.bitwiseXOR(F.call_function("shiftleft", here, word.bitwiseAND(63).cast("int")))
-
-    return F.aggregate(words, F.lit(0).cast("long"), flip)
+    A shift by a hash uses its last six bits.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", counted(word), F.hash(word))))
 
 
 def words_apart() -> Column:
-    """In how many words ``a`` and ``b`` differ at least."""
+    """In how many words ``a`` and ``b`` differ at least: each word falls on one of 128 bits."""
     return sum(F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}"))) for bits in ("low", "high"))
 
 
@@ -103,17 +101,23 @@ def distinct_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
     """The distinct lines with words, by their first place: word counts, parities, rarest words and smallest hashes."""
     rarity = word_rarity(docs, text)
 
-    def described(words: Column) -> Column:
+    def described(hashes: Column) -> Column:
+        return F.get(F.transform(F.array(by_rarity(hashes, rarity)), lambda words: F.struct(
+            F.size(words).alias("size"), parities(words, lambda word: word.bitwiseAND(1)).alias("low"),
+            parities(words, lambda _: F.lit(1).cast("long")).alias("all"), prefix(words).alias("prefix"),
+            smallest_hashes(hashes).alias("smallest"))), 0)
+
+    def prefix(words: Column) -> Column:
         size = F.size(words)
-        prefix = F.slice(words, 1, (size - F.ceil(size * F.lit(similarity) - 1e-9) + 1).cast("int"))
-        return F.struct(size.alias("size"), parities(words, 1).alias("low"), parities(words, 0).alias("high"),
-                        F.transform(prefix, lambda w: F.hash(w)).alias("prefix"), smallest_hashes(words).alias("smallest"))
+        first = F.slice(words, 1, (size - F.ceil(size * F.lit(similarity) - 1e-9) + 1).cast("int"))
+        return F.transform(first, lambda word: F.hash(word))
 
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "line")
     lines = placed_lines(docs, text).select("same", place.alias("place"), F.explode(
-        F.transform(F.array(by_rarity(words_of(F.col("content")), rarity)), described)).alias("words")).where(F.col("words.size") > 0)
+        F.transform(F.array(words_of(F.col("content"))), described)).alias("words")).where(F.col("words.size") > 0)
     return (lines.groupBy("same").agg(F.min(F.struct("place", "words")).alias("first"), F.count(F.lit(1)).alias("copies"))
-            .select("same", "copies", "first.place", "first.words.*"))
+            .select("same", "copies", "first.place", "first.words.*")
+            .withColumn("high", F.col("all").bitwiseXOR(F.col("low"))).drop("all"))
 
 
 def candidates(met: DataFrame) -> DataFrame:
@@ -148,6 +152,15 @@ def similar_candidates(sets: DataFrame, settled: DataFrame, similarity: float) -
                              & (left >= needed_overlap(F.col("a.size"), F.col("b.size"), similarity))))
 
 
+def texts_asked(docs: DataFrame, by_doc: DataFrame, text: str) -> DataFrame:
+    """``(doc, content, asked)``: the texts of the documents in ``by_doc(doc, asked)``.
+
+    Most texts are not asked for. The condition on ``asked`` always holds; it tells Spark that a filter by ``doc`` pays.
+    """
+    texts = docs.select(text_key(text, "doc_id").alias("doc"), F.col(text).alias("content"))
+    return texts.join(by_doc.where(F.size("asked") > 0), "doc")
+
+
 def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text: str, similarity: float, write: Callable[..., DataFrame]) -> DataFrame:
     """``id``: the later lines of those ``pairs`` whose words, read from the texts, are similar enough.
 
@@ -157,11 +170,11 @@ def verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, text: str, simi
     pairs = write(pairs)
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("id")).distinct().join(sets.select("id", "place"), "id")
     by_doc = write(asked.groupBy("place.doc").agg(F.collect_list(F.struct("id", "place.line")).alias("asked")))
-    texts = docs.select(text_key(text, "doc_id").alias("doc"), F.col(text).alias("content"))
-    found = texts.join(by_doc, "doc").select(F.explode(F.transform(F.array(lines_of(F.col("content"))), lambda ls: F.transform(
+    found = texts_asked(docs, by_doc, text).select(F.explode(F.transform(F.array(lines_of(F.col("content"))), lambda ls: F.transform(
         "asked", lambda s: F.struct(s["id"].alias("id"), words_of(F.get(ls, s["line"])).alias("words")))))
         .alias("s")).select(F.explode("s").alias("s"))
-    words = write(found.select("s.*").dropDuplicates(["id"]))
+    with rows_filtered_before_joins(docs.sparkSession):
+        words = write(found.select("s.*").dropDuplicates(["id"]))
 
     def alike(some: DataFrame) -> DataFrame:
         both = (some.join(words.select(F.col("id").alias("earlier"), F.col("words").alias("before")), "earlier")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import line_dedup
+from strata.llm.frames import rows_filtered_before_joins, settings, text_key
 from tests.llm.texts import DOCUMENTS, changed, odd_rows, prose
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -58,3 +59,15 @@ def test_leaders_settle_most_of_a_large_group(spark):
     assert smallest > 2.5
     sets = firsts.withColumn("id", F.col("place.doc_id"))
     assert line_dedup.leader_candidates(sets, 0.8).select("later").distinct().count() > 280
+
+
+def test_only_texts_asked_for_are_shuffled(spark, tmp_path, capsys):
+    spark.range(50).selectExpr("id AS doc_id", "'line ' || id AS text").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    (docs.where("doc_id < 3").select(text_key("text", "doc_id").alias("doc"), F.array("doc_id").alias("asked"))
+     .write.parquet(f"{tmp_path}/asked"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), rows_filtered_before_joins(spark):
+        found = line_dedup.texts_asked(docs, spark.read.parquet(f"{tmp_path}/asked"), "text")
+        assert found.count() == 3
+        found.explain()
+    assert "might_contain" in capsys.readouterr().out
