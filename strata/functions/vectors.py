@@ -244,9 +244,10 @@ class NearestSoFar:
                 hit = np.flatnonzero(bound >= np.nextafter(least.astype(bound.dtype), bound.dtype.type(-np.inf))[:, None])
                 for start in range(0, len(hit), pairs):
                     row, col = np.divmod(hit[start:start + pairs], len(rows))
-                    self._score(row + lo, ids[col], rows[col], norms[col])
+                    self.add_pairs(row + lo, ids[col], rows[col], norms[col])
 
-    def _score(self, row: np.ndarray, ids: np.ndarray, d: np.ndarray, dn: np.ndarray) -> None:
+    def add_pairs(self, row: np.ndarray, ids: np.ndarray, d: np.ndarray, dn: np.ndarray) -> None:
+        """Take single pairs into account: a query's row with a data row's id, vector and norm."""
         cost = -pair_cosine(self.q[row], d, self.norms[row], dn) if self.cosine else pair_distance(self.q[row], d)
         better = (cost <= self.cost[row, -1]) & (ids != self.exclude[row])
         row, ids, cost = row[better], ids[better], cost[better]

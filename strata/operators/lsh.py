@@ -34,15 +34,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.vectors import cosine, list_matrix, pair_cosine, row_norms
+from strata.functions.vectors import NearestSoFar, cosine, list_matrix, pair_cosine, row_norms
 from strata.operators.common import ranked
 from strata.session import ship_to_executors
 
 # Query sides up to this many (query, table) rows are broadcast when probing.
 BROADCAST_PROBE_ROWS = 2_000_000
-# Query sides up to this many rows are scored in one pass over the vectors;
-# each data batch then holds a (queries x batch rows) boolean match matrix.
-BROADCAST_QUERY_ROWS = 2_000
+# Query sides up to this many rows are scored in one pass over the vectors.
+BROADCAST_QUERY_ROWS = 1 << 14
+# Each step of that pass holds a (queries x vectors) boolean match matrix of about this many cells.
+MATCH_CELLS = 1 << 21
 # Neighbouring buckets lie across up to so many of the nearest planes.
 NEAREST_PLANES = 10
 MOST_CROSSED = 3
@@ -189,8 +190,9 @@ def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: Hyperp
     The queries' vectors and the keys they search are broadcast; each Arrow
     batch of vectors computes its own keys, keeps the rows in a bucket that a
     query searches in any table, and scores those pairs by exact cosine. Only
-    candidate pairs leave the task; one shuffle by query ranks them. No
-    index table is built and no vector is shuffled.
+    the best ``k`` of each query leave the task (all candidates without ``k``);
+    one shuffle by query ranks them. No index table is built and no vector is
+    shuffled.
     """
     spark = vectors.sparkSession
     if not _fits(queries):
@@ -206,30 +208,45 @@ def lsh_neighbors_streamed(queries: DataFrame, vectors: DataFrame, index: Hyperp
     wanted = index.probe_keys(q_mat) if len(q_ids) else np.zeros((0, index.tables, index.probes), np.int64)
     by_table = [wanted[:, t].ravel() for t in range(index.tables)]
     orders = [np.argsort(keys, kind="stable") for keys in by_table]
-    q_keys = [(keys[order], order // index.probes) for keys, order in zip(by_table, orders)]
+    key_type = np.int32 if index.bits < 32 else np.int64
+    q_keys = [(keys[order].astype(key_type), (order // index.probes).astype(np.int32)) for keys, order in zip(by_table, orders)]
     bc = spark.sparkContext.broadcast((q_ids, q_mat, q_ex, q_keys))
 
-    def score(batches):
-        qi, qm, qx, qk = bc.value
-        qn = row_norms(qm)
+    def matches(batches):
+        """Query row, id and vector of each candidate pair, for a few vectors at a time."""
+        qi, _, qx, qk = bc.value
+        step = max(1, MATCH_CELLS // max(len(qi), 1))
         for b in batches:
-            if b.num_rows == 0 or len(qi) == 0:
-                continue
-            d_ids = np.asarray(b.column(0).to_numpy(zero_copy_only=False), np.int64)
-            d_mat = list_matrix(b.column(1), index.dim)
-            d_keys = index.bucket_keys(d_mat)
-            shared = np.zeros((len(qi), len(d_ids)), dtype=bool)
-            for t, (keys, owner) in enumerate(qk):
-                first = np.searchsorted(keys, d_keys[:, t], "left")
-                n = np.searchsorted(keys, d_keys[:, t], "right") - first
-                within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                shared[owner[np.repeat(first, n) + within], np.repeat(np.arange(len(n)), n)] = True
-            shared &= qx[:, None] != d_ids[None, :]
-            rows, cols_ = np.nonzero(shared)
-            sims = pair_cosine(qm[rows], d_mat[cols_], qn[rows], row_norms(d_mat)[cols_])
+            ids, vectors_ = np.asarray(b.column(0).to_numpy(zero_copy_only=False), np.int64), list_matrix(b.column(1), index.dim)
+            for lo in range(0, len(ids) if len(qi) else 0, step):
+                d_ids, d_mat = ids[lo:lo + step], vectors_[lo:lo + step]
+                d_keys = index.bucket_keys(d_mat)
+                shared = np.zeros((len(qi), len(d_ids)), dtype=bool)
+                for t, (keys, owner) in enumerate(qk):
+                    wanted_keys = d_keys[:, t].astype(keys.dtype)
+                    first = np.searchsorted(keys, wanted_keys, "left")
+                    n = np.searchsorted(keys, wanted_keys, "right") - first
+                    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    shared[owner[np.repeat(first, n) + within], np.repeat(np.arange(len(n)), n)] = True
+                shared &= qx[:, None] != d_ids[None, :]
+                rows, cols_ = np.nonzero(shared)
+                for at in range(0, len(rows), MATCH_CELLS // 16):
+                    part = cols_[at:at + MATCH_CELLS // 16]
+                    yield rows[at:at + MATCH_CELLS // 16], d_ids[part], d_mat[part], row_norms(d_mat)[part]
+
+    def score(batches):
+        qi, qm, qx, _ = bc.value
+        if k is not None:
+            nearest = NearestSoFar(qi, qm, k, "cosine", qx)
+            for pairs in matches(batches):
+                nearest.add_pairs(*pairs)
+            found = [nearest.result()[:3]]
+        else:
+            qn = row_norms(qm)
+            found = ((qi[rows], d_ids, pair_cosine(qm[rows], d, qn[rows], dn)) for rows, d_ids, d, dn in matches(batches))
+        for q_found, d_found, sims in found:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(qi[rows], pa.int64()), pa.array(d_ids[cols_], pa.int64()),
-                 pa.array(sims, pa.float64())],
+                [pa.array(q_found, pa.int64()), pa.array(d_found, pa.int64()), pa.array(sims, pa.float64())],
                 schema=pa.schema([("query_id", pa.int64(), False), ("vec_id", pa.int64(), False),
                                   ("similarity", pa.float64(), False)]))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from strata.operators import lsh
 from strata.operators.neighbors import nearest_neighbors
@@ -136,3 +137,14 @@ def test_few_vectors_are_candidates_and_recall_is_high(spark, data_root):
     assert recall["sum(found)"] >= 0.9 * recall["sum(exact)"]
     pairs = read_table(spark, tables, "word_vectors").count() * plans.lsh_candidates(spark, tables).select("query_id").distinct().count()
     assert plans.lsh_candidates(spark, tables).count() < 0.07 * pairs
+
+
+def test_thousands_of_queries_in_one_pass_keep_their_nearest(spark):
+    _, df = _data(spark, n=2000)
+    index = lsh.HyperplaneIndex(dim=8, n_planes=32, bits=8, tables=2, seed=9)
+    queries = df.union(df.where("vec_id < 500")).select((F.monotonically_increasing_id()).alias("query_id"), "vector", F.col("vec_id").alias("own"))
+    order = ["query_id", "rank"]
+    every = lsh.lsh_neighbors_streamed(queries, df, index, k=None, exclude_id="own")
+    assert queries.count() == 2500
+    nearest = lsh.lsh_neighbors_streamed(queries, df, index, k=2, exclude_id="own")
+    assert nearest.orderBy(order).collect() == every.where("rank <= 2").orderBy(order).collect()
