@@ -61,17 +61,18 @@ def by_rarity(words: Column, rarity: Column) -> Column:
 
 
 def smallest_hashes(words: Column) -> Column:
-    """The first hash of the words under several orders; similar sets agree on most of them."""
-    return F.array(F.array_min(words), F.array_max(words), F.array_min(F.transform(words, lambda word: word.bitwiseXOR(OTHER_ORDER))))
+    """The first of the words under several orders, as short hashes; similar sets agree on most of them."""
+    return F.array(*(F.hash(first) for first in (F.array_min(words), F.array_max(words), F.array_min(
+        F.transform(words, lambda word: word.bitwiseXOR(OTHER_ORDER))))))
 
 
 def parities(words: Column, counted: Callable[[Column], Column]) -> Column:
     """64 bits that tell whether an odd number of the words ``counted`` as 1, not 0, falls on each.
 
-    A shift by a hash uses its last six bits.
+    The last six bits of a word's hash choose the bit.
     """
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", counted(word), F.hash(word))))
+        F.call_function("shiftleft", counted(word), word.bitwiseAND(63).cast("int"))))
 
 
 def words_apart() -> Column:
@@ -84,9 +85,8 @@ def needed_overlap(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - 1e-9)
 
 
-def may_be_similar(similarity: float) -> Column:
-    """The length filter, and the most words in which ``a`` and ``b`` may differ, by their parities."""
-    a, b = F.col("a.size"), F.col("b.size")
+def may_be_similar(a: Column, b: Column, similarity: float) -> Column:
+    """The length filter for sets of these sizes, and the most words in which ``a`` and ``b`` may differ, by their parities."""
     return ((F.least(a, b) >= F.greatest(a, b) * similarity - 1e-9)
             & (words_apart() <= a + b - 2 * needed_overlap(a, b, similarity)))
 
@@ -103,7 +103,7 @@ def distinct_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
 
     def described(hashes: Column) -> Column:
         return F.get(F.transform(F.array(by_rarity(hashes, rarity)), lambda words: F.struct(
-            F.size(words).alias("size"), parities(words, lambda word: word.bitwiseAND(1)).alias("low"),
+            F.size(words).alias("size"), parities(words, lambda word: F.shiftright(word, 6).bitwiseAND(1)).alias("low"),
             parities(words, lambda _: F.lit(1).cast("long")).alias("all"), prefix(words).alias("prefix"),
             smallest_hashes(hashes).alias("smallest"))), 0)
 
@@ -115,11 +115,18 @@ def distinct_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "doc", "line")
     lines = placed_lines(docs, text).select("same", place.alias("place"), F.explode(
         F.transform(F.array(words_of(F.col("content"))), described)).alias("words")).where(F.col("words.size") > 0)
-    return (lines.groupBy("same").agg(F.min(F.struct("place", "words")).alias("first"), F.count(F.lit(1)).alias("copies"))
-            .select("same", "copies", "first.place", "first.words.*")
+    # Spark sorts by a long much faster than by a struct.
+    return (lines.groupBy("same.a", "same.b").agg(F.min(F.struct("place", "words")).alias("first"), F.count(F.lit(1)).alias("copies"))
+            .select(F.struct("a", "b").alias("same"), "copies", "first.place", "first.words.*")
             .withColumn("high", F.col("all").bitwiseXOR(F.col("low"))).drop("all"))
 
 
+def numbered(firsts: DataFrame) -> DataFrame:
+    """``firsts`` with an ``id`` that grows with their places."""
+    order = [F.col("place.doc_id").asc_nulls_last(), "place.doc.a", "place.doc.b", "place.line"]
+    return firsts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
+
+
 def candidates(met: DataFrame) -> DataFrame:
     """``(earlier, later, apart)``: the lines ``a`` and ``b`` that met, once."""
     return met.select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later"), words_apart().alias("apart")).distinct()
@@ -134,7 +141,7 @@ def leader_candidates(sets: DataFrame, similarity: float) -> DataFrame:
     keyed = sets.select(F.posexplode("smallest").alias("order", "key"), "id", "size", "low", "high")
     leaders = keyed.groupBy("order", "key").agg(F.min_by(F.struct("size", "low", "high"), "id").alias("of"), F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
     return candidates(keyed.alias("b").join(leaders.where("n > 1").select("order", "key", "id", "of.*").alias("a"), ["order", "key"])
-                      .where((F.col("a.id") < F.col("b.id")) & may_be_similar(similarity)))
+                      .where((F.col("a.id") < F.col("b.id")) & may_be_similar(F.col("a.size"), F.col("b.size"), similarity)))
 
 
 def similar_candidates(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
@@ -144,12 +151,23 @@ def similar_candidates(sets: DataFrame, settled: DataFrame, similarity: float) -
     names both sides, as a filter on one side would make them differ.
     """
     marked = sets.join(settled.withColumn("open", F.lit(0)), "id", "left")
-    known = [F.coalesce(c, F.lit(0)).alias(c) for c in ("id", "size", "low", "high")]
-    index = marked.select(*known, F.coalesce("open", F.lit(1)).alias("open"), F.posexplode("prefix").alias("at", "word"))
-    left = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    known = [F.coalesce(c, F.lit(0)).alias(c) for c in ("id", "low", "high")]
+    # One long in place of three columns, as these rows are the most that is shuffled: size, place in the prefix, open.
+    packed = (F.shiftleft(F.coalesce("size", F.lit(0)).cast("long"), 32).bitwiseOR(F.shiftleft(F.col("at").cast("long"), 1))
+              .bitwiseOR(F.col("open").cast("long")))
+    index = (marked.select(*known, "size", F.coalesce("open", F.lit(1)).alias("open"), F.posexplode("prefix").alias("at", "word"))
+             .select("id", "low", "high", "word", packed.alias("packed")))
+    (size_a, left_a, open_a), (size_b, left_b, open_b) = map(unpacked, ("a.packed", "b.packed"))
     return candidates(index.alias("a").join(index.alias("b"), F.col("a.word") == F.col("b.word"))
-                      .where((F.col("a.id") < F.col("b.id")) & (F.col("a.open") + 2 * F.col("b.open") >= 2) & may_be_similar(similarity)
-                             & (left >= needed_overlap(F.col("a.size"), F.col("b.size"), similarity))))
+                      .where((F.col("a.id") < F.col("b.id")) & (open_a + 2 * open_b >= 2) & may_be_similar(size_a, size_b, similarity)
+                             & (F.least(left_a, left_b) >= needed_overlap(size_a, size_b, similarity))))
+
+
+def unpacked(name: str) -> tuple[Column, Column, Column]:
+    """Of a prefix word: the size of its set, how many words are left from there on, and whether the line is open."""
+    packed = F.col(name)
+    size, at = F.shiftright(packed, 32), F.shiftright(packed, 1).bitwiseAND((1 << 31) - 1)
+    return size, size - at, packed.bitwiseAND(1)
 
 
 def texts_asked(docs: DataFrame, by_doc: DataFrame, text: str) -> DataFrame:
@@ -197,8 +215,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", similarity: float = SIMI
     if not 0 < similarity <= 1 or math.isnan(similarity):
         raise ValueError("similarity must lie above 0 and not above 1")
     with shuffles_removed(docs.sparkSession), temporary_tables(docs.sparkSession) as write:
-        firsts = distinct_lines(docs, text, similarity)
-        sets = write(firsts.repartitionByRange("place").sortWithinPartitions("place").withColumn("id", F.monotonically_increasing_id()))
+        with temporary_tables(docs.sparkSession) as write_first:
+            sets = write(numbered(write_first(distinct_lines(docs, text, similarity))))
         led = verified(docs, sets, leader_candidates(sets, similarity), text, similarity, write)
         rest = verified(docs, sets, similar_candidates(sets, led, similarity), text, similarity, write)
         similar = led.union(rest).withColumn("similar", F.lit(True))

@@ -71,3 +71,14 @@ def test_only_texts_asked_for_are_shuffled(spark, tmp_path, capsys):
         assert found.count() == 3
         found.explain()
     assert "might_contain" in capsys.readouterr().out
+
+
+def test_rows_of_prefix_words_are_narrow(spark):
+    docs = spark.createDataFrame([(None, "a b c d e"), (2, "a b c d f"), (1, "g h i j k")], "doc_id long, text string")
+    sets = line_dedup.numbered(line_dedup.distinct_lines(docs, "text", 0.6)).localCheckpoint()
+    assert [r[0] for r in sets.orderBy("id").select("place.doc_id").collect()] == [1, 2, None]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = line_dedup.similar_candidates(sets, sets.select("id").limit(0), 0.6)
+        assert found.count() == 1
+    joined = found._jdf.queryExecution().optimizedPlan().toString().split("Join Inner")[1]
+    assert "packed" in joined.split("\n")[1] and "open" not in joined.split("\n")[1].split(" AS packed")[-1]
