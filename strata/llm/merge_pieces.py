@@ -1,9 +1,9 @@
 """SentencePiece models of the merge type, encoded by backtracking instead of merging.
 
 The encoding of a text is the one chain of pieces in which every two neighbours survive merging: if the text
-of two neighbours is merged anew, the same two come out. An Aho-Corasick automaton finds all pieces that
-start at each place. The longest that goes with the piece before it is taken; where none does, the place is
-marked as failed and the piece before it makes way for a shorter one. Every place fails once at most.
+of two neighbours is merged anew, the same two come out. A trie finds the longest piece that starts at a
+place, and a table the next shorter one. The longest that goes with the piece before it is taken; where none
+does, the place is marked as failed and the piece before it makes way for a shorter one. Every place fails once at most.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from strata.llm.encoding import Remembered
+from strata.llm.encoding import REMEMBERED, Remembered
 
 SPACE = "▁"
 ROWS_AT_ONCE = 500
@@ -38,25 +38,38 @@ class MergeEncoder:
         self.scores = {piece: self.model.get_score(i) for piece, i in pieces.items()}
         self.ids = {piece: np.array([i], "<i4").tobytes() for piece, i in pieces.items()}
         self.bytes = [self.model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self.automaton = ahocorasick.Automaton()
+        self.trie = ahocorasick.Automaton()
+        self.longest: dict[str, str] = {}    # for each path in the trie
+        self.shorter: dict[str, str] = {}
         for piece in pieces:
-            self.automaton.add_word(piece, len(piece))
-        self.automaton.make_automaton()
+            self.trie.add_word(piece, len(piece))
+            last = self.longest[piece[0]] = piece[0]   # a single character can always stand alone
+            for end in range(2, len(piece) + 1):
+                path = piece[:end]
+                if path in pieces:
+                    self.shorter[path], last = last, path
+                self.longest[path] = last
+        self.longest_piece = max(map(len, pieces))
         inside = re.compile(f"[^{SPACE}]{SPACE}")
         self.words = None if any(map(inside.search, pieces)) else re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known = Remembered()
+        self.known = Remembered(REMEMBERED // 2)
         self.pairs = Remembered()
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging the neighbours with the best score, leftmost first."""
         parts, score = list(text), self.scores.get
-        while len(parts) > 1:
-            scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while scores:
             best = max(scores)
             if best == -np.inf:
                 break
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], -np.inf)
         return parts
 
     def go_together(self, before: str, piece: str) -> bool:
@@ -69,31 +82,30 @@ class MergeEncoder:
 
     def chain(self, text: str) -> list[str]:
         """The pieces of a text, by backtracking."""
-        lengths: list[list[int]] = [[] for _ in text]
-        for end, length in self.automaton.iter(text):
-            lengths[end - length + 1].append(length)
-        for options in lengths:
-            if not options or options[0] != 1:
-                options.insert(0, 1)
-        failed = bytearray(len(text) // 8 + 1)
-        taken: list[tuple[int, int, str]] = []
-        at, choice, before = 0, len(lengths[0]) - 1, ""
+        path, longest, shorter = self.trie.longest_prefix, self.longest, self.shorter.get
+        recent, go_together = self.pairs.new.get, self.go_together
+        failed: set[int] = set()
+        taken: list[str] = []
+        at, before = 0, ""
         while at < len(text):
-            while choice >= 0:
-                end = at + lengths[at][choice]
-                piece = text[at:end]
-                if not failed[end >> 3] >> (end & 7) & 1 and self.go_together(before, piece):
-                    break
-                choice -= 1
-            if choice >= 0:
-                taken.append((at, choice, before))
-                at, before = end, piece
-                choice = len(lengths[at]) - 1 if at < len(text) else 0
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                at, choice, before = taken.pop()
-                choice -= 1
-        return [text[a:b] for a, b in zip([t[0] for t in taken], [*[t[0] for t in taken[1:]], len(text)])]
+            rest = text[at:at + self.longest_piece]
+            known = path(rest)
+            piece = longest[rest[:known]] if known else rest[0]
+            while True:
+                if piece is None:
+                    failed.add(at)
+                    piece = taken.pop()
+                    at -= len(piece)
+                    before = taken[-1] if taken else ""
+                elif at + len(piece) not in failed:
+                    together = recent((before, piece))
+                    if go_together(before, piece) if together is None else together:
+                        break
+                piece = shorter(piece)
+            taken.append(piece)
+            at += len(piece)
+            before = piece
+        return taken
 
     def _word(self, word: str) -> bytes:
         known = self.ids.get
@@ -105,8 +117,8 @@ class MergeEncoder:
         if not text:
             return b""
         spaced = self.model.normalize(text)
-        known, word = self.known.get, self._word
-        return b"".join([known(w) or word(w) for w in (self.words.findall(spaced) if self.words else [spaced])])
+        recent, known, word = self.known.new.get, self.known.get, self._word
+        return b"".join([recent(w) or known(w) or word(w) for w in (self.words.findall(spaced) if self.words else [spaced])])
 
 
 @functools.lru_cache(maxsize=2)

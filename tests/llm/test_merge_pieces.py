@@ -36,3 +36,18 @@ def test_round_trip_with_odd_rows(spark, model):
     assert sorted((r.doc_id or 0, r.ids) for r in got) == sorted((i or 0, ids) for i, ids in want)
     assert all(r.decoded == library.decode(r.ids) for r in got)
     assert encode_and_decode(docs.limit(0), model, end_id=2).collect() == []
+
+
+def test_merging_scores_only_new_neighbours(model):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, key, default=None):
+            self.asked += 1
+            return super().get(key, default)
+
+    encoder = MergeEncoder(model)
+    encoder.scores = Counted(encoder.scores)
+    text = "▁international"
+    assert encoder.merged(text) == SentencePieceProcessor(model_file=model).encode("international", out_type=str)
+    assert encoder.scores.asked <= 3 * len(text)
