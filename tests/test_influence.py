@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from strata.operators.influence import audience_sizes, influence_scores, linked_accounts
-from strata.operators.suggestions import follow_suggestions
+from strata.operators.suggestions import follow_suggestions, shared_follows
 from strata.sources.follow import parse_follow_lines
 
 
@@ -98,6 +98,23 @@ def test_suggestions_equal_brute_force_with_a_hub(spark, paths_per_part):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_tasks_grow_with_the_paths_also_for_one_account(spark):
+    """Account 0 follows 1 to 40, and each of these follows 30 of the accounts from 100 on: 1200 paths from one account."""
+    links = [(0, a) for a in range(1, 41)] + [(a, 100 + (a * 7 + i) % 90) for a in range(1, 41) for i in range(30)] + [(0, 100)]
+    numbered = spark.createDataFrame(links, "follower long, followed long")
+    shared = shared_follows(numbered, lambda df, *keys: df.localCheckpoint(), paths_per_part=100)
+    want = Counter(b for a, b in links if 0 < a and b != 100)
+    per_task = [{(r.follower, r.followed): r.shared for r in rows} for rows in shared.rdd.glom().collect()]
+    assert len(per_task) >= 12 and max(map(len, per_task)) <= len(want) / 2
+    assert {pair: n for rows in per_task for pair, n in rows.items()} == {(0, b): n for b, n in want.items()}
+
+
+def test_repeated_lines_and_targets_change_no_suggestion(spark):
+    lines = ["a: b c c", "b: d e", "c: d", "d:", "e: e a"]
+    once, twice = (sorted(map(tuple, follow_suggestions(_parsed(spark, text)).collect())) for text in (lines, lines * 2))
+    assert once == twice == [("a", 1, "d", 2), ("a", 2, "e", 1), ("b", 1, "a", 1), ("e", 1, "b", 1), ("e", 2, "c", 1)]
+
+
 def test_scores_travel_under_numbers(spark):
     parsed = _parsed(spark, ["a long account name: b c", "b: c", "c: b b"])
     links, accounts = linked_accounts(parsed, lambda df, *keys: df.localCheckpoint(), 7, "id")
