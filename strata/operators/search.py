verify_place_labels: send each place to one grid cell and deduplicate places once

Symptom: Checking place names against their neighbours shuffled far more than it read, because every place was sent to four grid cells and the places were deduplicated again for each step.
Evidence: On the profiler's larger tables it wrote 54 and read 67 MB of shuffle and scanned 1123283 rows; on 799180 places it wrote 270 MB, of which 102 MB were copies of places for the four cells.
Fix: A place now looks for neighbours in one wider cell, only places near a cell border are sent to two or more cells as neighbours, and the distinct places are computed once.
Effect: at 1 GB of input CPU 547 -> 520 s, shuffle 0.63 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.02 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 455 -> 168 MB; at 6 GB of input CPU 2442 -> 1906 s, shuffle 3.91 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.14 GB, longest task 88 -> 137 s, peak JVM execution memory of a task 1126 -> 875 MB; with hot keys, at 1 GB of input CPU 506 -> 493 s, shuffle 0.62 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.02 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 455 -> 168 MB.

@@ -20,6 +20,7 @@ from strata.functions.vectors import (all_finite, as_double_vector, is_valid_vec
                                       normalize)
 from strata.operators.neighbors import all_cosines, nearest_neighbors
 from strata.operators.spatial import nearest_points
+from strata.session import materialize
 
 WORD_DIM = 50
 
@@ -178,7 +179,7 @@ def nearest_place_report(point_queries: DataFrame, places: DataFrame) -> DataFra
 
 def verify_place_labels(places: DataFrame) -> DataFrame:
     """``(place_id, name, nearest_id, nearest_name, is_error)`` against each place's nearest other place."""
-    pts = distinct_places(places)
+    pts = materialize(distinct_places(places))   # read by the search and for the names of both places
     queries = pts.select(F.col("id").alias("query_id"), "vector", F.col("id").alias("own_id"))
     nn = nearest_points(queries, pts, k=1, exclude_id="own_id")
     names = pts.select("id", "name")

@@ -3,21 +3,20 @@
 For large inputs the quadratic broadcast search in
 ``strata.operators.neighbors`` is replaced by a grid:
 
-1. points fall into square cells whose size makes an average cell hold
-   about ``per_cell`` points (from one pass of bounds and counts);
-2. each query is sent to the 2 x 2 block of cells nearest to it: its own
-   cell and the neighbours on the sides of the cell half it lies in;
+1. queries fall into square cells, each into one; the cells are ``CELL_REACHES``
+   times as wide as the reach, a distance within which an average query has
+   most of ``per_cell`` points (from one pass of bounds and counts);
+2. each point is sent to its own cell and to the few others that it is within
+   reach of, so a query meets all points within reach in its one cell;
 3. every cell's points and every cell's queries are cut into blocks of at
    most about ``block_rows`` rows (a crowded cell is split by hashing ids, so
    no group grows with the data), and each query block meets each point
    block of the same cell once; the NumPy kernel keeps a partial top k;
 4. one shuffle by query merges the partial lists.
 
-A point outside that block is at least half a cell size away from the
-query, so a query whose k-th distance is below half the cell size is exact.
-The rest (isolated queries, or fewer than k points nearby) are answered by
-the exact broadcast search over all points; they are few when cells are
-sized from the data.
+A query with k points within reach is exact. The rest (isolated queries, or
+fewer than k points nearby) are answered by the exact broadcast search over
+all points; they are few when the reach is sized from the data.
 """
 
 from __future__ import annotations
@@ -29,16 +28,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.vectors import top_k_block
+from strata.operators.common import ranked
 from strata.operators.neighbors import RESULT_SCHEMA, _result_batch, nearest_neighbors
 from strata.session import materialize, ship_to_executors
 
 # Below this many query-point pairs the broadcast search is cheaper.
 BRUTE_FORCE_PAIRS = 1 << 29
 
+# Wider cells send fewer points to more than one cell, but compare more of them with each query.
+CELL_REACHES = 4
+
+# Queries of a block that are compared together, from left to right.
+STRIP_QUERIES = 256
+
+
 def _cell(col: str, size: float):
     return F.floor(F.col(col) / F.lit(size)).cast("long")
 
 
+def _cells_within(col: str, reach: float, size: float):
+    """One row per cell that holds a coordinate within ``reach`` of this one."""
+    return F.explode(F.sequence(F.floor((F.col(col) - reach) / size), F.floor((F.col(col) + reach) / size)))
+
+
 def _blocks(df: DataFrame, cell_cols: list[str], id_col: str, block_rows: int,
             payload: list[str], name: str) -> DataFrame:
     """Group rows into blocks of at most about ``block_rows`` per cell."""
@@ -76,77 +88,51 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 1,
                                                 *([exclude_id] if exclude_id else [])),
                                  points.select("id", "vector"), k=k, dim=2, metric="euclidean",
                                  exclude_id=exclude_id, n_data=n_points, n_query=n_query)
-    # A cell block should hold several times k points, or few queries settle.
+    # The reach should cover several times k points, or few queries settle.
     per_cell = max(per_cell, 4 * k)
     width = max(stats[2] - stats[1], 0.0)
     height = max(stats[4] - stats[3], 0.0)
     area = max(width * height, (max(width, height) or 1.0) ** 2 / max(n_points, 1))
-    size = math.sqrt(area * per_cell / n_points) or 1.0
-
-    pts = p.withColumn("cx", _cell("x", size)).withColumn("cy", _cell("y", size))
-    data_blocks = _blocks(pts, ["cx", "cy"], "id", block_rows, ["id", "x", "y"], "drows")
-    occupied = pts.select("cx", "cy").distinct()
-
-    # The side of the cell half each query lies in, per axis.
-    half = F.lit(size / 2.0)
-    step_x = F.when(F.col("qx") - _cell("qx", size) * F.lit(size) >= half, 1).otherwise(-1).cast("long")
-    step_y = F.when(F.col("qy") - _cell("qy", size) * F.lit(size) >= half, 1).otherwise(-1).cast("long")
-    offsets = F.array(*[F.struct((sx * step_x).alias("dx"), (sy * step_y).alias("dy"))
-                        for sx, sy in [(F.lit(0), F.lit(0)), (F.lit(1), F.lit(0)),
-                                       (F.lit(0), F.lit(1)), (F.lit(1), F.lit(1))]])
-    spread = (q.withColumn("o", F.explode(offsets))
-              .select("qid", "qx", "qy", "qex",
-                      ((F.col("o.dx") == 0) & (F.col("o.dy") == 0)).alias("qown"),
-                      (_cell("qx", size) + F.col("o.dx")).alias("cx"),
-                      (_cell("qy", size) + F.col("o.dy")).alias("cy")))
-    # Only cells holding points matter; every query keeps its own cell so that
-    # a query with no point nearby still reaches the merge and the fallback.
-    spread = spread.join(occupied.withColumn("_has", F.lit(True)), ["cx", "cy"], "left").where(
-        F.col("_has").isNotNull() | F.col("qown"))
-    query_blocks = _blocks(spread, ["cx", "cy"], "qid", block_rows,
-                           ["qid", "qx", "qy", "qex", "qown"], "qrows")
-    pairs = query_blocks.join(data_blocks, ["cx", "cy"], "left")
-
-    marker = np.iinfo(np.int64).min
+    reach = (math.sqrt(area * per_cell / n_points) or 1.0) / 2.0
+    size = CELL_REACHES * reach
+
+    near = p.withColumn("cx", _cells_within("x", reach, size)).withColumn("cy", _cells_within("y", reach, size))
+    data_blocks = _blocks(near, ["cx", "cy"], "id", block_rows, ["id", "x", "y"], "drows")
+    placed = q.withColumn("cx", _cell("qx", size)).withColumn("cy", _cell("qy", size))
+    query_blocks = _blocks(placed, ["cx", "cy"], "qid", block_rows, ["qid", "qx", "qy", "qex"], "qrows")
+    pairs = query_blocks.join(data_blocks, ["cx", "cy"])
+
+    nobody = np.iinfo(np.int64).min
 
     def score_cells(batches):
         for b in batches:
             qrows, drows = b.column("qrows"), b.column("drows")
             for i in range(b.num_rows):
-                qs = qrows[i].values
+                qs, ds = qrows[i].values, drows[i].values
                 q_ids = np.asarray(qs.field("qid").to_numpy(zero_copy_only=False), np.int64)
                 q_xy = np.column_stack([qs.field("qx").to_numpy(zero_copy_only=False),
                                         qs.field("qy").to_numpy(zero_copy_only=False)]).astype(np.float64)
-                q_ex = np.asarray(qs.field("qex").fill_null(marker).to_numpy(zero_copy_only=False), np.int64)
-                q_own = np.asarray(qs.field("qown").to_numpy(zero_copy_only=False), bool)
-                ds = drows[i].values if drows[i].is_valid else None
-                # Every query gets one marker row (from its own cell) so that
-                # it reaches the merge even with no point nearby.
-                n_own = int(q_own.sum())
-                if n_own:
-                    yield _result_batch(q_ids[q_own], np.full(n_own, marker), np.full(n_own, np.inf),
-                                        np.zeros(n_own, np.int32))
-                if ds is None or len(ds) == 0:
-                    continue
+                q_ex = np.asarray(qs.field("qex").fill_null(nobody).to_numpy(zero_copy_only=False), np.int64)
                 d_ids = np.asarray(ds.field("id").to_numpy(zero_copy_only=False), np.int64)
                 d_xy = np.column_stack([ds.field("x").to_numpy(zero_copy_only=False),
                                         ds.field("y").to_numpy(zero_copy_only=False)]).astype(np.float64)
-                yield _result_batch(*top_k_block(q_ids, q_xy, d_ids, d_xy, k, "euclidean", q_ex))
+                by_x = np.argsort(d_xy[:, 0], kind="stable")
+                d_ids, d_xy = d_ids[by_x], d_xy[by_x]
+                strips = np.array_split(np.argsort(q_xy[:, 0], kind="stable"), math.ceil(len(q_ids) / STRIP_QUERIES))
+                for strip in strips:
+                    left, right = q_xy[strip[0], 0] - reach, q_xy[strip[-1], 0] + reach
+                    beside = slice(np.searchsorted(d_xy[:, 0], left), np.searchsorted(d_xy[:, 0], right, side="right"))
+                    found = top_k_block(q_ids[strip], q_xy[strip], d_ids[beside], d_xy[beside], k, "euclidean", q_ex[strip])
+                    within = found[2] < reach * (1 - 1e-9)
+                    yield _result_batch(*(column[within] for column in found))
 
     partials = pairs.select("qrows", "drows").mapInArrow(score_cells, RESULT_SCHEMA)
-    real = F.col("id") != F.lit(marker)
-    w = Window.partitionBy("query_id")
-    # Markers score +inf, so real candidates take ranks 1, 2, ... before them.
-    ranked = partials.withColumn("_r", F.row_number().over(
-        w.orderBy(F.col("score").asc(), F.col("id").asc())))
-    kept = ranked.where(real & (F.col("_r") <= k))
+    best = ranked(partials, ["query_id"], [F.col("score"), F.col("id")], k)
     # Both the answered rows and the list of queries still open read these
-    # per-query lists (at most k rows per query), so they are computed once.
-    tops = materialize(kept.withColumn("_kth", F.max("score").over(w))
-                       .withColumn("_n", F.count(F.lit(1)).over(w)))
-    exact = (F.col("_n") == k) & (F.col("_kth") < F.lit(size / 2.0 * (1 - 1e-9)))
-    resolved = tops.where(exact).select("query_id", F.col("_r").cast("int").alias("rank"), "id", "score")
-    answered = tops.where(exact).select("query_id").distinct()
+    # per-query lists (k rows per query), so they are computed once.
+    resolved = materialize(best.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("query_id")))
+                           .where(F.col("_n") == k).select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score"))
+    answered = resolved.where(F.col("rank") == 1).select("query_id")
     pending = q.join(answered, q["qid"] == answered["query_id"], "left_anti").select(
         F.col("qid").alias("query_id"), F.array("qx", "qy").alias("vector"), F.col("qex"))
     if pending.isEmpty():

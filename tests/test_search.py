@@ -176,6 +176,26 @@ def test_grid_search_matches_brute_force(spark, k):
         assert [s for _, s in by_query[q]] == pytest.approx([s for _, s in rows], rel=1e-12)
 
 
+def test_grid_search_scores_each_query_in_one_cell(spark, monkeypatch):
+    """Repeated queries, copies of a point and a crowded cell, with each query sent to one cell only."""
+    from strata.operators import spatial
+    rng = np.random.default_rng(5)
+    pts = [(i, [float(x) for x in rng.integers(0, 40, size=2)]) for i in range(900)] + [(2000, [900.0, 900.0]), (2001, [900.0, 900.0])]
+    pdf = spark.createDataFrame(pts, "id long, vector array<double>")
+    qdf = spark.createDataFrame([(i, v, i) for i, v in pts] + [(0, pts[0][1], 0)], "query_id long, vector array<double>, own long")
+    sent, blocks = {}, spatial._blocks
+
+    def counted(df, cells, id_col, *rest):
+        sent[id_col] = df.count()
+        return blocks(df, cells, id_col, *rest)
+
+    monkeypatch.setattr(spatial, "_blocks", counted)
+    got = spatial.nearest_points(qdf, pdf, exclude_id="own", block_rows=64, brute_force_pairs=0).collect()
+    want = _brute(pts, pts, 1, "euclidean", exclude={i: i for i, _ in pts})
+    assert sorted((r.query_id, r.id, r.score) for r in got) == sorted((q, *rows[0]) for q, rows in want.items())
+    assert sent["qid"] == len(pts) + 1
+
+
 def test_verify_neighbors_counts_missing_and_wrong_labels(spark):
     found = spark.createDataFrame([(1, "Oak"), (2, "Elm"), (3, None)], "query_id long, label string")
     expected = spark.createDataFrame([(1, "Oak"), (2, "Ash"), (4, "Yew")], "query_id long, label string")
